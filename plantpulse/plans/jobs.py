@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantpulse.operators import prepare, reports
+from plantpulse.operators import dashboard, prepare, reports
 from plantpulse.tables import open_tables
 
 
@@ -84,3 +84,53 @@ def slice_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_oee(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.row_oee(open_tables(spark, folder).production)
+
+
+def kpis_by_grain(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return dashboard.kpis_by_grain(t.production, t.machines)
+
+
+def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return dashboard.executive_summary(t.production, t.machines)
+
+
+def monthly_kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return dashboard.monthly_kpi_trend(t.production, t.machines)
+
+
+def downtime_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return dashboard.downtime_alerts(t.production, t.machines)
+
+
+def defect_rate_trendline(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return dashboard.defect_rate_trendline(t.production, t.machines)
+
+
+def failure_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return dashboard.failure_pivot(t.production, t.machines)
+
+
+def oee_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return dashboard.oee_decomposition(t.production, t.machines)
+
+
+def monthly_failure_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return dashboard.monthly_failure_mix(t.production, t.machines)
+
+
+def mom_oee_change(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return dashboard.mom_oee_change(t.production, t.machines)
+
+
+def kpi_targets(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return dashboard.kpi_targets(t.production, t.machines)
