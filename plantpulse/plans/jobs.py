@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantpulse.operators import dashboard, prepare, reports
+from plantpulse.operators import dashboard, prepare, profile, reports, row_kpis
 from plantpulse.tables import open_tables
 
 
@@ -134,3 +134,85 @@ def mom_oee_change(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_targets(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     return dashboard.kpi_targets(t.production, t.machines)
+
+
+def mean_oee_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return row_kpis.mean_oee_summary(open_tables(spark, folder).production)
+
+
+def mean_oee_by_machine(spark: SparkSession, folder: str) -> DataFrame:
+    return row_kpis.mean_oee_by_machine(open_tables(spark, folder).production)
+
+
+def mean_oee_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return row_kpis.mean_oee_by_month(open_tables(spark, folder).production)
+
+
+def resample_weekly_defects(spark: SparkSession, folder: str) -> DataFrame:
+    return row_kpis.resample_weekly_defects(open_tables(spark, folder).production)
+
+
+def oee_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    return row_kpis.oee_histograms(open_tables(spark, folder).production)
+
+
+def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.profile_columns(open_tables(spark, folder).sensors)
+
+
+def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.describe_numeric(open_tables(spark, folder).sensors)
+
+
+def approx_describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.approx_describe_numeric(open_tables(spark, folder).sensors)
+
+
+def duplicate_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return profile.duplicate_row_count(
+        {"sensor_readings": t.sensors, "production_records": t.production_raw}
+    )
+
+
+def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return profile.value_counts(
+        {
+            ("sensor_readings", "product_type"): t.sensors,
+            ("production_records", "shift"): t.production_raw,
+            ("shift_incidents", "severity"): t.incidents,
+        }
+    )
+
+
+def failure_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.failure_rate(open_tables(spark, folder).sensors)
+
+
+def sensor_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.sensor_histograms(open_tables(spark, folder).sensors)
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.correlation_matrix(open_tables(spark, folder).sensors)
+
+
+def failure_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.failure_flag_counts(open_tables(spark, folder).sensors)
+
+
+def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.iqr_outliers(open_tables(spark, folder).sensors)
+
+
+def approx_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.approx_iqr_outliers(open_tables(spark, folder).sensors)
+
+
+def production_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.production_coverage(open_tables(spark, folder).production_raw)
+
+
+def incident_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.incident_summary(open_tables(spark, folder).incidents)
