@@ -6,7 +6,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantpulse.operators import dashboard, prepare, profile, reports, row_kpis
+from plantpulse.functions import calendar
+from plantpulse.operators import (
+    checks,
+    dashboard,
+    enrich,
+    incidents,
+    prepare,
+    profile,
+    reports,
+    row_kpis,
+    versions,
+)
+from plantpulse.plans import refresh
+from plantpulse.session import work_path
+from plantpulse.sources import star_schema, writers
 from plantpulse.tables import open_tables
 
 
@@ -216,3 +230,102 @@ def production_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profile.incident_summary(open_tables(spark, folder).incidents)
+
+
+def validate_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.validate_fact(open_tables(spark, folder).production_raw)
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return checks.check_constraints(t.production_raw, t.machines)
+
+
+def current_production_records(spark: SparkSession, folder: str) -> DataFrame:
+    return versions.current_production_records(open_tables(spark, folder).production_raw)
+
+
+def quarantine_production_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the clean and quarantine tables under the session's shared folder."""
+    t = open_tables(spark, folder)
+    out = work_path(spark, "quarantine")
+    return versions.quarantine_production_records(
+        spark, t.production_raw, t.machines, f"{out}/clean", f"{out}/quarantine"
+    )
+
+
+def incident_downtime_by_machine_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return incidents.incident_downtime_by_machine_month(t.production_raw, t.incidents)
+
+
+def incident_log_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Export incidents as CSV in date order, write their summary, return the export."""
+    t = open_tables(spark, folder)
+    out = work_path(spark, "incident-log")
+    writers.export_incidents(t.incidents, f"{out}/shift_incident_log")
+    exported = writers.read_exported_incidents(spark, f"{out}/shift_incident_log")
+    profile.incident_summary(exported).write.mode("overwrite").parquet(f"{out}/incident_summary")
+    return exported
+
+
+def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.build_dim_date(spark, production=open_tables(spark, folder).production_raw)
+
+
+def read_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return open_tables(spark, folder).sensors
+
+
+def read_production_records(spark: SparkSession, folder: str) -> DataFrame:
+    return open_tables(spark, folder).production
+
+
+def read_machine_registry(spark: SparkSession, folder: str) -> DataFrame:
+    return open_tables(spark, folder).machines
+
+
+def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of the star schema under the session's shared folder."""
+    t = open_tables(spark, folder)
+    result = star_schema.load_star_schema(
+        spark, t.production, t.machines, work_path(spark, "star")
+    )
+    return result.row_counts
+
+
+def first_failure_type(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.first_failure_types(open_tables(spark, folder).sensors)
+
+
+def enrich_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich readings into production records, export them and the machine table."""
+    t = open_tables(spark, folder)
+    out = work_path(spark, "enrich")
+    return refresh.enrich_and_export(spark, t.path("sensor_readings"), out)
+
+
+def end_to_end_oee_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.end_to_end_oee_refresh(
+        spark, open_tables(spark, folder).path("sensor_readings"), work_path(spark, "oee-refresh")
+    )
+
+
+def loader_sample_reports(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return refresh.loader_sample_reports(
+        spark, t.production, t.machines, work_path(spark, "loader")
+    )
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    return refresh.dashboard_refresh(
+        spark, t.production, t.machines, work_path(spark, "dashboard")
+    )
+
+
+def sensor_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.sensor_profile_report(
+        spark, open_tables(spark, folder).sensors, work_path(spark, "sensor-profile")
+    )
