@@ -141,3 +141,13 @@ def build_report_calendar(
         (F.floor((F.dayofyear(d) - 1 + jan1_weekday) / 7) + 1).cast("int").alias("week_number"),
         (weekday >= 5).cast("int").alias("is_weekend"),
     )
+
+
+BUILD_DIM_DATE_SQL = """
+SELECT d::DATE AS date_key, dayname(d) AS day_of_week, CAST(day(d) AS INTEGER) AS day_of_month,
+       CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name, 'Q' || quarter(d) AS quarter,
+       CAST(year(d) AS INTEGER) AS year, CAST(weekofyear(d) AS INTEGER) AS week_number,
+       CAST(isodow(d) >= 6 AS INTEGER) AS is_weekend
+FROM (SELECT unnest(generate_series(MIN(shift_date)::TIMESTAMP, MAX(shift_date)::TIMESTAMP, INTERVAL 1 DAY)) AS d
+      FROM production_records)
+"""

@@ -175,3 +175,10 @@ def to_production_records(enriched: DataFrame) -> DataFrame:
         "tool_wear_min",
         F.lit(None).cast("timestamp").alias("logged_at"),
     )
+
+
+FIRST_FAILURE_TYPE_SQL = """
+SELECT udi, CASE WHEN twf = 1 THEN 'TWF' WHEN hdf = 1 THEN 'HDF' WHEN pwf = 1 THEN 'PWF'
+                 WHEN osf = 1 THEN 'OSF' WHEN rnf = 1 THEN 'RNF' END AS failure_type
+FROM sensor_readings
+"""

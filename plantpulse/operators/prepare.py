@@ -217,3 +217,31 @@ def remove_error_rows(text: DataFrame, schema: T.StructType = PRODUCTION_RECORDS
         bad = bad | b
     kept = text.where(~bad) if bad_cells else text
     return with_downtime_pct(kept.select(*typed_cols))
+
+
+STAR_JOIN_SQL = """
+SELECT p.* REPLACE (NULLIF(p.failure_type, '') AS failure_type), d.machine_type, d.line, d.plant_section,
+       CAST(year(p.shift_date) AS INTEGER) AS year, CAST(month(p.shift_date) AS INTEGER) AS month,
+       monthname(p.shift_date) AS month_name, 'Q' || quarter(p.shift_date) AS quarter,
+       CAST(weekofyear(p.shift_date) AS INTEGER) AS week_number,
+       CAST(isodow(p.shift_date) >= 6 AS INTEGER) AS is_weekend
+FROM production_records p
+JOIN (SELECT machine_id, MIN(machine_type) AS machine_type, MIN(line) AS line,
+             MIN(plant_section) AS plant_section
+      FROM machine_registry WHERE machine_id IS NOT NULL GROUP BY machine_id) d
+  ON p.machine_id = d.machine_id
+"""
+
+SLICE_FACT_SQL = "SELECT * REPLACE (NULLIF(failure_type, '') AS failure_type) FROM production_records"
+
+ROW_OEE_SQL = """
+SELECT production_id, logged_at,
+  CASE WHEN a < 0 THEN 0e0 WHEN a > 1 THEN 1e0 ELSE a END AS availability,
+  CASE WHEN p < 0 THEN 0e0 WHEN p > 1 THEN 1e0 ELSE p END AS performance,
+  CASE WHEN q < 0 THEN 0e0 WHEN q > 1 THEN 1e0 ELSE q END AS quality,
+  CASE WHEN a * p * q < 0 THEN 0e0 WHEN a * p * q > 1 THEN 1e0 ELSE a * p * q END AS oee
+FROM (SELECT production_id, logged_at, run_time_min / NULLIF(planned_time_min, 0) AS a,
+             units_produced / NULLIF(run_time_min * 5e-1, 0) AS p,
+             (units_produced - defects) / CASE WHEN units_produced = 0 THEN 1 ELSE units_produced END AS q
+      FROM production_records)
+"""

@@ -468,3 +468,26 @@ FROM shift_incidents WHERE severity IS NOT NULL GROUP BY severity
 UNION ALL
 SELECT NULL, true, COUNT(*), COUNT(DISTINCT incident_type) FROM shift_incidents
 """
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type,"
+    f" COUNT(*) FILTER (WHERE {c} IS NULL) AS null_count, COUNT(*) AS row_count FROM sensor_readings"
+    for i, (c, t) in enumerate(
+        [
+            ("udi", "bigint"),
+            ("product_id", "string"),
+            ("product_type", "string"),
+            ("air_temp_k", "double"),
+            ("process_temp_k", "double"),
+            ("rotational_speed_rpm", "bigint"),
+            ("torque_nm", "double"),
+            ("tool_wear_min", "bigint"),
+            ("machine_failure", "int"),
+            ("twf", "int"),
+            ("hdf", "int"),
+            ("pwf", "int"),
+            ("osf", "int"),
+            ("rnf", "int"),
+        ]
+    )
+)

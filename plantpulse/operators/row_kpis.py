@@ -153,3 +153,25 @@ SELECT s.week_end, CAST(COALESCE(d, 0) AS BIGINT) AS defects, CAST(COALESCE(u, 0
 FROM spine s LEFT JOIN agg a ON s.week_end = a.week_end
 ORDER BY 1
 """
+
+
+def _kpi_histogram_sql(bins: int = 40) -> str:
+    parts = []
+    for i, c in enumerate(ROW_KPI_COLUMNS):
+        parts.append(
+            f"""SELECT '{c}' AS column_name, {i} AS _o, b.bin,
+       s.lo + (b.bin - 1) * s.w AS bin_low, s.lo + b.bin * s.w AS bin_high,
+       (SELECT COUNT(*) FROM {_ROW} x WHERE x.{c} IS NOT NULL AND
+          (CASE WHEN s.w > 0 THEN LEAST(FLOOR((x.{c} - s.lo) / s.w) + 1, {bins}) ELSE 1 END) = b.bin) AS count,
+       s.mean AS column_mean
+FROM (SELECT MIN({c}) AS lo, (MAX({c}) - MIN({c})) / {bins}e0 AS w, AVG({c}) AS mean FROM {_ROW} r) s,
+     (SELECT unnest(range(1, {bins + 1})) AS bin) b"""
+        )
+    return (
+        "SELECT column_name, CAST(bin AS INTEGER) AS bin, bin_low, bin_high, count, column_mean FROM ("
+        + " UNION ALL ".join(parts)
+        + ") ORDER BY _o, bin"
+    )
+
+
+OEE_HISTOGRAMS_SQL = _kpi_histogram_sql()

@@ -133,3 +133,25 @@ def quarantine_production_records(
     return stored.select("production_id", "logged_at", "reasons").dropDuplicates(
         ["production_id", "logged_at"]
     )
+
+
+CURRENT_PRODUCTION_RECORDS_SQL = """
+SELECT * FROM production_records
+QUALIFY ROW_NUMBER() OVER (PARTITION BY production_id ORDER BY logged_at DESC) = 1
+"""
+
+QUARANTINE_PRODUCTION_RECORDS_SQL = """
+WITH dim AS (SELECT DISTINCT machine_id FROM machine_registry WHERE machine_id IS NOT NULL),
+tagged AS (
+  SELECT p.production_id, p.logged_at, list_sort(list_distinct([
+      CASE WHEN p.machine_id IS NULL THEN 'null_machine' END,
+      CASE WHEN p.machine_id IS NOT NULL AND d.machine_id IS NULL THEN 'unknown_machine' END,
+      CASE WHEN p.shift IS NULL OR p.planned_time_min IS NULL OR p.run_time_min IS NULL
+                OR p.downtime_min IS NULL OR p.units_produced IS NULL OR p.defects IS NULL
+           THEN 'missing_value' END,
+      CASE WHEN p.downtime_min < 0 THEN 'negative_downtime' END,
+      CASE WHEN p.defects > p.units_produced THEN 'defects_exceed_units' END])) AS reasons
+  FROM production_records p LEFT JOIN dim d ON p.machine_id = d.machine_id
+)
+SELECT DISTINCT production_id, logged_at, reasons FROM tagged WHERE len(reasons) > 0
+"""

@@ -21,7 +21,9 @@ from plantpulse.schemas import (
 )
 
 # CSV dialect of every export: header row, RFC 4180 quoting, UTF-8, multi-line
-# quoted fields allowed (incident notes contain line breaks).
+# quoted fields allowed (incident notes contain line breaks).  An unquoted empty
+# field is NULL and a quoted "" is an empty string: the null marker is a control
+# character no cell holds, so Spark does not also turn "" into NULL.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -30,7 +32,7 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0001",
     "emptyValue": "",
     "mode": "PERMISSIVE",
 }
@@ -59,7 +61,7 @@ def _text_schema(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def convert_text(df: DataFrame, schema: T.StructType, date_format: str | None = None) -> DataFrame:
+def convert_text(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Typed columns from all-string columns: unconvertible cells become NULL."""
     cols = []
     for field in schema.fields:
@@ -77,9 +79,6 @@ def typed_or_null(c, data_type: T.DataType):
         return F.coalesce(
             F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)), c.try_cast(T.TimestampType())
         )
-    if isinstance(data_type, (T.LongType, T.IntegerType)):
-        # Whole numbers only: "3.0" or "3.7" is not a valid count.
-        return c.try_cast(data_type)
     return c.try_cast(data_type)
 
 
@@ -131,3 +130,10 @@ def normalize_failure_type(df: DataFrame) -> DataFrame:
     """An empty failure type means no failure: store it as NULL."""
     ft = F.col("failure_type")
     return df.withColumn("failure_type", F.when(ft == "", F.lit(None)).otherwise(ft))
+
+
+READ_SENSOR_READINGS_SQL = "SELECT * FROM sensor_readings"
+READ_PRODUCTION_RECORDS_SQL = (
+    "SELECT * REPLACE (NULLIF(failure_type, '') AS failure_type) FROM production_records"
+)
+READ_MACHINE_REGISTRY_SQL = "SELECT * FROM machine_registry"

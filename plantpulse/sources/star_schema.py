@@ -87,3 +87,10 @@ def open_star_schema(spark: SparkSession, path: str, register: bool = True) -> S
         dates.createOrReplaceTempView(DATE_TABLE)
         oee_by_machine_month(fact, machines).createOrReplaceTempView(OEE_VIEW)
     return StarSchema(fact, machines, dates)
+
+
+LOAD_STAR_SCHEMA_SQL = """
+SELECT 'fact_production' AS table_name, COUNT(*) AS row_count FROM production_records
+UNION ALL SELECT 'dim_machine', COUNT(*) FROM machine_registry
+UNION ALL SELECT 'dim_date', CAST(MAX(shift_date) - MIN(shift_date) + 1 AS BIGINT) FROM production_records
+"""

@@ -72,3 +72,6 @@ def export_incidents(incidents: DataFrame, path: str) -> None:
 
 def read_exported_incidents(spark: SparkSession, path: str) -> DataFrame:
     return read_shift_incidents(spark, path, fmt="csv")
+
+
+INCIDENT_LOG_IMPORT_SQL = "SELECT * FROM shift_incidents ORDER BY shift_date, incident_id"
