@@ -154,21 +154,30 @@ def exact_quantiles(
     probs: Sequence[float],
     band_limit: int = BAND_LIMIT,
     accuracy: int = APPROX_ACCURACY,
+    stats: list[tuple[str, int, float, float]] | None = None,
 ) -> DataFrame:
     """``(column_name, q, value)`` for every column in ``long`` and each q.
 
     Columns without values give NULL.  The per-column counts and bounds are a
     small driver-side result (one row per column); rows themselves never leave
-    the executors.
+    the executors.  Callers that already hold ``(column_name, count, min,
+    max)`` per column pass them as ``stats`` to save a pass.
     """
     spark = long.sparkSession
-    stats = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
-    )
+    if stats is None:
+        stats = [
+            (r["column_name"], r["n"], r["lo"], r["hi"])
+            for r in long.groupBy("column_name")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+            .collect()
+        ]
     wanted: list[dict] = []
     plan: list[tuple[str, float, int | None, int | None, float]] = []
-    for row in stats.collect():
-        n = int(row["n"])
+    for name, count, lo, hi in stats:
+        n = int(count or 0)
+        if n == 0:
+            continue
+        row = {"column_name": name, "lo": lo, "hi": hi}
         by_rank: dict[int, int] = {}
         for q in probs:
             pos = (n - 1) * float(q)

@@ -48,30 +48,22 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def _column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, count, mean, std, min, max)`` for all columns in one pass."""
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [
-            F.count(v).alias(f"c{i}"),
-            F.avg(v).alias(f"m{i}"),
-            F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"c{i}").cast("bigint").alias("count"),
-            F.col(f"m{i}").alias("mean"),
-            F.col(f"s{i}").alias("std"),
-            F.col(f"lo{i}").alias("min"),
-            F.col(f"hi{i}").alias("max"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    return wide.select(_rows(*entries))
+    """``(column_name, count, mean, std, min, max)`` for all columns in one pass.
+
+    The columns are unpivoted so one small set of aggregates, grouped by
+    column name, serves every column; all-null columns keep their row.
+    """
+    long = to_long(df, columns, keep_nulls=True)
+    return long.groupBy("column_name").agg(
+        F.count("value").cast("bigint").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+
+
+_STATS_SCHEMA = "column_name string, count bigint, mean double, std double, min double, max double"
 
 
 def _quartiles_wide(quantiles: DataFrame) -> DataFrame:
@@ -83,10 +75,17 @@ def _quartiles_wide(quantiles: DataFrame) -> DataFrame:
 
 
 def _describe(df: DataFrame, columns: Sequence[str], exact: bool, digits: int | None) -> DataFrame:
-    stats = _column_stats(df, columns)
+    spark = df.sparkSession
+    # One row per column: small enough to hold on the driver and reuse.
+    stats_rows = _column_stats(df, columns).collect()
+    stats = spark.createDataFrame(stats_rows, _STATS_SCHEMA)
     long = to_long(df, columns)
     probs = [0.25, 0.5, 0.75]
-    q = exact_quantiles(long, probs) if exact else approx_quantiles(long, probs)
+    if exact:
+        bounds = [(r["column_name"], r["count"], r["min"], r["max"]) for r in stats_rows]
+        q = exact_quantiles(long, probs, stats=bounds)
+    else:
+        q = approx_quantiles(long, probs)
     out = stats.join(_quartiles_wide(q), on="column_name", how="left")
     cols = ["mean", "std", "min", "p25", "p50", "p75", "max"]
     rounded = [
@@ -228,36 +227,36 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUM
     """Pearson correlation of every pair below the diagonal, over pairwise non-null rows.
 
     NULL when fewer than two such rows or either column is constant over them;
-    clamped to [-1, 1] against rounding.  All pairs come from one aggregate.
+    clamped to [-1, 1] against rounding.  Each row is expanded into one
+    (pair, x, y) row per pair, so a single grouped aggregate with four
+    numerically stable functions serves all pairs.
     """
-    aggs, entries = [], []
-    k = 0
+    pairs = []
     for i, a in enumerate(columns):
         for j in range(i):
             b = columns[j]
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            x = F.when(both, F.col(a).cast("double"))
-            y = F.when(both, F.col(b).cast("double"))
-            aggs += [
-                F.count_if(both).cast("bigint").alias(f"n{k}"),
-                F.covar_samp(x, y).alias(f"cv{k}"),
-                F.stddev_samp(x).alias(f"sx{k}"),
-                F.stddev_samp(y).alias(f"sy{k}"),
-            ]
-            r = safe_divide(F.col(f"cv{k}"), F.col(f"sx{k}") * F.col(f"sy{k}"))
-            r = F.when((F.col(f"n{k}") >= 2) & (F.col(f"sx{k}") > 0) & (F.col(f"sy{k}") > 0), r)
-            entries.append(
+            pairs.append(
                 F.struct(
+                    F.lit(len(pairs)).alias("pair"),
                     F.lit(a).alias("column_a"),
                     F.lit(b).alias("column_b"),
-                    F.col(f"n{k}").alias("pairs"),
-                    F.when(r < -1.0, F.lit(-1.0)).when(r > 1.0, F.lit(1.0)).otherwise(r).alias(
-                        "correlation"
-                    ),
+                    F.col(a).cast("double").alias("x"),
+                    F.col(b).cast("double").alias("y"),
                 )
             )
-            k += 1
-    return df.agg(*aggs).select(_rows(*entries))
+    long = df.select(F.inline(F.array(*pairs)))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    stats = long.groupBy("pair", "column_a", "column_b").agg(
+        F.count_if(both).cast("bigint").alias("pairs"),
+        F.covar_samp(x, y).alias("_cv"),
+        F.stddev_samp(x).alias("_sx"),
+        F.stddev_samp(y).alias("_sy"),
+    )
+    r = safe_divide(F.col("_cv"), F.col("_sx") * F.col("_sy"))
+    r = F.when((F.col("pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0), r)
+    clamped = F.when(r < -1.0, F.lit(-1.0)).when(r > 1.0, F.lit(1.0)).otherwise(r)
+    return stats.orderBy("pair").select("column_a", "column_b", "pairs", clamped.alias("correlation"))
 
 
 def _iqr(df: DataFrame, columns: Sequence[str], k: float, exact: bool) -> DataFrame:
