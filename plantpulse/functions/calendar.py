@@ -151,3 +151,12 @@ SELECT d::DATE AS date_key, dayname(d) AS day_of_week, CAST(day(d) AS INTEGER) A
 FROM (SELECT unnest(generate_series(MIN(shift_date)::TIMESTAMP, MAX(shift_date)::TIMESTAMP, INTERVAL 1 DAY)) AS d
       FROM production_records)
 """
+
+REPORT_CALENDAR_SQL = """
+SELECT d::DATE AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       monthname(d) AS month_name, 'Q' || quarter(d) AS quarter,
+       CAST(FLOOR((dayofyear(d) - 1 + isodow(date_trunc('year', d)) - 1) / 7) + 1 AS INTEGER) AS week_number,
+       CAST(isodow(d) >= 6 AS INTEGER) AS is_weekend
+FROM (SELECT unnest(generate_series(MIN(shift_date)::TIMESTAMP, MAX(shift_date)::TIMESTAMP, INTERVAL 1 DAY)) AS d
+      FROM production_records)
+"""

@@ -70,3 +70,8 @@ SELECT COALESCE(i.machine_id, d.machine_id) AS machine_id, COALESCE(i.year, d.ye
 FROM inc i FULL OUTER JOIN down d ON i.machine_id = d.machine_id AND i.year = d.year AND i.month = d.month
 ORDER BY 1, 2, 3
 """
+
+CURRENT_INCIDENTS_SQL = """
+SELECT * FROM shift_incidents
+QUALIFY ROW_NUMBER() OVER (PARTITION BY incident_id ORDER BY submitted_at DESC) = 1
+"""

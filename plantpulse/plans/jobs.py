@@ -5,6 +5,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantpulse.functions import calendar
 from plantpulse.operators import (
@@ -329,3 +330,19 @@ def sensor_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.sensor_profile_report(
         spark, open_tables(spark, folder).sensors, work_path(spark, "sensor-profile")
     )
+
+
+def report_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard calendar (Monday-first weeks) spanning the production dates."""
+    bounds = open_tables(spark, folder).production_raw.agg(
+        F.min("shift_date").alias("a"), F.max("shift_date").alias("b")
+    ).first()
+    if bounds["a"] is None:
+        return calendar.build_report_calendar(spark, "1970-01-01", 0)
+    n_days = (bounds["b"] - bounds["a"]).days + 1
+    return calendar.build_report_calendar(spark, bounds["a"], n_days)
+
+
+def current_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest submission of every incident report (batch form of the incident feed)."""
+    return incidents.current_incidents(open_tables(spark, folder).incidents)
