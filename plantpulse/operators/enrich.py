@@ -85,8 +85,9 @@ def enrich_production(sensors: DataFrame, rate: float = IDEAL_RATE) -> DataFrame
     one row count per partition for the dense reading index that spreads
     readings evenly over the days of the year.
     """
+    # Copies carry identical values, so the raw table gives the same maximum.
+    max_wear = sensors.agg(F.max("tool_wear_min").alias("m")).first()["m"]
     readings = sensors.dropDuplicates(["udi"])
-    max_wear = readings.agg(F.max("tool_wear_min").alias("m")).first()["m"]
     indexed = dense_index(readings, "udi", "_idx")
     udi = F.col("udi")
     wear = F.coalesce(F.col("tool_wear_min"), F.lit(0)).cast("double")

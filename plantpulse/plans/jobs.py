@@ -267,7 +267,8 @@ def incident_log_import(spark: SparkSession, folder: str) -> DataFrame:
     writers.export_incidents(t.incidents, f"{out}/shift_incident_log")
     exported = writers.read_exported_incidents(spark, f"{out}/shift_incident_log")
     profile.incident_summary(exported).write.mode("overwrite").parquet(f"{out}/incident_summary")
-    return exported
+    # Reading a folder does not keep the order of its files, so sort again.
+    return exported.orderBy("shift_date", "incident_id")
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
