@@ -49,73 +49,72 @@ def _band_rows(long: DataFrame, targets: DataFrame) -> DataFrame:
     return long.join(t, cond, "inner").select(t["tid"], long["value"])
 
 
+def _narrow_bands(
+    spark: SparkSession, long: DataFrame, wide: list[dict], accuracy: int
+) -> bool:
+    """One narrowing round for the wanted ranks whose band is still too large.
+
+    Ranks sharing a band (initially all ranks of a column) share one scan of
+    it: every row joins at most the bands of its own column, and each band
+    feeds one sketch holding the probes of all its ranks.  A second pass counts
+    what falls below and inside the narrowed bands.  Returns whether any band
+    shrank.
+    """
+    bands: dict[tuple, list[dict]] = {}
+    for w in wide:
+        bands.setdefault((w["column_name"], w["lo"], w["hi"]), []).append(w)
+    band_list = list(bands.items())
+    targets = spark.createDataFrame(
+        [(bid, name, lo, hi) for bid, ((name, lo, hi), _) in enumerate(band_list)], _TARGETS
+    )
+    rows = _band_rows(long, targets)
+    sketches, probes = [], {}
+    for bid, (_, members) in enumerate(band_list):
+        ps = []
+        for w in members:
+            t = w["rank"] - w["below"]
+            slack = 2.0 * w["size"] / accuracy
+            p_lo, p_hi = (t - slack) / w["size"], (t + slack) / w["size"]
+            probes[w["tid"]] = (bid, len(ps), p_lo, p_hi)
+            ps += [min(max(p_lo, 0.0), 1.0), min(max(p_hi, 0.0), 1.0)]
+        value = F.when(F.col("tid") == bid, F.col("value"))
+        sketches.append(
+            F.percentile_approx(value, F.array(*[F.lit(p) for p in ps]), accuracy).alias(f"b{bid}")
+        )
+    got = rows.agg(*sketches).first()
+    new_bounds = {}
+    for w in wide:
+        bid, i, p_lo, p_hi = probes[w["tid"]]
+        vals = got[f"b{bid}"]
+        lo = w["lo"] if (vals is None or p_lo <= 0.0) else float(vals[i])
+        hi = w["hi"] if (vals is None or p_hi >= 1.0) else float(vals[i + 1])
+        new_bounds[w["tid"]] = (bid, lo, hi)
+    counts = []
+    for w in wide:
+        bid, lo, hi = new_bounds[w["tid"]]
+        mine = F.col("tid") == bid
+        counts += [
+            F.count_if(mine & (F.col("value") < lo)).alias(f"u{w['tid']}"),
+            F.count_if(mine & F.col("value").between(lo, hi)).alias(f"i{w['tid']}"),
+        ]
+    c = rows.agg(*counts).first()
+    progressed = False
+    for w in wide:
+        _, lo, hi = new_bounds[w["tid"]]
+        inside = int(c[f"i{w['tid']}"])
+        progressed = progressed or inside < w["size"]
+        w["below"] += int(c[f"u{w['tid']}"])
+        w["lo"], w["hi"], w["size"] = lo, hi, inside
+    return progressed
+
+
 def _select_ranks(
     spark: SparkSession, long: DataFrame, wanted: list[dict], band_limit: int, accuracy: int
 ) -> dict[int, float]:
     """Value at each wanted rank: ``wanted`` holds tid, column_name, rank, lo, hi, below, size."""
     while True:
         wide = [w for w in wanted if w["size"] > band_limit]
-        if not wide:
-            break
-        # Narrow each wide band with a sketch of the rows inside it.
-        probes = []
-        for w in wide:
-            t = w["rank"] - w["below"]
-            slack = 2.0 * w["size"] / accuracy
-            p_lo = (t - slack) / w["size"]
-            p_hi = (t + slack) / w["size"]
-            probes.append((w, min(max(p_lo, 0.0), 1.0), min(max(p_hi, 0.0), 1.0), p_lo, p_hi))
-        targets = spark.createDataFrame(
-            [(w["tid"], w["column_name"], w["lo"], w["hi"]) for w, *_ in probes], _TARGETS
-        )
-        # percentile_approx takes a fixed array, so query each band's own probes.
-        bounds = {}
-        for w, a, b, p_lo, p_hi in probes:
-            bounds[w["tid"]] = (a, b, p_lo, p_hi)
-        band = _band_rows(long, targets)
-        sketch = band.groupBy("tid").agg(
-            *[
-                F.percentile_approx(
-                    F.when(F.col("tid") == w["tid"], F.col("value")),
-                    F.array(F.lit(bounds[w["tid"]][0]), F.lit(bounds[w["tid"]][1])),
-                    accuracy,
-                ).alias(f"p{w['tid']}")
-                for w, *_ in probes
-            ]
-        )
-        got = {r["tid"]: r for r in sketch.collect()}
-        new_bounds = {}
-        for w, a, b, p_lo, p_hi in probes:
-            row = got.get(w["tid"])
-            vals = row[f"p{w['tid']}"] if row is not None else None
-            lo = w["lo"] if (vals is None or p_lo <= 0.0) else float(vals[0])
-            hi = w["hi"] if (vals is None or p_hi >= 1.0) else float(vals[1])
-            new_bounds[w["tid"]] = (lo, hi)
-        # Count what falls below and inside the narrowed bands.
-        counted = spark.createDataFrame(
-            [(tid, w["column_name"], w["lo"], w["hi"]) for w in wide for tid in [w["tid"]]],
-            _TARGETS,
-        )
-        lows = {tid: b[0] for tid, b in new_bounds.items()}
-        highs = {tid: b[1] for tid, b in new_bounds.items()}
-        band = _band_rows(long, counted)
-        lo_map = F.create_map(*[x for tid, v in lows.items() for x in (F.lit(tid), F.lit(v))])
-        hi_map = F.create_map(*[x for tid, v in highs.items() for x in (F.lit(tid), F.lit(v))])
-        lo_c, hi_c = lo_map[F.col("tid")], hi_map[F.col("tid")]
-        counts = band.groupBy("tid").agg(
-            F.count_if(F.col("value") < lo_c).alias("under"),
-            F.count_if(F.col("value").between(lo_c, hi_c)).alias("inside"),
-        )
-        got_counts = {r["tid"]: r for r in counts.collect()}
-        progressed = False
-        for w in wide:
-            lo, hi = new_bounds[w["tid"]]
-            c = got_counts[w["tid"]]
-            if c["inside"] < w["size"]:
-                progressed = True
-            w["below"] += int(c["under"])
-            w["lo"], w["hi"], w["size"] = lo, hi, int(c["inside"])
-        if not progressed:
+        if not wide or not _narrow_bands(spark, long, wide, accuracy):
             break
     # Ranks of one column that share a band are answered from one ranked copy.
     band_ids: dict[tuple, int] = {}

@@ -105,11 +105,18 @@ def top_downtime_machines_loader(
     )
 
 
-def weekly_defect_trend(production: DataFrame) -> DataFrame:
-    """Defects and units per (calendar year, ISO week) with the first date seen."""
+def weekly_defect_trend(production: DataFrame, iso_year: bool = False) -> DataFrame:
+    """Defects and units per (year, ISO week) with the first date seen.
+
+    By default ``year`` is the calendar year, so the first days of January
+    share week 52 or 53 with the end of the same calendar year; with
+    ``iso_year=True`` the year is the ISO week-numbering year and every ISO
+    week is one group.
+    """
     d = F.col("shift_date")
+    year = F.expr("extract(YEAROFWEEK FROM shift_date)") if iso_year else F.year(d)
     return (
-        production.groupBy(F.year(d).cast("int").alias("year"), iso_week(d).alias("week_number"))
+        production.groupBy(year.cast("int").alias("year"), iso_week(d).alias("week_number"))
         .agg(
             F.min(d).alias("week_start"),
             m.total_defects().alias("total_defects"),

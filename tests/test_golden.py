@@ -99,3 +99,8 @@ def test_empty_table(spark, machines):
     assert e.oee == 0.0 and e.oee_band == "Red" and e.failure_count == 0
     assert reports.failure_pareto(empty).count() == 0
     assert row_kpis.resample_weekly_defects(empty).count() == 0
+
+
+def test_weekly_trend_iso_year_option(prod):
+    rows = {(r.year, r.week_number): r for r in reports.weekly_defect_trend(prod, iso_year=True).collect()}
+    assert (2022, 52) in rows and rows[(2022, 52)].week_start == dt.date(2023, 1, 1)
