@@ -1,8 +1,12 @@
 """KPI formulas as aggregate Columns, defined once and reused by every report.
 
-Sums of minutes are taken in fixed-point decimal and cast back to double, so a
-total does not depend on how Spark split the rows into partitions.  Ratios
-follow two conventions found in the plant's tooling:
+Sums of minutes are taken as whole thousandths of a minute in 64-bit integers,
+so a total is exact for minute values with up to three decimals and does not
+depend on how Spark split the rows into partitions; integer sums also stay in
+the fast hash aggregate (a decimal sum would not).  Totals up to 9.2e15
+minutes per group fit; beyond that Spark raises an overflow error rather than
+returning a wrong sum.  Ratios follow two conventions found in the plant's
+tooling:
 
 * reports (``default=None``): a zero or null denominator gives NULL, and so does
   OEE;
@@ -19,8 +23,8 @@ from pyspark.sql import functions as F
 
 from plantpulse.schemas import IDEAL_RATE
 
-# Fixed-point type for summing 1-decimal minute values exactly.
-MINUTES_DECIMAL = "decimal(18,6)"
+# Minutes are summed as whole thousandths of a minute.
+MINUTE_SCALE = 1000
 
 
 def safe_divide(num: Column, den: Column, default: float | None = None) -> Column:
@@ -31,9 +35,24 @@ def safe_divide(num: Column, den: Column, default: float | None = None) -> Colum
     return F.coalesce(ratio, F.lit(float(default)))
 
 
-def minutes_sum(col: str) -> Column:
+def scaled_minutes(col: str | Column) -> Column:
+    """A minutes value as a whole number of thousandths of a minute."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.rint(c * F.lit(float(MINUTE_SCALE))).cast("long")
+
+
+def minutes_from_scaled(total: Column) -> Column:
+    return total / F.lit(float(MINUTE_SCALE))
+
+
+def minutes_sum(col: str | Column) -> Column:
     """Exact, partition-independent sum of a minutes column, as double."""
-    return F.sum(F.col(col).cast(MINUTES_DECIMAL)).cast("double")
+    return minutes_from_scaled(F.sum(scaled_minutes(col)))
+
+
+def minutes_avg(col: str) -> Column:
+    """Exact mean of a minutes column (nulls skipped), as double."""
+    return minutes_from_scaled(safe_divide(F.sum(scaled_minutes(col)), F.count(col)))
 
 
 def count_sum(col: str) -> Column:

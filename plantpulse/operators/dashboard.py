@@ -148,10 +148,8 @@ def failure_pivot(
     for suffix, mode in FAILURE_GROUPS:
         cond = ft.isNull() if mode is None else (ft == mode)
         n = F.count_if(cond)
-        down = F.sum(F.when(cond, F.col("downtime_min").cast(m.MINUTES_DECIMAL))).cast("double")
-        plan = F.sum(F.when(cond, F.col("planned_time_min").cast(m.MINUTES_DECIMAL))).cast(
-            "double"
-        )
+        down = m.minutes_sum(F.when(cond, F.col("downtime_min")))
+        plan = m.minutes_sum(F.when(cond, F.col("planned_time_min")))
         counts.append(F.when(n > 0, n.cast("bigint")).alias(f"records_{suffix}"))
         shares.append(
             F.when(n > 0, m.safe_divide(down, plan, 0.0)).alias(f"downtime_pct_{suffix}")

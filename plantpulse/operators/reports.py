@@ -128,7 +128,7 @@ def weekly_defect_trend(production: DataFrame, iso_year: bool = False) -> DataFr
 
 
 def _avg_exact(col: str):
-    return F.avg(F.col(col).cast(m.MINUTES_DECIMAL))
+    return m.minutes_avg(col)
 
 
 def shift_comparison(production: DataFrame) -> DataFrame:

@@ -79,9 +79,9 @@ def machine_day_totals(records: DataFrame) -> DataFrame:
         .groupBy("machine_id", "shift_date")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.sum(F.col("planned_time_min").cast(m.MINUTES_DECIMAL)).alias("total_planned"),
-            F.sum(F.col("run_time_min").cast(m.MINUTES_DECIMAL)).alias("total_run"),
-            F.sum(F.col("downtime_min").cast(m.MINUTES_DECIMAL)).alias("total_downtime"),
+            F.sum(m.scaled_minutes("planned_time_min")).alias("total_planned"),
+            F.sum(m.scaled_minutes("run_time_min")).alias("total_run"),
+            F.sum(m.scaled_minutes("downtime_min")).alias("total_downtime"),
             F.sum("units_produced").alias("total_units"),
             F.sum("defects").alias("total_defects"),
         )
@@ -116,8 +116,8 @@ def run_machine_day_kpis(
 def read_machine_day_kpis(spark: SparkSession, table_path: str) -> DataFrame:
     """Current per machine and day totals with OEE from the group's sums."""
     cur = read_latest(spark, table_path, ["machine_id", "shift_date"])
-    run = F.col("total_run").cast("double")
-    planned = F.col("total_planned").cast("double")
+    run = m.minutes_from_scaled(F.col("total_run"))
+    planned = m.minutes_from_scaled(F.col("total_planned"))
     units = F.col("total_units").cast("double")
     defects = F.col("total_defects").cast("double")
     a = m.safe_divide(run, planned)
@@ -129,7 +129,7 @@ def read_machine_day_kpis(spark: SparkSession, table_path: str) -> DataFrame:
         F.col("records").cast("bigint").alias("records"),
         planned.alias("total_planned"),
         run.alias("total_run"),
-        F.col("total_downtime").cast("double").alias("total_downtime"),
+        m.minutes_from_scaled(F.col("total_downtime")).alias("total_downtime"),
         F.col("total_units").cast("bigint").alias("total_units"),
         F.col("total_defects").cast("bigint").alias("total_defects"),
         (a * p * q).alias("oee"),
@@ -151,12 +151,12 @@ def run_downtime_alerts(
         .groupBy("machine_id", "shift_date")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.sum(F.col("downtime_min").cast(m.MINUTES_DECIMAL)).alias("_down"),
-            F.sum(F.col("planned_time_min").cast(m.MINUTES_DECIMAL)).alias("_plan"),
+            F.sum(m.scaled_minutes("downtime_min")).alias("_down"),
+            F.sum(m.scaled_minutes("planned_time_min")).alias("_plan"),
         )
         .withColumn(
             "downtime_pct",
-            m.safe_divide(F.col("_down").cast("double"), F.col("_plan").cast("double")),
+            m.safe_divide(m.minutes_from_scaled(F.col("_down")), m.minutes_from_scaled(F.col("_plan"))),
         )
         .withColumn("alert", F.coalesce(F.col("downtime_pct") > 0.15, F.lit(False)))
         .drop("_down", "_plan")
