@@ -57,7 +57,9 @@ def star_join(production: DataFrame, machines: DataFrame) -> DataFrame:
     """
     dim = machine_dimension(machines)
     joined = production.join(dim, on="machine_id", how="inner")
-    return joined.withColumns(calendar_columns(F.col("shift_date"))).select(*STAR_COLUMNS)
+    # The stored fact has no log time; keep the star columns the input has.
+    with_calendar = joined.withColumns(calendar_columns(F.col("shift_date")))
+    return with_calendar.select(*[c for c in STAR_COLUMNS if c in with_calendar.columns])
 
 
 @dataclass(frozen=True)
@@ -116,11 +118,33 @@ def apply_slicers(star: DataFrame, slicers: Slicers | None, with_dates: bool = T
     return star if cond is None else star.where(cond)
 
 
+MONTH_PARTITION = "shift_month"
+
+
+def prune_months(production: DataFrame, slicers: Slicers | None) -> DataFrame:
+    """Restrict a month-partitioned fact to the months a date slicer touches.
+
+    The stored fact is partitioned by ``shift_month`` (first day of the
+    month); filtering that column lets Spark skip whole partition folders
+    before reading any file.  Frames without the column pass unchanged.
+    """
+    s = slicers or NO_SLICERS
+    if MONTH_PARTITION not in production.columns:
+        return production
+    month = F.col(MONTH_PARTITION)
+    if s.date_from is not None:
+        start = F.trunc(F.lit(dt.date.fromisoformat(str(s.date_from))), "month")
+        production = production.where(month >= start)
+    if s.date_to is not None:
+        production = production.where(month <= F.lit(dt.date.fromisoformat(str(s.date_to))))
+    return production
+
+
 def sliced_star(
     production: DataFrame, machines: DataFrame, slicers: Slicers | None = None
 ) -> DataFrame:
     """The dashboard's kept rows: star join, then slicers."""
-    return apply_slicers(star_join(production, machines), slicers)
+    return apply_slicers(star_join(prune_months(production, slicers), machines), slicers)
 
 
 def slice_fact(
@@ -133,7 +157,7 @@ def slice_fact(
     machine ids stay.
     """
     s = slicers or NO_SLICERS
-    out = production
+    out = prune_months(production, s)
     cond = _and(
         [c for c in [s.date_condition()] if c is not None]
         + ([F.col("shift").isin(list(s.shifts))] if s.shifts is not None else [])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.calendar import build_dim_date
 from plantpulse.operators.checks import table_row_counts, validate_fact
+from plantpulse.operators.prepare import MONTH_PARTITION
 from plantpulse.operators.reports import oee_by_machine_month
 from plantpulse.schemas import DIM_DATE, FACT_COLUMNS, MACHINE_REGISTRY, PRODUCTION_RECORDS
 from plantpulse.sources.readers import normalize_failure_type
@@ -43,13 +44,13 @@ def load_star_schema(
 ) -> LoadResult:
     """Full refresh of the star schema under ``path``; returns row counts and checks."""
     root = path.rstrip("/")
-    fact = to_fact(production).withColumn("shift_month", F.trunc("shift_date", "month"))
+    fact = to_fact(production).withColumn(MONTH_PARTITION, F.trunc("shift_date", "month"))
     (
-        fact.repartitionByRange("shift_month", "production_id")
+        fact.repartitionByRange(MONTH_PARTITION, "production_id")
         .sortWithinPartitions("machine_id", "shift_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .partitionBy("shift_month")
+        .partitionBy(MONTH_PARTITION)
         .parquet(f"{root}/{FACT_TABLE}")
     )
     machines.select(*MACHINE_REGISTRY.fieldNames()).write.mode("overwrite").parquet(
@@ -76,8 +77,9 @@ class StarSchema:
 def open_star_schema(spark: SparkSession, path: str, register: bool = True) -> StarSchema:
     """Read the stored tables; optionally register them and the OEE view for SQL."""
     root = path.rstrip("/")
-    fact_schema = PRODUCTION_RECORDS.fieldNames()
+    fact_schema = PRODUCTION_RECORDS.fieldNames() + [MONTH_PARTITION]
     fact = spark.read.parquet(f"{root}/{FACT_TABLE}")
+    # The month partition column stays, so date slicers can prune folders.
     fact = fact.select(*[c for c in fact_schema if c in fact.columns])
     machines = spark.read.schema(MACHINE_REGISTRY).parquet(f"{root}/{MACHINE_TABLE}")
     dates = spark.read.schema(DIM_DATE).parquet(f"{root}/{DATE_TABLE}")

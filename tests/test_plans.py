@@ -74,3 +74,20 @@ def test_single_partition_windows_only_after_aggregation(spark):
         window_at = plan.find("Window ")
         assert window_at >= 0
         assert "Aggregate" in plan[window_at:], "window must sit above an aggregate"
+
+
+def test_date_slicer_prunes_month_partitions(spark):
+    import tempfile
+
+    from plantpulse.sources import star_schema
+
+    t = open_tables(spark, sf_dir("sf0.001"))
+    path = tempfile.mkdtemp(prefix="run-") + "/star"
+    star_schema.load_star_schema(spark, t.production, t.machines, path)
+    star = star_schema.open_star_schema(spark, path, register=False)
+    s = prepare.Slicers(date_from="2024-03-05", date_to="2024-04-20")
+    df = dashboard.kpis_by_grain(star.fact, star.machines, slicers=s)
+    plan = plan_of(df)
+    assert "PartitionFilters: [isnotnull(shift_month" in plan
+    direct = dashboard.kpis_by_grain(t.production, t.machines, slicers=s)
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, direct.collect()))
