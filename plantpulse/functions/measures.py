@@ -36,9 +36,9 @@ def safe_divide(num: Column, den: Column, default: float | None = None) -> Colum
 
 
 def scaled_minutes(col: str | Column) -> Column:
-    """A minutes value as a whole number of thousandths of a minute."""
+    """A minutes value as a whole number of thousandths of a minute (NaN gives NULL)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.rint(c * F.lit(float(MINUTE_SCALE))).cast("long")
+    return F.rint(c * F.lit(float(MINUTE_SCALE))).try_cast("long")
 
 
 def minutes_from_scaled(total: Column) -> Column:

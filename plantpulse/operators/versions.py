@@ -54,8 +54,7 @@ def merge_production_batch(batch: DataFrame, table_path: str, batch_id: str) ->
         "merge_batch", F.lit(str(batch_id))
     )
     (
-        rows.repartition("production_id")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("merge_batch")
         .parquet(table_path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantpulse.functions.calendar import build_report_calendar
-from plantpulse.operators import dashboard, enrich, profile, reports
+from plantpulse.operators import dashboard, enrich, profile, reports, row_kpis
 from plantpulse.operators.prepare import Slicers, with_downtime_pct
 from plantpulse.sources import readers, star_schema, writers
 
@@ -74,6 +74,12 @@ def end_to_end_oee_refresh(spark: SparkSession, sensor_path: str, out: str) -> D
         "monthly_oee_change": reports.monthly_oee_change(fact),
         "plant_section_summary": reports.plant_section_summary(fact, dims),
         "failure_pareto_running": reports.failure_pareto_running(fact),
+        "downtime_by_machine": reports.downtime_by_machine(fact),
+        "mean_oee_summary": row_kpis.mean_oee_summary(fact),
+        "mean_oee_by_machine": row_kpis.mean_oee_by_machine(fact),
+        "mean_oee_by_month": row_kpis.mean_oee_by_month(fact),
+        "resample_weekly_defects": row_kpis.resample_weekly_defects(fact),
+        "oee_histograms": row_kpis.oee_histograms(fact),
     }
     return write_datasets(spark, datasets, f"{root}/reports")
 
