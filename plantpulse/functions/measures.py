@@ -137,17 +137,22 @@ def round_half_even(col: Column, digits: int) -> Column:
     return F.bround(col.cast("decimal(38,12)"), digits).cast("double")
 
 
+def dashboard_measure_columns() -> dict[str, Column]:
+    """The dashboard's measure set by name, zero on empty denominators."""
+    return {
+        "records": records(),
+        "availability": availability(0.0),
+        "performance": performance(0.0),
+        "quality": quality(0.0),
+        "oee": oee(0.0),
+        "defect_rate": defect_rate(0.0),
+        "total_downtime": total_downtime(),
+        "downtime_pct": downtime_pct(0.0),
+        "total_units": total_units(),
+        "failure_count": failure_count(),
+    }
+
+
 def dashboard_measures(prefix: str = "") -> list[Column]:
-    """The dashboard's measure set, zero on empty denominators."""
-    return [
-        records().alias(prefix + "records"),
-        availability(0.0).alias(prefix + "availability"),
-        performance(0.0).alias(prefix + "performance"),
-        quality(0.0).alias(prefix + "quality"),
-        oee(0.0).alias(prefix + "oee"),
-        defect_rate(0.0).alias(prefix + "defect_rate"),
-        total_downtime().alias(prefix + "total_downtime"),
-        downtime_pct(0.0).alias(prefix + "downtime_pct"),
-        total_units().alias(prefix + "total_units"),
-        failure_count().alias(prefix + "failure_count"),
-    ]
+    """The dashboard's measure set as aliased aggregate columns."""
+    return [c.alias(prefix + name) for name, c in dashboard_measure_columns().items()]

@@ -34,10 +34,21 @@ def kpis_by_grain(
     machines: DataFrame,
     by: Sequence[str] = DEFAULT_GRAIN,
     slicers: Slicers | None = None,
+    measures: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The dashboard measures grouped by any star-join columns (nulls group)."""
+    """The dashboard measures grouped by any star-join columns (nulls group).
+
+    ``measures`` picks a subset by name (records, availability, performance,
+    quality, oee, defect_rate, total_downtime, downtime_pct, total_units,
+    failure_count); by default all are computed in the same aggregate.
+    """
     star = sliced_star(production, machines, slicers)
-    return star.groupBy(*by).agg(*m.dashboard_measures())
+    available = m.dashboard_measure_columns()
+    names = list(available) if measures is None else list(measures)
+    unknown = [x for x in names if x not in available]
+    if unknown:
+        raise ValueError(f"unknown measures: {unknown}")
+    return star.groupBy(*by).agg(*[available[x].alias(x) for x in names])
 
 
 def executive_summary(

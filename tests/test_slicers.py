@@ -59,3 +59,12 @@ def test_month_change_reads_prior_month_outside_date_range(spark):
     full = {r.month: r for r in dashboard.mom_oee_change(t.production, t.machines).collect()}
     for r in got:
         assert r.prior_oee == full[r.month].prior_oee and r.prior_oee > 0
+
+
+def test_measure_subset(spark):
+    t = open_tables(spark, sf_dir("sf0.01"))
+    df = dashboard.kpis_by_grain(t.production, t.machines, by=["shift"], measures=["oee", "records"])
+    assert df.columns == ["shift", "oee", "records"]
+    full = {r.shift: r for r in dashboard.kpis_by_grain(t.production, t.machines, by=["shift"]).collect()}
+    for r in df.collect():
+        assert r.oee == full[r.shift].oee and r.records == full[r.shift].records
