@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantpulse.functions import measures as m
 from plantpulse.functions.indexing import dense_index
 from plantpulse.operators.prepare import with_row_kpis
 from plantpulse.schemas import FAILURE_MODES, IDEAL_RATE, PLANNED_SHIFT_MIN
@@ -183,3 +184,25 @@ SELECT udi, CASE WHEN twf = 1 THEN 'TWF' WHEN hdf = 1 THEN 'HDF' WHEN pwf = 1 TH
                  WHEN osf = 1 THEN 'OSF' WHEN rnf = 1 THEN 'RNF' END AS failure_type
 FROM sensor_readings
 """
+
+
+def oee_by_product_variant(enriched: DataFrame) -> DataFrame:
+    """OEE and defect rate per product variant of the enriched records.
+
+    The variant is the type letter that leads the product id (L, M or H),
+    which stays reliable where the separate type column is missing, in lower
+    case or disagrees with the id.
+    """
+    variant = F.upper(F.substring("product_id", 1, 1))
+    return (
+        enriched.groupBy(variant.alias("product_variant"))
+        .agg(
+            m.records().alias("records"),
+            m.availability().alias("availability"),
+            m.performance().alias("performance"),
+            m.quality().alias("quality"),
+            m.oee().alias("oee"),
+            m.defect_rate().alias("defect_rate"),
+        )
+        .orderBy("product_variant")
+    )

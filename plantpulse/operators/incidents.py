@@ -75,3 +75,47 @@ CURRENT_INCIDENTS_SQL = """
 SELECT * FROM shift_incidents
 QUALIFY ROW_NUMBER() OVER (PARTITION BY incident_id ORDER BY submitted_at DESC) = 1
 """
+
+
+SEVERITY_ORDER = ["Low", "Medium", "High", "Critical"]
+
+
+def normalized_severity(col: str = "severity"):
+    """Severity with case and surrounding spaces made uniform ('high ' -> 'High')."""
+    return F.initcap(F.trim(F.col(col)))
+
+
+def incident_severity_trend(incidents: DataFrame) -> DataFrame:
+    """Current incident reports per calendar month and normalised severity.
+
+    Counts reports and sums their minutes; re-submissions count once (latest
+    wins), and severities differing only in case or spaces fall together.
+    """
+    cur = current_incidents(incidents)
+    rank = F.array_position(F.array(*[F.lit(s) for s in SEVERITY_ORDER]), F.col("severity"))
+    return (
+        cur.groupBy(
+            F.trunc("shift_date", "month").alias("month"),
+            normalized_severity().alias("severity"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("incidents"),
+            F.sum("duration_min").cast("bigint").alias("incident_minutes"),
+            F.avg("duration_min").alias("avg_duration_min"),
+        )
+        .orderBy("month", rank, "severity")
+    )
+
+
+INCIDENT_SEVERITY_TREND_SQL = """
+WITH cur AS (
+  SELECT * FROM shift_incidents
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY incident_id ORDER BY submitted_at DESC) = 1
+)
+SELECT date_trunc('month', shift_date)::DATE AS month,
+       CASE WHEN severity IS NULL THEN NULL
+            ELSE upper(substr(trim(severity), 1, 1)) || lower(substr(trim(severity), 2)) END AS severity,
+       COUNT(*) AS incidents, CAST(SUM(duration_min) AS BIGINT) AS incident_minutes,
+       AVG(duration_min) AS avg_duration_min
+FROM cur GROUP BY 1, 2
+"""

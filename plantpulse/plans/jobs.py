@@ -347,3 +347,12 @@ def report_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def current_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Latest submission of every incident report (batch form of the incident feed)."""
     return incidents.current_incidents(open_tables(spark, folder).incidents)
+
+
+def incident_severity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return incidents.incident_severity_trend(open_tables(spark, folder).incidents)
+
+
+def oee_by_product_variant(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich the readings, then compare OEE across product variants."""
+    return enrich.oee_by_product_variant(enrich.enrich_production(open_tables(spark, folder).sensors))

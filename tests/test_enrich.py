@@ -62,3 +62,15 @@ def test_first_failure_type_priority(spark):
     df = spark.createDataFrame(rows, "udi long, twf int, hdf int, pwf int, osf int, rnf int, machine_failure int")
     got = {r.udi: r.failure_type for r in first_failure_types(df).collect()}
     assert got == {1: None, 2: "TWF", 3: "PWF", 4: "RNF", 5: None, 6: "OSF"}
+
+
+def test_oee_by_product_variant_partitions_records(spark):
+    from plantpulse.operators.enrich import oee_by_product_variant
+
+    sensors = _sensors(spark)
+    enriched = enrich_production(sensors)
+    got = oee_by_product_variant(enriched).collect()
+    assert {r.product_variant for r in got} <= {"L", "M", "H"}
+    assert sum(r.records for r in got) == sensors.select("udi").distinct().count()
+    for r in got:
+        assert abs(r.oee - r.availability * r.performance * r.quality) < 1e-12
