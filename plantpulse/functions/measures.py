@@ -112,15 +112,23 @@ def downtime_pct(default: float | None = None) -> Column:
     return safe_divide(total_downtime(), total_planned(), default)
 
 
-def failure_count() -> Column:
-    """Rows with a failure type (an empty type counts as none)."""
-    return F.count_if(F.col("failure_type").isNotNull() & (F.col("failure_type") != "")).cast(
-        "bigint"
-    )
+def failure_count(weight: str | None = None) -> Column:
+    """Records with a failure type (an empty type counts as none).
+
+    ``weight`` names a column holding how many records each row stands for,
+    for rows that are pre-aggregated cells rather than single records.
+    """
+    failed = F.col("failure_type").isNotNull() & (F.col("failure_type") != "")
+    if weight is None:
+        return F.count_if(failed).cast("bigint")
+    return F.coalesce(F.sum(F.when(failed, F.col(weight))), F.lit(0)).cast("bigint")
 
 
-def records() -> Column:
-    return F.count(F.lit(1)).cast("bigint")
+def records(weight: str | None = None) -> Column:
+    """Number of records (the sum of ``weight`` for pre-aggregated rows)."""
+    if weight is None:
+        return F.count(F.lit(1)).cast("bigint")
+    return F.coalesce(F.sum(weight), F.lit(0)).cast("bigint")
 
 
 def round_half_up(col: Column, digits: int) -> Column:
@@ -137,10 +145,10 @@ def round_half_even(col: Column, digits: int) -> Column:
     return F.bround(col.cast("decimal(38,12)"), digits).cast("double")
 
 
-def dashboard_measure_columns() -> dict[str, Column]:
+def dashboard_measure_columns(weight: str | None = None) -> dict[str, Column]:
     """The dashboard's measure set by name, zero on empty denominators."""
     return {
-        "records": records(),
+        "records": records(weight),
         "availability": availability(0.0),
         "performance": performance(0.0),
         "quality": quality(0.0),
@@ -149,7 +157,7 @@ def dashboard_measure_columns() -> dict[str, Column]:
         "total_downtime": total_downtime(),
         "downtime_pct": downtime_pct(0.0),
         "total_units": total_units(),
-        "failure_count": failure_count(),
+        "failure_count": failure_count(weight),
     }
 
 

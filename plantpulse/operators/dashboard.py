@@ -6,6 +6,12 @@ to the registered machines (unknown machines drop), filtered by the slicers.
 Ratios follow the dashboard convention: a zero or null denominator gives 0.
 Every aggregate is a partial + final hash aggregate over the fact; windows and
 self-joins only run over the aggregated monthly rows.
+
+Each dataset can also be computed from a production cube (see
+``production_cube``): the kept rows pre-aggregated once to day x machine x
+shift x failure type.  Minute totals are exact integer sums, so rolling the
+cube up gives the same figures as the records, and a dashboard refresh scans
+the fact once instead of once per dataset.
 """
 
 from __future__ import annotations
@@ -16,7 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions import measures as m
-from plantpulse.operators.prepare import Slicers, apply_slicers, sliced_star, star_join
+from plantpulse.operators.prepare import (
+    STAR_COLUMNS,
+    Slicers,
+    apply_slicers,
+    sliced_star,
+    star_join,
+)
 from plantpulse.schemas import (
     DOWNTIME_ALERT_THRESHOLD,
     FAILURE_MODES,
@@ -28,13 +40,70 @@ from plantpulse.schemas import (
 
 DEFAULT_GRAIN = ("plant_section", "machine_type")
 
+# Column of a cube cell holding how many records it stands for.
+CUBE_WEIGHT = "records"
+# Cell key of the production cube: day, machine with its attributes, shift and
+# failure type, plus the calendar attributes of the day.
+CUBE_KEYS = [
+    "shift_date",
+    "machine_id",
+    "machine_type",
+    "line",
+    "plant_section",
+    "shift",
+    "failure_type",
+    "year",
+    "month",
+    "month_name",
+    "quarter",
+    "week_number",
+    "is_weekend",
+]
+
+
+def production_cube(
+    production: DataFrame, machines: DataFrame, slicers: Slicers | None = None
+) -> DataFrame:
+    """Kept rows pre-aggregated to one cell per day, machine, shift and failure type.
+
+    Its size is bounded by calendar x machines x shifts x failure types, not by
+    the number of records.  Date slicers are not applied here, so one cube
+    also serves month-over-month figures that need the month before a range.
+    """
+    s = slicers or Slicers()
+    star = apply_slicers(star_join(production, machines), s, with_dates=False)
+    return star.groupBy(*[c for c in CUBE_KEYS if c in STAR_COLUMNS]).agg(
+        m.records().alias(CUBE_WEIGHT),
+        m.total_planned().alias("planned_time_min"),
+        m.total_run().alias("run_time_min"),
+        m.total_downtime().alias("downtime_min"),
+        m.total_units().alias("units_produced"),
+        m.total_defects().alias("defects"),
+    )
+
+
+def _kept(
+    production: DataFrame | None,
+    machines: DataFrame | None,
+    slicers: Slicers | None,
+    cube: DataFrame | None,
+    with_dates: bool = True,
+) -> tuple[DataFrame, str | None]:
+    """Kept rows and the weight column (None for single records)."""
+    if cube is not None:
+        return apply_slicers(cube, slicers, with_dates), CUBE_WEIGHT
+    if with_dates:
+        return sliced_star(production, machines, slicers), None
+    return apply_slicers(star_join(production, machines), slicers, with_dates=False), None
+
 
 def kpis_by_grain(
-    production: DataFrame,
-    machines: DataFrame,
+    production: DataFrame | None,
+    machines: DataFrame | None,
     by: Sequence[str] = DEFAULT_GRAIN,
     slicers: Slicers | None = None,
     measures: Sequence[str] | None = None,
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """The dashboard measures grouped by any star-join columns (nulls group).
 
@@ -42,27 +111,30 @@ def kpis_by_grain(
     quality, oee, defect_rate, total_downtime, downtime_pct, total_units,
     failure_count); by default all are computed in the same aggregate.
     """
-    star = sliced_star(production, machines, slicers)
-    available = m.dashboard_measure_columns()
+    rows, weight = _kept(production, machines, slicers, cube)
+    available = m.dashboard_measure_columns(weight)
     names = list(available) if measures is None else list(measures)
     unknown = [x for x in names if x not in available]
     if unknown:
         raise ValueError(f"unknown measures: {unknown}")
-    return star.groupBy(*by).agg(*[available[x].alias(x) for x in names])
+    return rows.groupBy(*by).agg(*[available[x].alias(x) for x in names])
 
 
 def executive_summary(
-    production: DataFrame, machines: DataFrame, slicers: Slicers | None = None
+    production: DataFrame | None,
+    machines: DataFrame | None,
+    slicers: Slicers | None = None,
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """One row: OEE with target and colour band, A, P, Q, units and failures."""
-    star = sliced_star(production, machines, slicers)
-    row = star.agg(
+    rows, weight = _kept(production, machines, slicers, cube)
+    row = rows.agg(
         m.oee(0.0).alias("oee"),
         m.availability(0.0).alias("availability"),
         m.performance(0.0).alias("performance"),
         m.quality(0.0).alias("quality"),
         m.total_units().alias("total_units"),
-        m.failure_count().alias("failure_count"),
+        m.failure_count(weight).alias("failure_count"),
     )
     band = (
         F.when(F.col("oee") > OEE_GREEN_ABOVE, "Green")
@@ -82,12 +154,15 @@ def executive_summary(
 
 
 def monthly_kpi_trend(
-    production: DataFrame, machines: DataFrame, slicers: Slicers | None = None
+    production: DataFrame | None,
+    machines: DataFrame | None,
+    slicers: Slicers | None = None,
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """Availability, performance and quality per calendar month with rows."""
-    star = sliced_star(production, machines, slicers)
+    rows, _ = _kept(production, machines, slicers, cube)
     return (
-        star.groupBy("year", "month")
+        rows.groupBy("year", "month")
         .agg(
             m.availability(0.0).alias("availability"),
             m.performance(0.0).alias("performance"),
@@ -98,15 +173,16 @@ def monthly_kpi_trend(
 
 
 def downtime_alerts(
-    production: DataFrame,
-    machines: DataFrame,
+    production: DataFrame | None,
+    machines: DataFrame | None,
     threshold: float = DOWNTIME_ALERT_THRESHOLD,
     slicers: Slicers | None = None,
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """Downtime share per machine, largest first, flagged above ``threshold``."""
-    star = sliced_star(production, machines, slicers)
+    rows, _ = _kept(production, machines, slicers, cube)
     return (
-        star.groupBy("machine_id")
+        rows.groupBy("machine_id")
         .agg(m.downtime_pct(0.0).alias("downtime_pct"))
         .withColumn("alert", F.col("downtime_pct") > F.lit(float(threshold)))
         .orderBy(F.col("downtime_pct").desc(), "machine_id")
@@ -114,7 +190,10 @@ def downtime_alerts(
 
 
 def defect_rate_trendline(
-    production: DataFrame, machines: DataFrame, slicers: Slicers | None = None
+    production: DataFrame | None,
+    machines: DataFrame | None,
+    slicers: Slicers | None = None,
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """Monthly defect rate with an ordinary least-squares line over month index.
 
@@ -122,8 +201,8 @@ def defect_rate_trendline(
     gaps.  The fit weights each month equally; with fewer than two months the
     line is NULL.
     """
-    star = sliced_star(production, machines, slicers)
-    monthly = star.groupBy("year", "month").agg(m.defect_rate(0.0).alias("defect_rate"))
+    rows, _ = _kept(production, machines, slicers, cube)
+    monthly = rows.groupBy("year", "month").agg(m.defect_rate(0.0).alias("defect_rate"))
     all_months = Window.partitionBy()
     month_no = F.col("year") * 12 + F.col("month")
     indexed = monthly.withColumn(
@@ -146,36 +225,40 @@ FAILURE_GROUPS = [("no_failure", None)] + [(mode.lower(), mode) for mode in FAIL
 
 
 def failure_pivot(
-    production: DataFrame, machines: DataFrame, slicers: Slicers | None = None
+    production: DataFrame | None,
+    machines: DataFrame | None,
+    slicers: Slicers | None = None,
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """Machine x shift rows, failure-type columns: record count and downtime share.
 
     Written as conditional aggregation, so the whole matrix comes from one
     partial + final aggregate.  A cell without rows is NULL.
     """
-    star = sliced_star(production, machines, slicers)
+    rows, weight = _kept(production, machines, slicers, cube)
     ft = F.col("failure_type")
     counts, shares = [], []
     for suffix, mode in FAILURE_GROUPS:
         cond = ft.isNull() if mode is None else (ft == mode)
-        n = F.count_if(cond)
+        n = F.count_if(cond) if weight is None else F.sum(F.when(cond, F.col(weight)))
         down = m.minutes_sum(F.when(cond, F.col("downtime_min")))
         plan = m.minutes_sum(F.when(cond, F.col("planned_time_min")))
         counts.append(F.when(n > 0, n.cast("bigint")).alias(f"records_{suffix}"))
         shares.append(
             F.when(n > 0, m.safe_divide(down, plan, 0.0)).alias(f"downtime_pct_{suffix}")
         )
-    return star.groupBy("machine_id", "shift").agg(*counts, *shares).orderBy("machine_id", "shift")
+    return rows.groupBy("machine_id", "shift").agg(*counts, *shares).orderBy("machine_id", "shift")
 
 
 DECOMPOSITION_PATH = ("plant_section", "line", "machine_id", "shift")
 
 
 def oee_decomposition(
-    production: DataFrame,
-    machines: DataFrame,
+    production: DataFrame | None,
+    machines: DataFrame | None,
     path: Sequence[str] = DECOMPOSITION_PATH,
     slicers: Slicers | None = None,
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """OEE at every node of the drill path, each from its own sums (a rollup).
 
@@ -183,11 +266,11 @@ def oee_decomposition(
     column.  A genuine NULL value at or above the level stays NULL and is told
     apart from a rolled-up column by the level.
     """
-    star = sliced_star(production, machines, slicers)
+    rows, weight = _kept(production, machines, slicers, cube)
     depth = len(path)
-    rolled = star.rollup(*path).agg(
+    rolled = rows.rollup(*path).agg(
         F.grouping_id().alias("_gid"),
-        m.records().alias("records"),
+        m.records(weight).alias("records"),
         m.oee(0.0).alias("oee"),
     )
     level = F.lit(depth) - F.bit_count(F.col("_gid"))
@@ -197,20 +280,26 @@ def oee_decomposition(
 
 
 def monthly_failure_mix(
-    production: DataFrame, machines: DataFrame, slicers: Slicers | None = None
+    production: DataFrame | None,
+    machines: DataFrame | None,
+    slicers: Slicers | None = None,
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """Failure counts by calendar month and failure type (stacked bars)."""
-    star = sliced_star(production, machines, slicers)
+    rows, weight = _kept(production, machines, slicers, cube)
     return (
-        star.where(F.col("failure_type").isNotNull())
+        rows.where(F.col("failure_type").isNotNull())
         .groupBy("year", "month", "failure_type")
-        .agg(m.records().alias("failure_count"))
+        .agg(m.records(weight).alias("failure_count"))
         .orderBy("year", "month", "failure_type")
     )
 
 
 def mom_oee_change(
-    production: DataFrame, machines: DataFrame, slicers: Slicers | None = None
+    production: DataFrame | None,
+    machines: DataFrame | None,
+    slicers: Slicers | None = None,
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """Month-over-month OEE change against the calendar month before.
 
@@ -220,8 +309,8 @@ def mom_oee_change(
     skipped).  The monthly aggregate is joined to itself shifted by one month.
     """
     s = slicers or Slicers()
-    star = apply_slicers(star_join(production, machines), s, with_dates=False)
-    monthly = star.groupBy(F.trunc("shift_date", "month").alias("month")).agg(
+    rows, _ = _kept(production, machines, s, cube, with_dates=False)
+    monthly = rows.groupBy(F.trunc("shift_date", "month").alias("month")).agg(
         m.oee(0.0).alias("oee")
     )
     prior = monthly.select(
@@ -241,15 +330,18 @@ def mom_oee_change(
 
 
 def kpi_targets(
-    production: DataFrame, machines: DataFrame, slicers: Slicers | None = None
+    production: DataFrame | None,
+    machines: DataFrame | None,
+    slicers: Slicers | None = None,
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """The seven plant KPIs against their targets, with a met/missed flag.
 
     ``mom_change`` is the month-over-month OEE change of the latest month with
     kept rows.
     """
-    totals = kpis_by_grain(production, machines, by=(), slicers=slicers)
-    latest = mom_oee_change(production, machines, slicers).agg(
+    totals = kpis_by_grain(production, machines, by=(), slicers=slicers, cube=cube)
+    latest = mom_oee_change(production, machines, slicers, cube=cube).agg(
         F.max_by("mom_change", "month").alias("mom_change")
     )
 

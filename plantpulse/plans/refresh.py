@@ -120,25 +120,38 @@ def dashboard_refresh(
     out: str,
     slicers: Slicers | None = None,
 ) -> DataFrame:
-    """Every dataset behind the dashboard pages, under the chosen slicers."""
+    """Every dataset behind the dashboard pages, under the chosen slicers.
+
+    The fact is scanned once: the kept rows are pre-aggregated into the
+    production cube (one cell per day, machine, shift and failure type), which
+    is written first and read back as the source of every other dataset.
+    """
+    root = out.rstrip("/")
+    s = slicers or Slicers()
+    dashboard.production_cube(production, machines, s).write.mode("overwrite").parquet(
+        f"{root}/production_cube"
+    )
+    cube = spark.read.parquet(f"{root}/production_cube")
     bounds = production.agg(F.min("shift_date").alias("a"), F.max("shift_date").alias("b")).first()
     n_days = 0 if bounds["a"] is None else (bounds["b"] - bounds["a"]).days + 1
     start = bounds["a"] if bounds["a"] is not None else "1970-01-01"
     datasets = {
         "cleaned_fact": with_downtime_pct(production),
         "calendar": build_report_calendar(spark, start, n_days),
-        "measures": dashboard.kpis_by_grain(production, machines, slicers=slicers),
-        "executive_summary": dashboard.executive_summary(production, machines, slicers),
-        "monthly_kpi_trend": dashboard.monthly_kpi_trend(production, machines, slicers),
-        "downtime_alerts": dashboard.downtime_alerts(production, machines, slicers=slicers),
-        "defect_rate_trendline": dashboard.defect_rate_trendline(production, machines, slicers),
-        "mom_oee_change": dashboard.mom_oee_change(production, machines, slicers),
-        "failure_pivot": dashboard.failure_pivot(production, machines, slicers),
-        "oee_decomposition": dashboard.oee_decomposition(production, machines, slicers=slicers),
-        "monthly_failure_mix": dashboard.monthly_failure_mix(production, machines, slicers),
-        "kpi_targets": dashboard.kpi_targets(production, machines, slicers),
+        "measures": dashboard.kpis_by_grain(None, None, slicers=s, cube=cube),
+        "executive_summary": dashboard.executive_summary(None, None, s, cube=cube),
+        "monthly_kpi_trend": dashboard.monthly_kpi_trend(None, None, s, cube=cube),
+        "downtime_alerts": dashboard.downtime_alerts(None, None, slicers=s, cube=cube),
+        "defect_rate_trendline": dashboard.defect_rate_trendline(None, None, s, cube=cube),
+        "mom_oee_change": dashboard.mom_oee_change(None, None, s, cube=cube),
+        "failure_pivot": dashboard.failure_pivot(None, None, s, cube=cube),
+        "oee_decomposition": dashboard.oee_decomposition(None, None, slicers=s, cube=cube),
+        "monthly_failure_mix": dashboard.monthly_failure_mix(None, None, s, cube=cube),
+        "kpi_targets": dashboard.kpi_targets(None, None, s, cube=cube),
     }
-    return write_datasets(spark, datasets, out)
+    summary = write_datasets(spark, datasets, root)
+    cube_rows = spark.createDataFrame([("production_cube", cube.count())], summary.schema)
+    return cube_rows.unionByName(summary)
 
 
 def sensor_profile_report(spark: SparkSession, sensors: DataFrame, out: str) -> DataFrame:
