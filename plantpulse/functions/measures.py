@@ -55,6 +55,17 @@ def minutes_avg(col: str) -> Column:
     return minutes_from_scaled(safe_divide(F.sum(scaled_minutes(col)), F.count(col)))
 
 
+def mean_exact(col: str, weight: str | None = None) -> Column:
+    """Exact mean of the non-null values of a column (minutes or counts).
+
+    For pre-aggregated rows (``weight`` given), ``col`` holds each cell's sum
+    and ``n_<col>`` the number of non-null values behind it.
+    """
+    if weight is None:
+        return minutes_avg(col)
+    return minutes_from_scaled(safe_divide(F.sum(scaled_minutes(col)), F.sum(f"n_{col}")))
+
+
 def count_sum(col: str) -> Column:
     """Sum of a 64-bit count column (units, defects)."""
     return F.sum(F.col(col)).cast("bigint")

@@ -6,6 +6,11 @@ group key -> final aggregate, then an optional window or top-k over the small
 aggregated result.  Windows without a partition key only ever run over
 aggregated rows (one per failure type or per month), never over the fact.
 
+Every report also accepts the report cube (``report_cube``): all records
+pre-aggregated once to day x machine x shift x failure type, with exact
+integer minute sums.  Passing ``weight="records"`` tells a report that each
+row is such a cell, so a refresh that writes many reports scans the fact once.
+
 Ratios follow the report convention: a zero or null denominator gives NULL.
 Percentages are rounded half away from zero.  The ``*_SQL`` constants state
 the same results in plain SQL over the raw tables (DuckDB dialect), as an
@@ -22,6 +27,29 @@ from plantpulse.functions.calendar import iso_week, month_name
 from plantpulse.operators.prepare import machine_dimension
 
 
+CUBE_WEIGHT = "records"
+
+
+def report_cube(production: DataFrame) -> DataFrame:
+    """All records pre-aggregated to one cell per day, machine id, shift and failure type.
+
+    Machine ids are kept exactly as logged (unknown ones included), so reports
+    that match the registry and reports over all records both roll it up.
+    ``n_<col>`` columns count the non-null values behind each sum, for means.
+    """
+    return production.groupBy("shift_date", "machine_id", "shift", "failure_type").agg(
+        m.records().alias(CUBE_WEIGHT),
+        m.total_planned().alias("planned_time_min"),
+        m.total_run().alias("run_time_min"),
+        m.total_downtime().alias("downtime_min"),
+        m.total_units().alias("units_produced"),
+        m.total_defects().alias("defects"),
+        F.count("downtime_min").alias("n_downtime_min"),
+        F.count("units_produced").alias("n_units_produced"),
+        F.count("defects").alias("n_defects"),
+    )
+
+
 def _with_machine(production: DataFrame, machines: DataFrame) -> DataFrame:
     return production.join(machine_dimension(machines), on="machine_id", how="inner")
 
@@ -30,7 +58,9 @@ def _pct(col, digits: int = 2):
     return m.round_half_up(col * 100, digits)
 
 
-def oee_by_machine_month(production: DataFrame, machines: DataFrame) -> DataFrame:
+def oee_by_machine_month(
+    production: DataFrame, machines: DataFrame, weight: str | None = None
+) -> DataFrame:
     """KPIs and totals per registered machine and calendar month (4-dp fractions)."""
     d = F.col("shift_date")
     return (
@@ -51,7 +81,7 @@ def oee_by_machine_month(production: DataFrame, machines: DataFrame) -> DataFram
             m.total_downtime().alias("total_downtime_min"),
             m.total_units().alias("total_units"),
             m.total_defects().alias("total_defects"),
-            m.records().alias("shift_count"),
+            m.records(weight).alias("shift_count"),
         )
     )
 
@@ -66,20 +96,24 @@ def oee_scorecard(production: DataFrame) -> DataFrame:
     )
 
 
-def _downtime_by_registered_machine(production: DataFrame, machines: DataFrame) -> DataFrame:
+def _downtime_by_registered_machine(
+    production: DataFrame, machines: DataFrame, weight: str | None = None
+) -> DataFrame:
     return _with_machine(production, machines).groupBy(
         "machine_id", "machine_type", "plant_section"
     ).agg(
         m.round_half_up(m.total_downtime(), 1).alias("total_downtime_min"),
         _pct(m.downtime_pct()).alias("downtime_pct"),
-        m.failure_count().alias("failure_count"),
+        m.failure_count(weight).alias("failure_count"),
     )
 
 
-def top_downtime_machines(production: DataFrame, machines: DataFrame, n: int = 5) -> DataFrame:
+def top_downtime_machines(
+    production: DataFrame, machines: DataFrame, n: int = 5, weight: str | None = None
+) -> DataFrame:
     """The ``n`` machines with the most (rounded) downtime; ties by machine id."""
     return (
-        _downtime_by_registered_machine(production, machines)
+        _downtime_by_registered_machine(production, machines, weight)
         .orderBy(F.col("total_downtime_min").desc_nulls_last(), F.col("machine_id").asc())
         .limit(n)
         .select(
@@ -94,10 +128,10 @@ def top_downtime_machines(production: DataFrame, machines: DataFrame, n: int = 5
 
 
 def top_downtime_machines_loader(
-    production: DataFrame, machines: DataFrame, n: int = 5
+    production: DataFrame, machines: DataFrame, n: int = 5, weight: str | None = None
 ) -> DataFrame:
     """Short top-five downtime report: machine, section, downtime, share."""
-    return top_downtime_machines(production, machines, n).select(
+    return top_downtime_machines(production, machines, n, weight).select(
         "machine_id",
         "plant_section",
         F.col("total_downtime_min").alias("total_downtime"),
@@ -127,53 +161,49 @@ def weekly_defect_trend(production: DataFrame, iso_year: bool = False) -> DataFr
     )
 
 
-def _avg_exact(col: str):
-    return m.minutes_avg(col)
-
-
-def shift_comparison(production: DataFrame) -> DataFrame:
+def shift_comparison(production: DataFrame, weight: str | None = None) -> DataFrame:
     """Day against Night: records, average downtime, units, defects and OEE."""
     return (
         production.groupBy("shift")
         .agg(
-            m.records().alias("total_shifts"),
-            m.round_half_up(_avg_exact("downtime_min"), 1).alias("avg_downtime_min"),
-            m.round_half_up(_avg_exact("units_produced"), 1).alias("avg_units"),
-            m.round_half_up(_avg_exact("defects"), 2).alias("avg_defects"),
+            m.records(weight).alias("total_shifts"),
+            m.round_half_up(m.mean_exact("downtime_min", weight), 1).alias("avg_downtime_min"),
+            m.round_half_up(m.mean_exact("units_produced", weight), 1).alias("avg_units"),
+            m.round_half_up(m.mean_exact("defects", weight), 2).alias("avg_defects"),
             _pct(m.oee()).alias("oee_pct"),
         )
         .orderBy("shift")
     )
 
 
-def shift_comparison_loader(production: DataFrame) -> DataFrame:
+def shift_comparison_loader(production: DataFrame, weight: str | None = None) -> DataFrame:
     """Short shift comparison: records, average downtime and units per shift."""
     return (
         production.groupBy("shift")
         .agg(
-            m.records().alias("shifts"),
-            m.round_half_up(_avg_exact("downtime_min"), 1).alias("avg_downtime"),
-            m.round_half_up(_avg_exact("units_produced"), 1).alias("avg_units"),
+            m.records(weight).alias("shifts"),
+            m.round_half_up(m.mean_exact("downtime_min", weight), 1).alias("avg_downtime"),
+            m.round_half_up(m.mean_exact("units_produced", weight), 1).alias("avg_units"),
         )
         .orderBy("shift")
     )
 
 
-def _failure_counts(production: DataFrame) -> DataFrame:
+def _failure_counts(production: DataFrame, weight: str | None = None) -> DataFrame:
     return (
         production.where(F.col("failure_type").isNotNull())
         .groupBy("failure_type")
-        .agg(m.records().alias("occurrence_count"))
+        .agg(m.records(weight).alias("occurrence_count"))
     )
 
 
-def failure_pareto(production: DataFrame) -> DataFrame:
+def failure_pareto(production: DataFrame, weight: str | None = None) -> DataFrame:
     """Failure types by count; tied counts share a cumulative share.
 
     The window runs over one row per failure type.  Its default RANGE frame
     makes peers (equal counts) share the running total.
     """
-    counts = _failure_counts(production)
+    counts = _failure_counts(production, weight)
     total = F.sum("occurrence_count").over(Window.partitionBy())
     running = F.sum("occurrence_count").over(Window.orderBy(F.col("occurrence_count").desc()))
     return counts.select(
@@ -184,9 +214,9 @@ def failure_pareto(production: DataFrame) -> DataFrame:
     ).orderBy(F.col("occurrence_count").desc(), "failure_type")
 
 
-def failure_pareto_running(production: DataFrame) -> DataFrame:
+def failure_pareto_running(production: DataFrame, weight: str | None = None) -> DataFrame:
     """Loader's Pareto: row-by-row running share, whole percents, halves to even."""
-    counts = _failure_counts(production)
+    counts = _failure_counts(production, weight)
     order = Window.orderBy(F.col("occurrence_count").desc(), F.col("failure_type").asc())
     total = F.sum("occurrence_count").over(Window.partitionBy())
     running = F.sum("occurrence_count").over(
@@ -200,9 +230,11 @@ def failure_pareto_running(production: DataFrame) -> DataFrame:
     ).orderBy(F.col("occurrence_count").desc(), "failure_type")
 
 
-def machine_month_report(production: DataFrame, machines: DataFrame) -> DataFrame:
+def machine_month_report(
+    production: DataFrame, machines: DataFrame, weight: str | None = None
+) -> DataFrame:
     """The view's KPIs per machine and month as 1-dp percentages of the 4-dp values."""
-    view = oee_by_machine_month(production, machines)
+    view = oee_by_machine_month(production, machines, weight)
     return view.select(
         "machine_id",
         "year",
@@ -218,7 +250,9 @@ def machine_month_report(production: DataFrame, machines: DataFrame) -> DataFram
     ).orderBy("machine_id", "year", "month").drop("month")
 
 
-def machine_shift_failure_matrix(production: DataFrame, machines: DataFrame) -> DataFrame:
+def machine_shift_failure_matrix(
+    production: DataFrame, machines: DataFrame, weight: str | None = None
+) -> DataFrame:
     """Records, downtime and defects per machine, shift and failure type (long form)."""
     return (
         _with_machine(production, machines)
@@ -229,7 +263,7 @@ def machine_shift_failure_matrix(production: DataFrame, machines: DataFrame) ->
             F.coalesce(F.col("failure_type"), F.lit("No Failure")).alias("failure_type"),
         )
         .agg(
-            m.records().alias("record_count"),
+            m.records(weight).alias("record_count"),
             m.total_downtime().alias("total_downtime"),
             m.total_defects().alias("total_defects"),
         )

@@ -54,7 +54,11 @@ def enrich_and_export(spark: SparkSession, sensor_path: str, out: str, fmt: str
 
 
 def end_to_end_oee_refresh(spark: SparkSession, sensor_path: str, out: str) -> DataFrame:
-    """Readings -> enriched records -> star schema -> every report."""
+    """Readings -> enriched records -> star schema -> every report.
+
+    The reports roll up one written pre-aggregate of the fact (the report
+    cube), so the fact is scanned once for all of them.
+    """
     root = out.rstrip("/")
     enriched = enrich_and_export(spark, sensor_path, f"{root}/enriched")
     records = enrich.to_production_records(enriched)
@@ -62,19 +66,23 @@ def end_to_end_oee_refresh(spark: SparkSession, sensor_path: str, out: str) -> D
     star_schema.load_star_schema(spark, records, machines, f"{root}/star")
     star = star_schema.open_star_schema(spark, f"{root}/star")
     fact, dims = star.fact, star.machines
+    # One scan of the fact feeds every report: pre-aggregate, write, roll up.
+    reports.report_cube(fact).write.mode("overwrite").parquet(f"{root}/report_cube")
+    cube, w = spark.read.parquet(f"{root}/report_cube"), reports.CUBE_WEIGHT
     datasets = {
-        "oee_by_machine_month": reports.oee_by_machine_month(fact, dims),
-        "oee_scorecard": reports.oee_scorecard(fact),
-        "top_downtime_machines": reports.top_downtime_machines(fact, dims),
-        "weekly_defect_trend": reports.weekly_defect_trend(fact),
-        "shift_comparison": reports.shift_comparison(fact),
-        "failure_pareto": reports.failure_pareto(fact),
-        "machine_month_report": reports.machine_month_report(fact, dims),
-        "machine_shift_failure_matrix": reports.machine_shift_failure_matrix(fact, dims),
-        "monthly_oee_change": reports.monthly_oee_change(fact),
-        "plant_section_summary": reports.plant_section_summary(fact, dims),
-        "failure_pareto_running": reports.failure_pareto_running(fact),
-        "downtime_by_machine": reports.downtime_by_machine(fact),
+        "oee_by_machine_month": reports.oee_by_machine_month(cube, dims, w),
+        "oee_scorecard": reports.oee_scorecard(cube),
+        "top_downtime_machines": reports.top_downtime_machines(cube, dims, weight=w),
+        "weekly_defect_trend": reports.weekly_defect_trend(cube),
+        "shift_comparison": reports.shift_comparison(cube, w),
+        "failure_pareto": reports.failure_pareto(cube, w),
+        "machine_month_report": reports.machine_month_report(cube, dims, w),
+        "machine_shift_failure_matrix": reports.machine_shift_failure_matrix(cube, dims, w),
+        "monthly_oee_change": reports.monthly_oee_change(cube),
+        "plant_section_summary": reports.plant_section_summary(cube, dims),
+        "failure_pareto_running": reports.failure_pareto_running(cube, w),
+        "downtime_by_machine": reports.downtime_by_machine(cube),
+        # Row-level summaries need the single records.
         "mean_oee_summary": row_kpis.mean_oee_summary(fact),
         "mean_oee_by_machine": row_kpis.mean_oee_by_machine(fact),
         "mean_oee_by_month": row_kpis.mean_oee_by_month(fact),
@@ -100,11 +108,13 @@ def loader_sample_reports(
     root = out.rstrip("/")
     star_schema.load_star_schema(spark, production, machines, f"{root}/star")
     star = star_schema.open_star_schema(spark, f"{root}/star")
+    reports.report_cube(star.fact).write.mode("overwrite").parquet(f"{root}/report_cube")
+    cube, w = spark.read.parquet(f"{root}/report_cube"), reports.CUBE_WEIGHT
     samples = {
-        "oee_scorecard": reports.oee_scorecard(star.fact),
-        "top_downtime_machines": reports.top_downtime_machines_loader(star.fact, star.machines),
-        "shift_comparison": reports.shift_comparison_loader(star.fact),
-        "failure_pareto": reports.failure_pareto_running(star.fact),
+        "oee_scorecard": reports.oee_scorecard(cube),
+        "top_downtime_machines": reports.top_downtime_machines_loader(cube, star.machines, weight=w),
+        "shift_comparison": reports.shift_comparison_loader(cube, w),
+        "failure_pareto": reports.failure_pareto_running(cube, w),
     }
     out_df = None
     for name, df in samples.items():
