@@ -94,7 +94,8 @@ def end_to_end_oee_refresh(spark: SparkSession, sensor_path: str, out: str) -> D
 
 def _as_lines(name: str, df: DataFrame) -> DataFrame:
     return df.select(
-        F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("content")
+        F.lit(name).alias("report"),
+        F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("content"),
     )
 
 
