@@ -16,8 +16,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Let adaptive execution size shuffle partitions from measured stage output;
-    # set spark.sql.shuffle.partitions to an upper bound fitting the cluster.
+    # Let adaptive execution size shuffle partitions from measured stage output:
+    # shuffles start with many partitions (hash and range alike) and are
+    # coalesced towards the advisory size, so the global sorts and range
+    # partitioning of exports and loads scale with the data.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
