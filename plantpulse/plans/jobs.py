@@ -244,6 +244,7 @@ def failure_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sensor_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty-bin equal-width histograms and means of the five sensor columns."""
     return profile.sensor_histograms(open_tables(spark, folder).sensors)
 
 
