@@ -15,12 +15,15 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantpulse.session import checkpoint_dir
+
 # monotonically_increasing_id keeps the record number in its lower 33 bits.
 _ROW_BITS = 33
 
 
 def dense_index(df: DataFrame, order_col: str, index_col: str = "row_index") -> DataFrame:
     """``df`` plus ``index_col``: 0..n-1 in ascending ``order_col`` (ties in any order)."""
+    checkpoint_dir(df.sparkSession)  # make sure the shared checkpoint folder is known
     ordered = df.repartitionByRange(order_col).sortWithinPartitions(order_col).checkpoint()
     numbered = ordered.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_mid"), _ROW_BITS).alias("_part")

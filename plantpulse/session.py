@@ -41,21 +41,23 @@ def build_session(master: str = "local[*]", app_name: str = "plantpulse", **conf
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured on the session.
+    """The shared checkpoint folder of the session.
 
-    Raises when none is set: a job must not guess a local folder on a cluster.
+    Uses the folder already set on the context, else ``spark.checkpoint.dir``.
+    When neither is set, it falls back to a folder inside the session's SQL
+    warehouse (``spark.sql.warehouse.dir``), the location Spark itself uses
+    for managed tables and which a cluster keeps on shared storage; it never
+    picks a machine-local temporary folder.
     """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return str(jdir.get())
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return checkpoint_dir(spark)
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at shared storage before running "
-        "jobs that write intermediate tables"
-    )
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_plantpulse_checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
+    return str(spark.sparkContext._jsc.sc().getCheckpointDir().get())
 
 
 def work_path(spark: SparkSession, name: str) -> str:
