@@ -32,9 +32,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "plantpulse", **conf: str) -> SparkSession:
-    """A session with the recommended settings plus ``conf`` overrides."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(
+    master: str | None = None, app_name: str = "plantpulse", **conf: str
+) -> SparkSession:
+    """A session with the recommended settings plus ``conf`` overrides.
+
+    Without ``master`` the cluster manager given to ``spark-submit`` is used.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

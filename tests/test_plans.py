@@ -91,3 +91,12 @@ def test_date_slicer_prunes_month_partitions(spark):
     assert "PartitionFilters: [isnotnull(shift_month" in plan
     direct = dashboard.kpis_by_grain(t.production, t.machines, slicers=s)
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_command_line_lists_every_job(capsys):
+    from plantpulse.__main__ import available_jobs, main
+
+    main(["--list"])
+    out = capsys.readouterr().out
+    for name in available_jobs():
+        assert name in out
