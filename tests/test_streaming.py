@@ -79,3 +79,18 @@ def test_incident_feed_latest_submission_wins(spark):
     expected = versions.latest_per_key(inc, "incident_id", "submitted_at")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_changelog_replay_of_a_batch_changes_nothing(spark):
+    from plantpulse.streaming.changelog import changelog_writer, read_latest
+
+    root = tempfile.mkdtemp(prefix="run-")
+    write = changelog_writer(f"{root}/t")
+    first = spark.createDataFrame([("M001", 3), ("M002", 5)], "k string, n long")
+    second = spark.createDataFrame([("M001", 7)], "k string, n long")
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)  # a replayed micro-batch after a failure
+    got = sorted(tuple(r) for r in read_latest(spark, f"{root}/t", ["k"]).collect())
+    assert got == [("M001", 7), ("M002", 5)]
+    assert spark.read.parquet(f"{root}/t").count() == 3
