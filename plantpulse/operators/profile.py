@@ -74,18 +74,40 @@ def _quartiles_wide(quantiles: DataFrame) -> DataFrame:
     )
 
 
-def _describe(df: DataFrame, columns: Sequence[str], exact: bool, digits: int | None) -> DataFrame:
+QUARTILES = [0.25, 0.5, 0.75]
+
+
+def column_statistics(df: DataFrame, columns: Sequence[str]) -> list:
+    """Count, mean, std, min and max per column, collected (one row per column)."""
+    return _column_stats(df, columns).collect()
+
+
+def exact_quartiles(df: DataFrame, columns: Sequence[str], stats_rows: list | None = None) -> DataFrame:
+    """Exact quartiles of ``columns`` as ``(column_name, q, value)`` (a small frame)."""
+    rows = stats_rows if stats_rows is not None else column_statistics(df, columns)
+    bounds = [(r["column_name"], r["count"], r["min"], r["max"]) for r in rows]
+    return exact_quantiles(to_long(df, columns), QUARTILES, stats=bounds)
+
+
+def _describe(
+    df: DataFrame,
+    columns: Sequence[str],
+    exact: bool,
+    digits: int | None,
+    stats_rows: list | None = None,
+    quartiles: DataFrame | None = None,
+) -> DataFrame:
     spark = df.sparkSession
     # One row per column: small enough to hold on the driver and reuse.
-    stats_rows = _column_stats(df, columns).collect()
+    if stats_rows is None:
+        stats_rows = column_statistics(df, columns)
     stats = spark.createDataFrame(stats_rows, _STATS_SCHEMA)
-    long = to_long(df, columns)
-    probs = [0.25, 0.5, 0.75]
-    if exact:
-        bounds = [(r["column_name"], r["count"], r["min"], r["max"]) for r in stats_rows]
-        q = exact_quantiles(long, probs, stats=bounds)
+    if quartiles is not None:
+        q = quartiles
+    elif exact:
+        q = exact_quartiles(df, columns, stats_rows)
     else:
-        q = approx_quantiles(long, probs)
+        q = approx_quantiles(to_long(df, columns), QUARTILES)
     out = stats.join(_quartiles_wide(q), on="column_name", how="left")
     cols = ["mean", "std", "min", "p25", "p50", "p75", "max"]
     rounded = [
@@ -96,9 +118,18 @@ def _describe(df: DataFrame, columns: Sequence[str], exact: bool, digits: int |
     return out.orderBy(order).select("column_name", "count", *rounded)
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str] = SENSOR_NUMERIC_COLUMNS) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max, rounded to 2 dp."""
-    return _describe(df, columns, exact=True, digits=2)
+def describe_numeric(
+    df: DataFrame,
+    columns: Sequence[str] = SENSOR_NUMERIC_COLUMNS,
+    stats_rows: list | None = None,
+    quartiles: DataFrame | None = None,
+) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max, rounded to 2 dp.
+
+    ``stats_rows`` (from ``column_statistics``) and ``quartiles`` (from
+    ``exact_quartiles``) may be passed in when a report shares them.
+    """
+    return _describe(df, columns, True, 2, stats_rows, quartiles)
 
 
 def approx_describe_numeric(
@@ -172,14 +203,23 @@ def failure_flag_counts(sensors: DataFrame, flags: Sequence[str] = FAILURE_FLAG_
     return wide.select(_rows(*entries)).orderBy("count", "flag")
 
 
-def histograms(df: DataFrame, columns: Sequence[str], bins: int = 40) -> DataFrame:
+def histograms(
+    df: DataFrame, columns: Sequence[str], bins: int = 40, stats_rows: list | None = None
+) -> DataFrame:
     """Equal-width histograms (last bin closed) and means, empty bins included.
 
     Bounds come from one aggregate (one row per column, broadcast); values are
     binned in one pass and counted with partial aggregation; a spine of
     ``bins`` rows per column supplies the empty bins.
     """
-    stats = _column_stats(df, columns).select(
+    if stats_rows is not None:
+        wanted = set(columns)
+        source = df.sparkSession.createDataFrame(
+            [r for r in stats_rows if r["column_name"] in wanted], _STATS_SCHEMA
+        )
+    else:
+        source = _column_stats(df, columns)
+    stats = source.select(
         "column_name",
         F.col("min").alias("lo"),
         F.col("max").alias("hi"),
@@ -219,8 +259,8 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 40) -> DataFra
     )
 
 
-def sensor_histograms(sensors: DataFrame, bins: int = 40) -> DataFrame:
-    return histograms(sensors, SENSOR_COLUMNS, bins)
+def sensor_histograms(sensors: DataFrame, bins: int = 40, stats_rows: list | None = None) -> DataFrame:
+    return histograms(sensors, SENSOR_COLUMNS, bins, stats_rows)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
@@ -259,9 +299,14 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUM
     return stats.orderBy("pair").select("column_a", "column_b", "pairs", clamped.alias("correlation"))
 
 
-def _iqr(df: DataFrame, columns: Sequence[str], k: float, exact: bool) -> DataFrame:
-    long = to_long(df, columns)
-    q = exact_quantiles(long, [0.25, 0.75]) if exact else approx_quantiles(long, [0.25, 0.75])
+def _iqr(
+    df: DataFrame, columns: Sequence[str], k: float, exact: bool, quartiles: DataFrame | None = None
+) -> DataFrame:
+    if quartiles is not None:
+        q = quartiles.where(F.col("column_name").isin(list(columns)))
+    else:
+        long = to_long(df, columns)
+        q = exact_quantiles(long, [0.25, 0.75]) if exact else approx_quantiles(long, [0.25, 0.75])
     fences = (
         q.groupBy("column_name")
         .agg(
@@ -301,9 +346,14 @@ def _iqr(df: DataFrame, columns: Sequence[str], k: float, exact: bool) -> DataFr
     )
 
 
-def iqr_outliers(df: DataFrame, columns: Sequence[str] = SENSOR_COLUMNS, k: float = 1.5) -> DataFrame:
+def iqr_outliers(
+    df: DataFrame,
+    columns: Sequence[str] = SENSOR_COLUMNS,
+    k: float = 1.5,
+    quartiles: DataFrame | None = None,
+) -> DataFrame:
     """Values strictly outside the exact interquartile fences, counted, never removed."""
-    return _iqr(df, columns, k, exact=True)
+    return _iqr(df, columns, k, exact=True, quartiles=quartiles)
 
 
 def approx_iqr_outliers(
@@ -340,11 +390,15 @@ def incident_summary(incidents: DataFrame) -> DataFrame:
 # SQL statements of the same profiles (DuckDB dialect).
 
 
+def _round2_sql(expr: str) -> str:
+    return f"CAST(ROUND(CAST({expr} AS DECIMAL(38,12)), 2) AS DOUBLE)"
+
+
 def _describe_sql(columns: Sequence[str]) -> str:
+    r = _round2_sql
     parts = []
     for i, c in enumerate(columns):
         v = f"CAST({c} AS DOUBLE)"
-        r = lambda e: f"CAST(ROUND(CAST({e} AS DECIMAL(38,12)), 2) AS DOUBLE)"
         parts.append(
             f"SELECT '{c}' AS column_name, COUNT({v}) AS count, {r(f'AVG({v})')} AS mean,"
             f" {r(f'STDDEV_SAMP({v})')} AS std, {r(f'MIN({v})')} AS min,"

@@ -167,16 +167,23 @@ def dashboard_refresh(
 
 def sensor_profile_report(spark: SparkSession, sensors: DataFrame, out: str) -> DataFrame:
     """Schema, nulls, duplicates, statistics, frequencies, failure rate, histograms,
-    correlations, failure modes and outliers of the raw readings."""
+    correlations, failure modes and outliers of the raw readings.
+
+    Column statistics and exact quartiles are computed once and shared by the
+    describe, histogram and outlier sections.
+    """
+    columns = profile.SENSOR_NUMERIC_COLUMNS
+    stats_rows = profile.column_statistics(sensors, columns)
+    quartiles = profile.exact_quartiles(sensors, columns, stats_rows)
     datasets = {
         "profile_columns": profile.profile_columns(sensors),
         "duplicate_rows": profile.duplicate_row_count({"sensor_readings": sensors}),
-        "describe_numeric": profile.describe_numeric(sensors),
+        "describe_numeric": profile.describe_numeric(sensors, columns, stats_rows, quartiles),
         "product_type_counts": profile.value_counts({("sensor_readings", "product_type"): sensors}),
         "failure_rate": profile.failure_rate(sensors),
-        "sensor_histograms": profile.sensor_histograms(sensors),
+        "sensor_histograms": profile.sensor_histograms(sensors, stats_rows=stats_rows),
         "correlation_matrix": profile.correlation_matrix(sensors),
         "failure_flag_counts": profile.failure_flag_counts(sensors),
-        "iqr_outliers": profile.iqr_outliers(sensors),
+        "iqr_outliers": profile.iqr_outliers(sensors, quartiles=quartiles),
     }
     return write_datasets(spark, datasets, out)

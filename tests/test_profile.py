@@ -95,3 +95,17 @@ def test_approx_quartiles_within_rank_error(spark):
             lo = vals.index(v)
             hi = n - 1 - vals[::-1].index(v)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_shared_statistics_give_the_same_sections(spark):
+    sensors = jobs.open_tables(spark, sf_dir("odd")).sensors
+    cols = profile.SENSOR_NUMERIC_COLUMNS
+    stats_rows = profile.column_statistics(sensors, cols)
+    quartiles = profile.exact_quartiles(sensors, cols, stats_rows)
+    pairs = [
+        (profile.describe_numeric(sensors, cols, stats_rows, quartiles), profile.describe_numeric(sensors)),
+        (profile.sensor_histograms(sensors, stats_rows=stats_rows), profile.sensor_histograms(sensors)),
+        (profile.iqr_outliers(sensors, quartiles=quartiles), profile.iqr_outliers(sensors)),
+    ]
+    for shared, alone in pairs:
+        assert_same_rows(rows_of_spark(shared), rows_of_spark(alone), ordered=True)
