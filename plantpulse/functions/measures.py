@@ -5,8 +5,8 @@ so a total is exact for minute values with up to three decimals and does not
 depend on how Spark split the rows into partitions; integer sums also stay in
 the fast hash aggregate (a decimal sum would not).  Totals up to 9.2e15
 minutes per group fit; beyond that Spark raises an overflow error rather than
-returning a wrong sum.  Ratios follow two conventions found in the plant's
-tooling:
+returning a wrong sum.  Ratios follow two conventions, one for reports and one
+for dashboards:
 
 * reports (``default=None``): a zero or null denominator gives NULL, and so does
   OEE;
