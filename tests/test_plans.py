@@ -100,3 +100,22 @@ def test_command_line_lists_every_job(capsys):
     out = capsys.readouterr().out
     for name in available_jobs():
         assert name in out
+
+
+@pytest.mark.parametrize(
+    "name,marker",
+    [
+        ("kpis_by_grain", "partial_sum"),
+        ("oee_by_machine_month", "partial_sum"),
+        ("current_production_records", "partial_max"),
+        ("duplicate_row_count", "partial_count"),
+        ("check_constraints", "partial_count"),
+    ],
+)
+def test_aggregates_combine_before_the_shuffle(spark, name, marker):
+    """A key holding a large share of rows collapses map-side before any exchange."""
+    df = getattr(jobs, name)(spark, sf_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    df.write.format("noop").mode("overwrite").save()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert marker in plan or marker in final
