@@ -187,3 +187,20 @@ def sensor_profile_report(spark: SparkSession, sensors: DataFrame, out: str) ->
         "iqr_outliers": profile.iqr_outliers(sensors, quartiles=quartiles),
     }
     return write_datasets(spark, datasets, out)
+
+
+def _loader_reports_sql() -> str:
+    parts = [
+        ("oee_scorecard", reports.OEE_SCORECARD_SQL),
+        ("top_downtime_machines", reports.TOP_DOWNTIME_MACHINES_LOADER_SQL),
+        ("shift_comparison", reports.SHIFT_COMPARISON_LOADER_SQL),
+        ("failure_pareto", reports.FAILURE_PARETO_RUNNING_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, CAST(to_json(t) AS VARCHAR) AS content FROM ({sql}) t"
+        for name, sql in parts
+    )
+
+
+# The loader's sample reports as JSON lines, in SQL (DuckDB dialect).
+LOADER_SAMPLE_REPORTS_SQL = _loader_reports_sql()

@@ -137,3 +137,13 @@ def test_check_constraints_counts(spark):
     assert got[("production_records", "machine_id", "not_null")] == 1
     assert got[("production_records", "machine_id", "foreign_key")] == 2
     assert got[("machine_registry", "plant_section", "not_null")] == 1
+
+
+def test_loader_sample_reports_match_sql(spark):
+    from plantpulse.plans import jobs, refresh
+    from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
+
+    folder = sf_dir("sf0.01")
+    got = rows_of_spark(jobs.loader_sample_reports(spark, folder))
+    want = rows_of_duck(duck_for(folder), refresh.LOADER_SAMPLE_REPORTS_SQL)
+    assert_same_rows(got, want)
