@@ -204,3 +204,45 @@ def _loader_reports_sql() -> str:
 
 # The loader's sample reports as JSON lines, in SQL (DuckDB dialect).
 LOADER_SAMPLE_REPORTS_SQL = _loader_reports_sql()
+
+
+# Row counts of the sensor profile sections, in SQL (DuckDB dialect).
+SENSOR_PROFILE_REPORT_SQL = f"""
+SELECT * FROM (VALUES
+  ('profile_columns', {len(profile.SENSOR_NUMERIC_COLUMNS) + 2}),
+  ('duplicate_rows', 1),
+  ('describe_numeric', {len(profile.SENSOR_NUMERIC_COLUMNS)}),
+  ('product_type_counts', (SELECT COUNT(DISTINCT product_type) FROM sensor_readings)),
+  ('failure_rate', 1),
+  ('sensor_histograms', {len(profile.SENSOR_COLUMNS) * 40}),
+  ('correlation_matrix', {len(profile.CORRELATION_COLUMNS) * (len(profile.CORRELATION_COLUMNS) - 1) // 2}),
+  ('failure_flag_counts', 5),
+  ('iqr_outliers', {len(profile.SENSOR_COLUMNS)})
+) AS t(dataset, row_count)
+"""
+
+_STAR_SQL = """(SELECT p.* REPLACE (NULLIF(p.failure_type, '') AS failure_type), d.machine_type, d.line,
+  d.plant_section FROM production_records p JOIN (SELECT machine_id, MIN(machine_type) AS machine_type,
+  MIN(line) AS line, MIN(plant_section) AS plant_section FROM machine_registry
+  WHERE machine_id IS NOT NULL GROUP BY machine_id) d ON p.machine_id = d.machine_id)"""
+
+# Row counts of the dashboard datasets (no slicers), in SQL (DuckDB dialect).
+DASHBOARD_REFRESH_SQL = f"""
+SELECT * FROM (VALUES
+  ('production_cube', (SELECT COUNT(*) FROM (SELECT DISTINCT shift_date, machine_id, shift, failure_type FROM {_STAR_SQL}))),
+  ('cleaned_fact', (SELECT COUNT(*) FROM production_records)),
+  ('calendar', (SELECT CAST(MAX(shift_date) - MIN(shift_date) + 1 AS BIGINT) FROM production_records)),
+  ('measures', (SELECT COUNT(*) FROM (SELECT DISTINCT plant_section, machine_type FROM {_STAR_SQL}))),
+  ('executive_summary', 1),
+  ('monthly_kpi_trend', (SELECT COUNT(DISTINCT date_trunc('month', shift_date)) FROM {_STAR_SQL})),
+  ('downtime_alerts', (SELECT COUNT(DISTINCT machine_id) FROM {_STAR_SQL})),
+  ('defect_rate_trendline', (SELECT COUNT(DISTINCT date_trunc('month', shift_date)) FROM {_STAR_SQL})),
+  ('mom_oee_change', (SELECT COUNT(DISTINCT date_trunc('month', shift_date)) FROM {_STAR_SQL})),
+  ('failure_pivot', (SELECT COUNT(*) FROM (SELECT DISTINCT machine_id, shift FROM {_STAR_SQL}))),
+  ('oee_decomposition', (SELECT COUNT(*) FROM (SELECT 1 FROM {_STAR_SQL} s
+      GROUP BY ROLLUP (plant_section, line, machine_id, shift)))),
+  ('monthly_failure_mix', (SELECT COUNT(*) FROM (SELECT DISTINCT date_trunc('month', shift_date), failure_type
+      FROM {_STAR_SQL} WHERE failure_type IS NOT NULL))),
+  ('kpi_targets', 7)
+) AS t(dataset, row_count)
+"""
