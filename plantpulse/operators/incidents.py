@@ -22,8 +22,10 @@ def incident_downtime_by_machine_month(production: DataFrame, incidents: DataFra
     """
     d = F.col("shift_date")
     keys = [F.year(d).cast("int").alias("year"), F.month(d).cast("int").alias("month")]
+    # Only the columns the totals need travel through the shuffle (notes can be long).
+    needed = incidents.select("incident_id", "submitted_at", "machine_id", "shift_date", "duration_min")
     inc = (
-        current_incidents(incidents)
+        current_incidents(needed)
         .where(F.col("machine_id").isNotNull())
         .groupBy("machine_id", *keys)
         .agg(
@@ -91,7 +93,9 @@ def incident_severity_trend(incidents: DataFrame) -> DataFrame:
     Counts reports and sums their minutes; re-submissions count once (latest
     wins), and severities differing only in case or spaces fall together.
     """
-    cur = current_incidents(incidents)
+    cur = current_incidents(
+        incidents.select("incident_id", "submitted_at", "shift_date", "severity", "duration_min")
+    )
     rank = F.array_position(F.array(*[F.lit(s) for s in SEVERITY_ORDER]), F.col("severity"))
     return (
         cur.groupBy(
