@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions import measures as m
+from plantpulse.functions.calendar import calendar_columns
 from plantpulse.operators.prepare import (
-    STAR_COLUMNS,
     Slicers,
     apply_slicers,
     sliced_star,
@@ -69,10 +69,13 @@ def production_cube(
     Its size is bounded by calendar x machines x shifts x failure types, not by
     the number of records.  Date slicers are not applied here, so one cube
     also serves month-over-month figures that need the month before a range.
+    Calendar attributes are added per cell after the aggregation, not per
+    record.
     """
     s = slicers or Slicers()
     star = apply_slicers(star_join(production, machines), s, with_dates=False)
-    return star.groupBy(*[c for c in CUBE_KEYS if c in STAR_COLUMNS]).agg(
+    keys = ["shift_date", "machine_id", "machine_type", "line", "plant_section", "shift", "failure_type"]
+    cells = star.groupBy(*keys).agg(
         m.records().alias(CUBE_WEIGHT),
         m.total_planned().alias("planned_time_min"),
         m.total_run().alias("run_time_min"),
@@ -80,6 +83,15 @@ def production_cube(
         m.total_units().alias("units_produced"),
         m.total_defects().alias("defects"),
     )
+    return cells.withColumns(calendar_columns(F.col("shift_date"))).select(
+        *CUBE_KEYS,
+        CUBE_WEIGHT,
+        "planned_time_min",
+        "run_time_min",
+        "downtime_min",
+        "units_produced",
+        "defects",
+    )
 
 
 def _kept(

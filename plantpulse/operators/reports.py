@@ -54,6 +54,11 @@ def _with_machine(production: DataFrame, machines: DataFrame) -> DataFrame:
     return production.join(machine_dimension(machines), on="machine_id", how="inner")
 
 
+def _month_name_of(year: str, month: str):
+    """Month name from year and month, computed per group rather than per record."""
+    return month_name(F.make_date(F.col(year), F.col(month), F.lit(1)))
+
+
 def _pct(col, digits: int = 2):
     return m.round_half_up(col * 100, digits)
 
@@ -71,7 +76,6 @@ def oee_by_machine_month(
             "plant_section",
             F.year(d).cast("int").alias("year"),
             F.month(d).cast("int").alias("month"),
-            month_name(d).alias("month_name"),
         )
         .agg(
             m.round_half_up(m.availability(), 4).alias("availability"),
@@ -83,6 +87,22 @@ def oee_by_machine_month(
             m.total_defects().alias("total_defects"),
             m.records(weight).alias("shift_count"),
         )
+        .select(
+            "machine_id",
+            "machine_type",
+            "plant_section",
+            "year",
+            "month",
+            _month_name_of("year", "month").alias("month_name"),
+            "availability",
+            "performance",
+            "quality",
+            "oee",
+            "total_downtime_min",
+            "total_units",
+            "total_defects",
+            "shift_count",
+        )
     )
 
 
@@ -277,8 +297,9 @@ def monthly_oee_change(production: DataFrame) -> DataFrame:
     monthly = production.groupBy(
         F.year(d).cast("int").alias("year"),
         F.month(d).cast("int").alias("month"),
-        month_name(d).alias("month_name"),
-    ).agg(_pct(m.oee()).alias("oee_pct"))
+    ).agg(_pct(m.oee()).alias("oee_pct")).withColumn(
+        "month_name", _month_name_of("year", "month")
+    )
     prev = F.lag("oee_pct").over(Window.orderBy("year", "month"))
     change = m.safe_divide(F.col("oee_pct") - F.col("prev_month_oee"), F.col("prev_month_oee"))
     return (
