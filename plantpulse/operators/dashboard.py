@@ -280,9 +280,18 @@ def oee_decomposition(
     """
     rows, weight = _kept(production, machines, slicers, cube)
     depth = len(path)
-    rolled = rows.rollup(*path).agg(
+    # Aggregate to the leaves of the path first, so the rollup expands a few
+    # rows per leaf instead of every record; sums re-aggregate exactly.
+    leaves = rows.groupBy(*path).agg(
+        m.records(weight).alias(CUBE_WEIGHT),
+        m.total_planned().alias("planned_time_min"),
+        m.total_run().alias("run_time_min"),
+        m.total_units().alias("units_produced"),
+        m.total_defects().alias("defects"),
+    )
+    rolled = leaves.rollup(*path).agg(
         F.grouping_id().alias("_gid"),
-        m.records(weight).alias("records"),
+        m.records(CUBE_WEIGHT).alias("records"),
         m.oee(0.0).alias("oee"),
     )
     level = F.lit(depth) - F.bit_count(F.col("_gid"))
