@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions import measures as m
@@ -148,11 +148,7 @@ def executive_summary(
         m.total_units().alias("total_units"),
         m.failure_count(weight).alias("failure_count"),
     )
-    band = (
-        F.when(F.col("oee") > OEE_GREEN_ABOVE, "Green")
-        .when(F.col("oee") > OEE_YELLOW_ABOVE, "Yellow")
-        .otherwise("Red")
-    )
+    band = oee_band(F.col("oee"))
     return row.select(
         "oee",
         F.lit(OEE_TARGET).alias("oee_target"),
@@ -300,6 +296,36 @@ def oee_decomposition(
     ).orderBy("level", *path)
 
 
+def oee_band(col: Column) -> Column:
+    """The dashboard's colour band of an OEE value."""
+    return (
+        F.when(col > OEE_GREEN_ABOVE, "Green").when(col > OEE_YELLOW_ABOVE, "Yellow").otherwise("Red")
+    )
+
+
+def oee_band_counts(
+    production: DataFrame | None,
+    machines: DataFrame | None,
+    slicers: Slicers | None = None,
+    cube: DataFrame | None = None,
+) -> DataFrame:
+    """Machines per calendar month in each OEE colour band (Green, Yellow, Red).
+
+    Each machine's monthly OEE comes from its own sums; the months' band
+    counts add up to the machines with kept rows in that month.
+    """
+    rows, _ = _kept(production, machines, slicers, cube)
+    per_machine = rows.groupBy(
+        F.trunc("shift_date", "month").alias("month"), "machine_id"
+    ).agg(m.oee(0.0).alias("oee"))
+    order = F.array_position(F.array(F.lit("Green"), F.lit("Yellow"), F.lit("Red")), F.col("band"))
+    return (
+        per_machine.groupBy("month", oee_band(F.col("oee")).alias("band"))
+        .agg(F.count(F.lit(1)).alias("machines"), F.avg("oee").alias("mean_oee"))
+        .orderBy("month", order)
+    )
+
+
 def monthly_failure_mix(
     production: DataFrame | None,
     machines: DataFrame | None,
@@ -519,3 +545,13 @@ FROM (
   UNION ALL SELECT 'mom_change', mom_change, 0.0, 'above' FROM mom
 )
 """
+
+OEE_BAND_COUNTS_SQL = f"""
+WITH mm AS (
+  SELECT date_trunc('month', shift_date)::DATE AS month, machine_id, {_OEE0} AS oee
+  FROM {_STAR} s GROUP BY 1, 2
+)
+SELECT month, CASE WHEN oee > 0.85 THEN 'Green' WHEN oee > 0.65 THEN 'Yellow' ELSE 'Red' END AS band,
+       COUNT(*) AS machines, AVG(oee) AS mean_oee
+FROM mm GROUP BY 1, 2
+"""

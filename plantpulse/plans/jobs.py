@@ -415,3 +415,9 @@ def incident_severity_trend(spark: SparkSession, folder: str) -> DataFrame:
 def oee_by_product_variant(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich the readings, then compare OEE across product variants."""
     return enrich.oee_by_product_variant(enrich.enrich_production(open_tables(spark, folder).sensors))
+
+
+def oee_band_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines per calendar month in each OEE colour band (Green, Yellow, Red)."""
+    t = open_tables(spark, folder)
+    return dashboard.oee_band_counts(t.production, t.machines)

@@ -62,7 +62,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, list):
@@ -78,15 +78,16 @@ def rows_of_duck(con, sql):
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 
 
-def _key(r):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+def _sort_key(row):
+    """Order rows by their printed values, floats rounded so near-equal ones tie."""
+    return tuple(str(round(x, 6)) if isinstance(x, float) else str(x) for x in row)
 
 
 def assert_same_rows(actual, expected, ordered=False, tol=1e-6):
     assert len(actual) == len(expected), f"{len(actual)} rows vs {len(expected)} expected"
     if not ordered:
-        actual = sorted(actual, key=lambda r: tuple(str(x) for x in r))
-        expected = sorted(expected, key=lambda r: tuple(str(x) for x in r))
+        actual = sorted(actual, key=_sort_key)
+        expected = sorted(expected, key=_sort_key)
     for a, e in zip(actual, expected):
         assert len(a) == len(e)
         for x, y in zip(a, e):

@@ -40,3 +40,10 @@ def test_cube_matches_records(tables, slicers, name, make):
     rolled = make(None, None, slicers, cube)
     assert_same_rows(rows_of_spark(rolled), rows_of_spark(direct), tol=1e-9)
     cube.unpersist()
+
+
+def test_band_counts_from_cube(tables):
+    cube = dashboard.production_cube(tables.production, tables.machines)
+    direct = dashboard.oee_band_counts(tables.production, tables.machines)
+    rolled = dashboard.oee_band_counts(None, None, cube=cube)
+    assert_same_rows(rows_of_spark(rolled), rows_of_spark(direct), tol=1e-9)

@@ -51,3 +51,11 @@ def test_mix_matches_failure_count_per_month(spark):
         F.coalesce("n", F.lit(0)) != F.col("failure_count")
     )
     assert joined.count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_oee_band_counts_match_sql(spark, scale):
+    folder = sf_dir(scale)
+    actual = rows_of_spark(jobs.oee_band_counts(spark, folder))
+    expected = rows_of_duck(duck_for(folder), dashboard.OEE_BAND_COUNTS_SQL)
+    assert_same_rows(actual, expected)
