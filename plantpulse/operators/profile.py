@@ -203,6 +203,25 @@ def failure_flag_counts(sensors: DataFrame, flags: Sequence[str] = FAILURE_FLAG_
     return wide.select(_rows(*entries)).orderBy("count", "flag")
 
 
+def failure_modes_by_variant(sensors: DataFrame) -> DataFrame:
+    """Failure rate and failure-mode counts per product variant, each reading once.
+
+    The variant is the type letter leading the product id (L, M or H).  Re-sent
+    copies of a reading collapse first (grouped, so copies combine map-side).
+    """
+    readings = sensors.dropDuplicates(["udi"])
+    variant = F.upper(F.substring("product_id", 1, 1)).alias("product_variant")
+    counts = readings.groupBy(variant).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("machine_failure") == 1).cast("bigint").alias("failures"),
+        *[F.count_if(F.col(f) == 1).cast("bigint").alias(f) for f in FAILURE_FLAG_COLUMNS],
+    )
+    rate = F.lit(100.0) * safe_divide(F.col("failures").cast("double"), F.col("readings"))
+    return counts.select(
+        "product_variant", "readings", "failures", rate.alias("failure_rate_pct"), *FAILURE_FLAG_COLUMNS
+    ).orderBy("product_variant")
+
+
 def histograms(
     df: DataFrame, columns: Sequence[str], bins: int = 40, stats_rows: list | None = None
 ) -> DataFrame:
@@ -544,3 +563,14 @@ PROFILE_COLUMNS_SQL = " UNION ALL ".join(
         ]
     )
 )
+
+FAILURE_MODES_BY_VARIANT_SQL = """
+SELECT upper(substr(product_id, 1, 1)) AS product_variant, COUNT(*) AS readings,
+       COUNT(*) FILTER (WHERE machine_failure = 1) AS failures,
+       100e0 * COUNT(*) FILTER (WHERE machine_failure = 1) / COUNT(*) AS failure_rate_pct,
+       COUNT(*) FILTER (WHERE twf = 1) AS twf, COUNT(*) FILTER (WHERE hdf = 1) AS hdf,
+       COUNT(*) FILTER (WHERE pwf = 1) AS pwf, COUNT(*) FILTER (WHERE osf = 1) AS osf,
+       COUNT(*) FILTER (WHERE rnf = 1) AS rnf
+FROM (SELECT DISTINCT * FROM sensor_readings)
+GROUP BY 1 ORDER BY 1
+"""

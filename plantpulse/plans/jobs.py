@@ -421,3 +421,8 @@ def oee_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Machines per calendar month in each OEE colour band (Green, Yellow, Red)."""
     t = open_tables(spark, folder)
     return dashboard.oee_band_counts(t.production, t.machines)
+
+
+def failure_modes_by_variant(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure rate and failure-mode counts per product variant, each reading once."""
+    return profile.failure_modes_by_variant(open_tables(spark, folder).sensors)

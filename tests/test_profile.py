@@ -21,6 +21,7 @@ CASES = [
     ("iqr_outliers", profile.IQR_OUTLIERS_SQL, True),
     ("production_coverage", profile.PRODUCTION_COVERAGE_SQL, True),
     ("incident_summary", profile.INCIDENT_SUMMARY_SQL, False),
+    ("failure_modes_by_variant", profile.FAILURE_MODES_BY_VARIANT_SQL, True),
     ("mean_oee_summary", row_kpis.MEAN_OEE_SUMMARY_SQL, True),
     ("mean_oee_by_machine", row_kpis.MEAN_OEE_BY_MACHINE_SQL, False),
     ("mean_oee_by_month", row_kpis.MEAN_OEE_BY_MONTH_SQL, True),
