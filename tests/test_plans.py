@@ -119,3 +119,24 @@ def test_aggregates_combine_before_the_shuffle(spark, name, marker):
     df.write.format("noop").mode("overwrite").save()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert marker in plan or marker in final
+
+
+def test_command_line_writes_a_job_result(spark):
+    import tempfile
+
+    from plantpulse.__main__ import main
+    from plantpulse.session import RECOMMENDED_CONF
+
+    # The runner applies its recommended settings to the shared session; restore them after.
+    saved = {k: spark.conf.get(k, None) for k in RECOMMENDED_CONF if k.startswith("spark.sql.")}
+    out = tempfile.mkdtemp(prefix="run-") + "/scorecard"
+    try:
+        main(["oee_scorecard", sf_dir("sf0.001"), "--output", out])
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    row = spark.read.parquet(out).first()
+    assert row.oee_pct is not None and 0 < row.oee_pct < 100
