@@ -117,7 +117,8 @@ def find_licenses(
         "array<struct<license:string,grams:array<string>,size:int>>",
     )
     telling = set().union(*(_telling_words(row["grams"], ratio) for row in table))
-    may_match = F.lower(text).rlike("|".join(re.escape(w) for w in sorted(telling)))
+    any_telling = "|".join(re.escape(w) for w in sorted(telling))
+    may_match = F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{any_telling})(?![\p{{L}}\p{{N}}])")
 
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.transform(
