@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.llm.words import Words, mix, split_words
+from plantpulse.llm.words import Words, distinct, mix, split_words
 
 # Features are hashed into this many columns.
 FEATURES = 1 << 18
@@ -53,7 +53,7 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
         inside = owner[: len(run)] == owner[n - 1 :]
         found.append((owner[: len(run)][inside], run[inside] + np.uint64(n)))
     keys = np.concatenate([o * np.uint64(FEATURES) + mix(f) % np.uint64(FEATURES) for o, f in found])
-    keys = np.unique(keys)
+    keys = distinct(keys)
     starts = np.searchsorted(keys, np.arange(texts + 1, dtype=np.uint64) * np.uint64(FEATURES))
     return (keys % np.uint64(FEATURES)).astype(np.int32), starts
 

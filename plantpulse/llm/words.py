@@ -42,6 +42,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; on large integer arrays faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 @dataclass
 class Words:
     """Words of consecutive texts. Text ``i`` owns words ``bounds[i]`` to ``bounds[i + 1]``."""
