@@ -129,12 +129,14 @@ def _score_place(total: float):
     def run(messages: pa.Table) -> pa.Table:
         parts = {name: [np.frombuffer(x.as_py(), kind) for x in messages[name]] for name, kind in PARTS}
         firsts = np.cumsum([0, *map(len, parts["rows"])])
-        owners = np.concatenate([o + f for o, f in zip(parts["owners"], firsts)])
+        owners = np.concatenate(
+            [o.astype(np.int32) + np.int32(f) for o, f in zip(parts["owners"], firsts)]
+        )
         ids, learnt = np.concatenate(parts["rows"]), np.concatenate(parts["learnt"]).astype(bool)
         words, number = np.unique(np.concatenate(parts["words"]), return_inverse=True)
         known = np.full(len(words), -1, np.int64)
         known[number] = np.concatenate(parts["known"])
-        word = np.repeat(number, np.concatenate(parts["sizes"]))
+        word = np.repeat(number.astype(np.int32), np.concatenate(parts["sizes"]))
         pairs = (word.astype(np.uint64) << np.uint64(32)) | np.concatenate(parts["before"])
         del parts
 

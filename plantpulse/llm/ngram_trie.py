@@ -20,6 +20,8 @@ U = np.uint64
 # unseen pair is taken for a seen one with a chance of 2 ** -RELATIVE_BITS.
 RELATIVE_BITS = 24
 
+SEARCHED_AT_ONCE = 250_000  # bounds the memory of a search
+
 # Logarithms are kept in steps of a 1024th, counted from -20.
 STEPS, LEAST = 1024, -20.0
 
@@ -124,8 +126,11 @@ class BigramTrie:
         """The value of each pair, or ``otherwise`` where it was never seen."""
         n_words = int((pairs >> U(32)).max()) + 1 if len(pairs) else 0
         pointers = self.pointers[np.arange(n_words + 1)]
-        word = (pairs >> U(32)).astype(np.int64)
-        known = pointers[word + 1] > pointers[word]
-        at = np.full(len(pairs), -1, np.int64)
-        at[known] = self.followers.find(self._relative(pairs[known], pointers))
-        return np.where(at >= 0, restored(self.codes[np.maximum(at, 0)]) if len(self.codes) else 0.0, otherwise)
+        found = otherwise.copy()
+        for a in range(0, len(pairs), SEARCHED_AT_ONCE):
+            part = pairs[a : a + SEARCHED_AT_ONCE]
+            word = (part >> U(32)).astype(np.int64)
+            known = np.flatnonzero(pointers[word + 1] > pointers[word])
+            at = self.followers.find(self._relative(part[known], pointers))
+            found[a + known[at >= 0]] = restored(self.codes[at[at >= 0]])
+        return found
