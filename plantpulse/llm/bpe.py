@@ -29,6 +29,7 @@ VOCABULARY = "word_bpe_49k.json"
 REMEMBERED = 800_000
 
 TEXTS_AT_ONCE = 512
+SEPARATOR = pa.scalar(" ", pa.large_string())
 
 
 class Encoder:
@@ -197,7 +198,7 @@ def decode_tokens(
                 ids = part.column(1)
                 ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))])
                 words = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), tokens.take(ids.flatten()))
-                texts = pc.binary_join(words, " ").cast(pa.string())
+                texts = pc.binary_join(words, SEPARATOR).cast(pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), texts], ["row", "text"])
 
     schema = rows.select("row", F.lit("").alias("text")).schema
