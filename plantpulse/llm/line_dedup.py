@@ -133,7 +133,8 @@ def remove_repeated_lines(
         lambda line, i: ~F.exists("runs", lambda run: (run["at"] <= i) & (i < run["end"])),
     )
     cut = F.size("runs") > 0
-    joined = joined.select("row", "lines", F.when(cut, stays).alias("stays"))
+    # Exploding one element keeps later filters from evaluating the lines once more.
+    joined = joined.select("row", "lines", F.explode(F.array(F.when(cut, stays))).alias("stays"))
     shorter = F.col("stays").isNotNull()
     return joined.select(
         *(

@@ -72,6 +72,7 @@ class MonotoneSequence:
         ones = np.concatenate([[0], np.cumsum(np.bitwise_count(words), dtype=np.int64)])[:-1]
         self.words, self.ones = mapped(words), ones
         self.gaps, self.zeros = ~words, 64 * np.arange(len(words)) - ones
+        self.n_gaps = 64 * len(words) - self.size
         low = values & U((1 << low_bits) - 1)
         self.lows = mapped(low.astype(np.uint32) if low_bits > 16 else low.astype(np.uint16))
 
@@ -87,8 +88,8 @@ class MonotoneSequence:
         high = (values >> U(self.low_bits)).astype(np.int64)
         low = (values & U((1 << self.low_bits) - 1)).astype(self.lows.dtype)
         # Values with equal high bits stand between two gaps.
-        inside = np.flatnonzero(high < self.zeros[-1])
-        last = np.maximum(high - 1, 0)
+        inside = np.flatnonzero(high < self.n_gaps)
+        last = np.clip(high - 1, 0, self.n_gaps - 1)
         at = np.where(high > 0, _select(self.gaps, self.zeros, last) - last, 0)
         end = np.zeros(len(values), np.int64)
         end[inside] = _select(self.gaps, self.zeros, high[inside]) - high[inside]
