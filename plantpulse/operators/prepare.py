@@ -221,15 +221,14 @@ def with_downtime_pct(df: DataFrame) -> DataFrame:
 def remove_error_rows(text: DataFrame, schema: T.StructType = PRODUCTION_RECORDS) -> DataFrame:
     """Typed rows from text cells, dropping rows with an unconvertible cell.
 
-    A NULL or empty cell is not an error and becomes NULL in a typed column;
-    string columns are kept as written.  Adds the row's downtime share.
+    A NULL or empty cell is not an error and becomes NULL.  Adds the row's downtime share.
     """
     typed_cols = []
     bad_cells = []
     for fld in schema.fields:
         c = F.col(fld.name)
         if isinstance(fld.dataType, T.StringType):
-            typed_cols.append(c.alias(fld.name))
+            typed_cols.append(F.nullif(c, F.lit("")).alias(fld.name))
             continue
         given = c.isNotNull() & (c != "")
         value = F.when(given, typed_or_null(c, fld.dataType))
@@ -243,7 +242,7 @@ def remove_error_rows(text: DataFrame, schema: T.StructType = PRODUCTION_RECORDS
 
 
 STAR_JOIN_SQL = """
-SELECT p.* REPLACE (NULLIF(p.failure_type, '') AS failure_type), d.machine_type, d.line, d.plant_section,
+SELECT p.*, d.machine_type, d.line, d.plant_section,
        CAST(year(p.shift_date) AS INTEGER) AS year, CAST(month(p.shift_date) AS INTEGER) AS month,
        monthname(p.shift_date) AS month_name, 'Q' || quarter(p.shift_date) AS quarter,
        CAST(weekofyear(p.shift_date) AS INTEGER) AS week_number,
@@ -255,7 +254,7 @@ JOIN (SELECT machine_id, MIN(machine_type) AS machine_type, MIN(line) AS line,
   ON p.machine_id = d.machine_id
 """
 
-SLICE_FACT_SQL = "SELECT * REPLACE (NULLIF(failure_type, '') AS failure_type) FROM production_records"
+SLICE_FACT_SQL = "SELECT * FROM production_records"
 
 ROW_OEE_SQL = """
 SELECT production_id, logged_at,

@@ -104,13 +104,13 @@ def downtime_by_machine(spark: SparkSession, folder: str) -> DataFrame:
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """Production rows with machine and calendar attributes; unknown machines drop."""
     t = open_tables(spark, folder)
-    return prepare.star_join(t.production, t.machines)
+    return prepare.star_join(t.production_raw, t.machines)
 
 
 def slice_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Production rows meeting every given slicer, columns unchanged."""
     t = open_tables(spark, folder)
-    return prepare.slice_fact(t.production, t.machines)
+    return prepare.slice_fact(t.production_raw, t.machines)
 
 
 def row_oee(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,13 +73,26 @@ def convert_text(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# What a whole cell must look like; casts alone would take "12.5d" for a number and
+# "2023-01-05 junk" for a date.
+NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity"
+WHOLE_NUMBER = r"[+-]?\d+"
+DATE = r"\d{4}-\d{1,2}-\d{1,2}"
+TIMESTAMP = DATE + r"([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?"
+
+
 def typed_or_null(c, data_type: T.DataType):
     """``c`` (a string) converted to ``data_type``, NULL when it does not convert."""
+    value = c.try_cast(data_type)
     if isinstance(data_type, T.TimestampType):
-        return F.coalesce(
-            F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)), c.try_cast(T.TimestampType())
-        )
-    return c.try_cast(data_type)
+        value, pattern = F.coalesce(F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)), value), TIMESTAMP
+    elif isinstance(data_type, T.DateType):
+        pattern = DATE
+    elif isinstance(data_type, T.IntegralType):
+        pattern = WHOLE_NUMBER
+    else:
+        pattern = NUMBER
+    return F.when(c.rlike(rf"^\s*({pattern})\s*$"), value)
 
 
 def read_csv_text(spark: SparkSession, path: str, names: list[str]) -> DataFrame:

@@ -47,7 +47,8 @@ def load_star_schema(
     fact = to_fact(production).withColumn(MONTH_PARTITION, F.trunc("shift_date", "month"))
     (
         fact.repartitionByRange(MONTH_PARTITION, "production_id")
-        .sortWithinPartitions("machine_id", "shift_date")
+        # The partitioned write sorts by month; a sort that begins with it is kept.
+        .sortWithinPartitions(MONTH_PARTITION, "machine_id", "shift_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(MONTH_PARTITION)

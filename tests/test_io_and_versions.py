@@ -79,6 +79,38 @@ def test_remove_error_rows(spark):
     assert abs(row7.downtime_pct - row7.downtime_min / row7.planned_time_min) < 1e-12
 
 
+def test_cells_that_only_look_like_values_are_errors(spark):
+    good = dict.fromkeys(PRODUCTION_RECORDS.fieldNames()) | {
+        "production_id": "1",
+        "shift_date": "2023-01-05",
+        "planned_time_min": "480",
+        "downtime_min": "1.2E1",
+        "failure_type": "",
+    }
+    # made-up corrupted cells
+    cells = [
+        ("downtime_min", "12.5d"),
+        ("planned_time_min", "480D"),
+        ("shift_date", "2023-01-05 junk"),
+        ("shift_date", "2023-02-30"),
+        ("units_produced", "3.5"),
+        ("logged_at", "yesterday"),
+    ]
+    rows = [good, *(good | {name: value} for name, value in cells)]
+    schema = ", ".join(f"{name} string" for name in PRODUCTION_RECORDS.fieldNames())
+    kept = prepare.remove_error_rows(spark.createDataFrame(rows, schema)).collect()
+    assert len(kept) == 1
+    assert (kept[0]["downtime_min"], kept[0]["downtime_pct"], kept[0]["failure_type"]) == (12.0, 0.025, None)
+
+
+def test_slicing_without_slicers_returns_the_stored_table(spark):
+    from plantpulse.plans import jobs
+
+    stored = open_tables(spark, sf_dir("sf0.01")).production_raw
+    got = jobs.slice_fact(spark, sf_dir("sf0.01"))
+    assert got.exceptAll(stored).isEmpty() and stored.exceptAll(got).isEmpty()
+
+
 def test_upsert_independent_of_split_order_and_repeats(spark):
     prod = open_tables(spark, sf_dir("odd")).production_raw
     expected = versions.current_production_records(readers.normalize_failure_type(prod))
