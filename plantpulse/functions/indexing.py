@@ -4,15 +4,13 @@ A window ``row_number() OVER (ORDER BY c)`` moves every row into one task.
 Here the rows are range-partitioned and sorted on ``c``, checkpointed to the
 session's shared checkpoint folder (which fixes the partitioning if an
 executor is lost and a task is retried), and numbered as partition offset plus
-position inside the partition.  Only one count per partition reaches the
-driver.
+position inside the partition.  The offsets are a table of one row per
+partition, broadcast to the rows.
 """
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.session import checkpoint_dir
@@ -27,17 +25,14 @@ def dense_index(df: DataFrame, order_col: str, index_col: str = "row_index") ->
     ordered = df.repartitionByRange(order_col).sortWithinPartitions(order_col).checkpoint()
     numbered = ordered.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_mid"), _ROW_BITS).alias("_part")
-    sizes = sorted(
-        (r["_part"], r["n"])
-        for r in numbered.groupBy(part).agg(F.count(F.lit(1)).alias("n")).collect()
-    )
-    if not sizes:
-        return numbered.drop("_mid").withColumn(index_col, F.lit(None).cast("long"))
-    starts = [0, *itertools.accumulate(n for _, n in sizes)][:-1]
-    offsets = F.create_map(
-        *[x for (p, _), s in zip(sizes, starts) for x in (F.lit(p), F.lit(s).cast("long"))]
-    )
+    # One row per partition.
+    sizes = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
     local = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return numbered.withColumn(
-        index_col, offsets[F.shiftright(F.col("_mid"), _ROW_BITS)] + local
-    ).drop("_mid")
+    return (
+        numbered.withColumn("_part", part)
+        .join(F.broadcast(starts), "_part")
+        .withColumn(index_col, F.col("_start") + local)
+        .drop("_mid", "_part", "_start")
+    )

@@ -1,11 +1,10 @@
 """KPI formulas as aggregate Columns, defined once and reused by every report.
 
-Sums of minutes are taken as whole thousandths of a minute in 64-bit integers,
-so a total is exact for minute values with up to three decimals and does not
-depend on how Spark split the rows into partitions; integer sums also stay in
-the fast hash aggregate (a decimal sum would not).  Totals up to 9.2e15
-minutes per group fit; beyond that Spark raises an overflow error rather than
-returning a wrong sum.  Ratios follow two conventions, one for reports and one
+Sums of minutes are taken as whole thousandths of a minute in 64-bit integers, plus
+a sum of what that leaves of each value.  The rest is exactly zero for values with up
+to three decimals, so their totals are exact and do not depend on how Spark split the
+rows into partitions; finer values count in full, and a NaN shows in the total.  Both
+sums stay in the fast hash aggregate (a decimal sum would not).  Ratios follow two conventions, one for reports and one
 for dashboards:
 
 * reports (``default=None``): a zero or null denominator gives NULL, and so does
@@ -18,7 +17,9 @@ average of row ratios.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.schemas import IDEAL_RATE
@@ -35,24 +36,19 @@ def safe_divide(num: Column, den: Column, default: float | None = None) -> Colum
     return F.coalesce(ratio, F.lit(float(default)))
 
 
-def scaled_minutes(col: str | Column) -> Column:
-    """A minutes value as a whole number of thousandths of a minute (NaN gives NULL)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.rint(c * F.lit(float(MINUTE_SCALE))).try_cast("long")
-
-
-def minutes_from_scaled(total: Column) -> Column:
-    return total / F.lit(float(MINUTE_SCALE))
-
-
 def minutes_sum(col: str | Column) -> Column:
-    """Exact, partition-independent sum of a minutes column, as double."""
-    return minutes_from_scaled(F.sum(scaled_minutes(col)))
+    """Sum of a minutes column, as double; NULL if it holds no value."""
+    c = (F.col(col) if isinstance(col, str) else col).cast("double")
+    scale = F.lit(float(MINUTE_SCALE))
+    whole = F.rint(c * scale).try_cast("long")
+    # NaN and values beyond 64 bits have no whole part and count as rest.
+    rest = F.coalesce(c - whole / scale, c)
+    return F.coalesce(F.sum(whole), F.lit(0)) / scale + F.sum(rest)
 
 
 def minutes_avg(col: str) -> Column:
-    """Exact mean of a minutes column (nulls skipped), as double."""
-    return minutes_from_scaled(safe_divide(F.sum(scaled_minutes(col)), F.count(col)))
+    """Mean of a minutes column (nulls skipped), as double."""
+    return safe_divide(minutes_sum(col), F.count(col))
 
 
 def mean_exact(col: str, weight: str | None = None) -> Column:
@@ -63,7 +59,7 @@ def mean_exact(col: str, weight: str | None = None) -> Column:
     """
     if weight is None:
         return minutes_avg(col)
-    return minutes_from_scaled(safe_divide(F.sum(scaled_minutes(col)), F.sum(f"n_{col}")))
+    return safe_divide(minutes_sum(col), F.sum(f"n_{col}"))
 
 
 def count_sum(col: str) -> Column:
@@ -142,6 +138,19 @@ def records(weight: str | None = None) -> Column:
     return F.coalesce(F.sum(weight), F.lit(0)).cast("bigint")
 
 
+def with_total_row(rows: DataFrame, keys: Sequence[str], weight: str, **total) -> DataFrame:
+    """``rows`` with the row ``total`` added if its keys are missing.
+
+    A rollup over an empty table has no rows at all, not even the grand total.
+    ``weight`` is a count that is zero in ``total`` alone.
+    """
+    blank = rows.sparkSession.range(1).select(
+        *[F.lit(total.get(f.name)).cast(f.dataType).alias(f.name) for f in rows.schema.fields]
+    )
+    values = [F.max_by(c, weight).alias(c) for c in rows.columns if c not in keys]
+    return rows.unionByName(blank).groupBy(*keys).agg(*values).select(*rows.columns)
+
+
 def round_half_up(col: Column, digits: int) -> Column:
     """Round half away from zero on the value's shortest decimal form.
 

@@ -102,9 +102,11 @@ def _narrow_bands(
     for w in wide:
         _, lo, hi = new_bounds[w["tid"]]
         inside = int(c[f"i{w['tid']}"])
-        progressed = progressed or inside < w["size"]
-        w["below"] += int(c[f"u{w['tid']}"])
-        w["lo"], w["hi"], w["size"] = lo, hi, inside
+        below = w["below"] + int(c[f"u{w['tid']}"])
+        # A sketch's error bound is only probable: keep the old band if the rank fell out.
+        if inside < w["size"] and below <= w["rank"] < below + inside:
+            w["below"], w["lo"], w["hi"], w["size"] = below, lo, hi, inside
+            progressed = True
     return progressed
 
 

@@ -291,9 +291,9 @@ def oee_decomposition(
         m.oee(0.0).alias("oee"),
     )
     level = F.lit(depth) - F.bit_count(F.col("_gid"))
-    return rolled.select(
-        level.cast("int").alias("level"), *path, "records", "oee"
-    ).orderBy("level", *path)
+    nodes = rolled.select(level.cast("int").alias("level"), *path, "records", "oee")
+    nodes = m.with_total_row(nodes, ["level", *path], "records", level=0, records=0, oee=0.0)
+    return nodes.orderBy("level", *path)
 
 
 def oee_band(col: Column) -> Column:
@@ -342,38 +342,68 @@ def monthly_failure_mix(
     )
 
 
+def _monthly_kpis(
+    production: DataFrame | None,
+    machines: DataFrame | None,
+    by: Sequence[str],
+    slicers: Slicers | None,
+    cube: DataFrame | None,
+) -> DataFrame:
+    """Per month with kept rows: its OEE, the change, and sums of the rows in the date range.
+
+    The OEE is that of whole months, so with a date range the scan also covers the rest of
+    its first and last month and the month before.
+    """
+    if "month" in by:
+        raise ValueError("a month can't be compared within itself: leave it out of by")
+    s = slicers or Slicers()
+    rows, weight = _kept(production, machines, s, cube, with_dates=False)
+    day, chosen = F.col("shift_date"), F.lit(True)
+    if s.date_from is not None:
+        first = F.lit(str(s.date_from)).cast("date")
+        rows = rows.where(day >= F.add_months(F.trunc(first, "month"), -1))
+        chosen = chosen & (day >= first)
+    if s.date_to is not None:
+        last = F.lit(str(s.date_to)).cast("date")
+        rows = rows.where(day <= F.last_day(last))
+        chosen = chosen & (day <= last)
+    count = F.lit(1) if weight is None else F.col(weight)
+    minutes = ("planned_time_min", "run_time_min", "downtime_min")
+    monthly = rows.groupBy(*by, F.trunc("shift_date", "month").alias("month")).agg(
+        m.oee(0.0).alias("month_oee"),
+        F.sum(F.when(chosen, count)).alias(CUBE_WEIGHT),
+        *[m.minutes_sum(F.when(chosen, F.col(c))).alias(c) for c in minutes],
+        *[F.sum(F.when(chosen, F.col(c))).alias(c) for c in ("units_produced", "defects")],
+    )
+    months = Window.partitionBy(*by).orderBy("month")
+    follows = F.lag("month").over(months) == F.add_months("month", -1)
+    prior = F.when(follows, F.lag("month_oee").over(months)).otherwise(0.0)
+    change = m.safe_divide(F.col("month_oee") - F.col("prior_oee"), F.col("prior_oee"), 0.0)
+    return (
+        monthly.withColumn("prior_oee", prior)
+        .withColumn("mom_change", change)
+        .where(F.col(CUBE_WEIGHT) > 0)
+    )
+
+
 def mom_oee_change(
     production: DataFrame | None,
     machines: DataFrame | None,
     slicers: Slicers | None = None,
     cube: DataFrame | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Month-over-month OEE change against the calendar month before.
 
     Section, type and shift slicers apply to both months; a date range only
     selects which months are reported, so the month before the range still
     supplies the prior value.  A month without rows has OEE 0 (a gap is not
-    skipped).  The monthly aggregate is joined to itself shifted by one month.
+    skipped).  ``by`` names star-join columns to compare months within.
     """
-    s = slicers or Slicers()
-    rows, _ = _kept(production, machines, s, cube, with_dates=False)
-    monthly = rows.groupBy(F.trunc("shift_date", "month").alias("month")).agg(
-        m.oee(0.0).alias("oee")
-    )
-    prior = monthly.select(
-        F.add_months("month", 1).alias("month"), F.col("oee").alias("prior_oee")
-    )
-    out = monthly.join(prior, on="month", how="left").withColumn(
-        "prior_oee", F.coalesce("prior_oee", F.lit(0.0))
-    )
-    out = out.withColumn(
-        "mom_change", m.safe_divide(F.col("oee") - F.col("prior_oee"), F.col("prior_oee"), 0.0)
-    )
-    if s.date_from is not None:
-        out = out.where(F.col("month") >= F.trunc(F.lit(str(s.date_from)).cast("date"), "month"))
-    if s.date_to is not None:
-        out = out.where(F.col("month") <= F.lit(str(s.date_to)).cast("date"))
-    return out.select("month", "oee", "prior_oee", "mom_change").orderBy("month")
+    monthly = _monthly_kpis(production, machines, by, slicers, cube)
+    return monthly.select(
+        *by, "month", F.col("month_oee").alias("oee"), "prior_oee", "mom_change"
+    ).orderBy(*by, "month")
 
 
 def kpi_targets(
@@ -381,36 +411,38 @@ def kpi_targets(
     machines: DataFrame | None,
     slicers: Slicers | None = None,
     cube: DataFrame | None = None,
+    by: Sequence[str] = (),
+    targets: Sequence[tuple[str, str, float]] = tuple(KPI_TARGETS),
 ) -> DataFrame:
-    """The seven plant KPIs against their targets, with a met/missed flag.
+    """Plant KPIs against their targets, with a met/missed flag.
 
     ``mom_change`` is the month-over-month OEE change of the latest month with
-    kept rows.
+    kept rows.  ``by`` gives each group its own rows; ``targets`` holds (KPI,
+    at_least, at_most or above, target).
     """
-    totals = kpis_by_grain(production, machines, by=(), slicers=slicers, cube=cube)
-    latest = mom_oee_change(production, machines, slicers, cube=cube).agg(
-        F.max_by("mom_change", "month").alias("mom_change")
-    )
-
-    def entry(kpi: str, direction: str, target: float):
-        return F.struct(
+    available = m.dashboard_measure_columns(CUBE_WEIGHT)
+    del available["failure_count"]  # the monthly sums don't carry failure types
+    available["mom_change"] = F.max_by("mom_change", "month")
+    unknown = [kpi for kpi, _, _ in targets if kpi not in available]
+    if unknown:
+        raise ValueError(f"no targets for {unknown}")
+    monthly = _monthly_kpis(production, machines, by, slicers, cube)
+    totals = monthly.groupBy(*by).agg(*[available[kpi].alias(kpi) for kpi in dict.fromkeys(t[0] for t in targets)])
+    entries = [
+        F.struct(
             F.lit(kpi).alias("kpi"),
             F.col(kpi).cast("double").alias("value"),
             F.lit(float(target)).alias("target"),
             F.lit(direction).alias("direction"),
         )
-
-    measured = [t for t in KPI_TARGETS if t[0] != "mom_change"]
-    trend = [t for t in KPI_TARGETS if t[0] == "mom_change"]
-    long = totals.select(F.inline(F.array(*[entry(*t) for t in measured]))).unionByName(
-        latest.select(F.inline(F.array(*[entry(*t) for t in trend])))
-    )
+        for kpi, direction, target in targets
+    ]
     meets = (
         F.when(F.col("direction") == "at_least", F.col("value") >= F.col("target"))
         .when(F.col("direction") == "at_most", F.col("value") <= F.col("target"))
         .otherwise(F.col("value") > F.col("target"))
     )
-    return long.withColumn("meets", meets)
+    return totals.select(*by, F.inline(F.array(*entries))).withColumn("meets", meets)
 
 
 # ---------------------------------------------------------------------------

@@ -79,17 +79,52 @@ def first_failure_types(sensors: DataFrame) -> DataFrame:
     return sensors.select("udi", first_failure_type().alias("failure_type"))
 
 
+def production_figures(sensors: DataFrame, rate: float = IDEAL_RATE) -> DataFrame:
+    """Machine, shift, minutes, units, defects and KPIs of each distinct reading, without a date."""
+    return _with_figures(sensors.dropDuplicates(["udi"]), _longest_wear(sensors), rate)
+
+
 def enrich_production(sensors: DataFrame, rate: float = IDEAL_RATE) -> DataFrame:
     """Production records from sensor readings, one per distinct udi.
 
-    Two small results reach the driver: the table-wide maximum tool wear and
-    one row count per partition for the dense reading index that spreads
-    readings evenly over the days of the year.
+    A dense index of the readings spreads them evenly over the days of the year.
     """
+    indexed = dense_index(sensors.dropDuplicates(["udi"]), "udi", "_idx")
+    day = F.pmod(F.col("_idx") * DATE_STRIDE, F.lit(SHIFT_YEAR_DAYS)).cast("int")
+    dated = _with_figures(indexed, _longest_wear(sensors), rate).withColumn(
+        "shift_date", F.date_add(F.lit(SHIFT_YEAR_START).cast("date"), day)
+    )
+    return dated.select(
+        "udi",
+        "product_id",
+        "product_type",
+        "machine_id",
+        "shift_date",
+        "shift",
+        "planned_time_min",
+        "run_time_min",
+        "downtime_min",
+        "units_produced",
+        "defects",
+        "failure_type",
+        "air_temp_k",
+        "process_temp_k",
+        "rotational_speed_rpm",
+        "torque_nm",
+        "tool_wear_min",
+        "availability",
+        "performance",
+        "quality",
+        "oee",
+    )
+
+
+def _longest_wear(sensors: DataFrame) -> int | None:
     # Copies carry identical values, so the raw table gives the same maximum.
-    max_wear = sensors.agg(F.max("tool_wear_min").alias("m")).first()["m"]
-    readings = sensors.dropDuplicates(["udi"])
-    indexed = dense_index(readings, "udi", "_idx")
+    return sensors.agg(F.max("tool_wear_min").alias("m")).first()["m"]
+
+
+def _with_figures(readings: DataFrame, max_wear: int | None, rate: float) -> DataFrame:
     udi = F.col("udi")
     wear = F.coalesce(F.col("tool_wear_min"), F.lit(0)).cast("double")
     base = wear / F.lit(float(max_wear)) * BASE_DOWNTIME_MAX if max_wear else F.lit(0.0)
@@ -107,10 +142,8 @@ def enrich_production(sensors: DataFrame, rate: float = IDEAL_RATE) -> DataFrame
     defects = F.when(failed, 1 + F.floor(5 * keyed_uniform(udi, "defects_failed"))).otherwise(
         F.when(keyed_uniform(udi, "defects_ok") < NO_FAILURE_DEFECT_CHANCE, 1).otherwise(0)
     )
-    day = F.pmod(F.col("_idx") * DATE_STRIDE, F.lit(SHIFT_YEAR_DAYS)).cast("int")
     out = (
-        indexed.withColumn("machine_id", assign_machine(F.col("product_id")))
-        .withColumn("shift_date", F.date_add(F.lit(SHIFT_YEAR_START).cast("date"), day))
+        readings.withColumn("machine_id", assign_machine(F.col("product_id")))
         .withColumn(
             "shift",
             F.when(keyed_uniform(udi, "shift") < DAY_SHIFT_SHARE, "Day").otherwise("Night"),
@@ -125,29 +158,7 @@ def enrich_production(sensors: DataFrame, rate: float = IDEAL_RATE) -> DataFrame
         .withColumn("defects", defects.cast("bigint"))
         .withColumn("failure_type", first_failure_type())
     )
-    return with_row_kpis(out, rate).select(
-        "udi",
-        "product_id",
-        "product_type",
-        "machine_id",
-        "shift_date",
-        "shift",
-        "planned_time_min",
-        "run_time_min",
-        "downtime_min",
-        "units_produced",
-        "defects",
-        "failure_type",
-        "air_temp_k",
-        "process_temp_k",
-        "rotational_speed_rpm",
-        "torque_nm",
-        "tool_wear_min",
-        "availability",
-        "performance",
-        "quality",
-        "oee",
-    )
+    return with_row_kpis(out, rate)
 
 
 def plant_machines(spark) -> DataFrame:

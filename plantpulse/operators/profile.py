@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.functions.measures import round_half_up, safe_divide
+from plantpulse.functions.measures import round_half_up, safe_divide, with_total_row
 from plantpulse.functions.quantiles import approx_quantiles, exact_quantiles, to_long
 from plantpulse.schemas import FAILURE_FLAG_COLUMNS, SENSOR_COLUMNS
 
@@ -47,22 +47,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return counts.select(_rows(*entries))
 
 
-def _column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, count, mean, std, min, max)`` for all columns in one pass.
-
-    The columns are unpivoted so one small set of aggregates, grouped by
-    column name, serves every column; all-null columns keep their row.
-    """
-    long = to_long(df, columns, keep_nulls=True)
-    return long.groupBy("column_name").agg(
-        F.count("value").cast("bigint").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-
-
 _STATS_SCHEMA = "column_name string, count bigint, mean double, std double, min double, max double"
 
 
@@ -78,8 +62,25 @@ QUARTILES = [0.25, 0.5, 0.75]
 
 
 def column_statistics(df: DataFrame, columns: Sequence[str]) -> list:
-    """Count, mean, std, min and max per column, collected (one row per column)."""
-    return _column_stats(df, columns).collect()
+    """Count, mean, std, min and max per column, collected (one row per column).
+
+    One aggregate over the whole rows serves every column, and gives each its row
+    even if the table is empty.
+    """
+    stats = []
+    for c in columns:
+        value = F.col(c).cast("double")
+        stats.append(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.count(value).alias("count"),
+                F.avg(value).alias("mean"),
+                F.stddev_samp(value).alias("std"),
+                F.min(value).alias("min"),
+                F.max(value).alias("max"),
+            )
+        )
+    return df.agg(F.array(*stats).alias("stats")).select(F.inline("stats")).collect()
 
 
 def exact_quartiles(df: DataFrame, columns: Sequence[str], stats_rows: list | None = None) -> DataFrame:
@@ -227,17 +228,15 @@ def histograms(
 ) -> DataFrame:
     """Equal-width histograms (last bin closed) and means, empty bins included.
 
-    Bounds come from one aggregate (one row per column, broadcast); values are
+    Bin i spans its low edge up to, not including, its high edge.  Bounds come
+    from one aggregate (one row per column, broadcast); values are
     binned in one pass and counted with partial aggregation; a spine of
     ``bins`` rows per column supplies the empty bins.
     """
-    if stats_rows is not None:
-        wanted = set(columns)
-        source = df.sparkSession.createDataFrame(
-            [r for r in stats_rows if r["column_name"] in wanted], _STATS_SCHEMA
-        )
-    else:
-        source = _column_stats(df, columns)
+    rows = stats_rows if stats_rows is not None else column_statistics(df, columns)
+    source = df.sparkSession.createDataFrame(
+        [r for r in rows if r["column_name"] in columns], _STATS_SCHEMA
+    )
     stats = source.select(
         "column_name",
         F.col("min").alias("lo"),
@@ -246,23 +245,26 @@ def histograms(
     )
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     stats = stats.withColumn("w", width)
-    long = to_long(df, columns)
-    binned = long.join(F.broadcast(stats), on="column_name").select(
-        "column_name",
-        F.when(
-            F.col("w") > 0,
-            F.least(F.floor((F.col("value") - F.col("lo")) / F.col("w")) + 1, F.lit(bins)),
-        )
-        .otherwise(F.lit(1))
-        .cast("int")
-        .alias("bin"),
+    edge_lo = F.col("lo") + (F.col("bin") - 1) * F.col("w")
+    edge_hi = F.col("lo") + F.col("bin") * F.col("w")
+    value = F.col("value")
+    nearest = F.least(F.floor((value - F.col("lo")) / F.col("w")) + 1, F.lit(bins))
+    # The division may round across an edge; the edges themselves decide.
+    settled = (
+        F.when(value < edge_lo, F.col("bin") - 1)
+        .when((value >= edge_hi) & (F.col("bin") < bins), F.col("bin") + 1)
+        .otherwise(F.col("bin"))
+    )
+    binned = (
+        to_long(df, columns)
+        .join(F.broadcast(stats), on="column_name")
+        .withColumn("bin", F.when(F.col("w") > 0, nearest).otherwise(F.lit(1)))
+        .select("column_name", F.when(F.col("w") > 0, settled).otherwise(F.lit(1)).cast("int").alias("bin"))
     )
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
     spine = stats.select(
         "column_name", "lo", "w", "column_mean", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
     )
-    edge_lo = F.col("lo") + (F.col("bin") - 1) * F.col("w")
-    edge_hi = F.col("lo") + F.col("bin") * F.col("w")
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     return (
         spine.join(counts, on=["column_name", "bin"], how="left")
@@ -297,8 +299,6 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUM
             pairs.append(
                 F.struct(
                     F.lit(len(pairs)).alias("pair"),
-                    F.lit(a).alias("column_a"),
-                    F.lit(b).alias("column_b"),
                     F.col(a).cast("double").alias("x"),
                     F.col(b).cast("double").alias("y"),
                 )
@@ -306,7 +306,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUM
     long = df.select(F.inline(F.array(*pairs)))
     both = F.col("x").isNotNull() & F.col("y").isNotNull()
     x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
-    stats = long.groupBy("pair", "column_a", "column_b").agg(
+    stats = long.groupBy("pair").agg(
         F.count_if(both).cast("bigint").alias("pairs"),
         F.covar_samp(x, y).alias("_cv"),
         F.stddev_samp(x).alias("_sx"),
@@ -315,7 +315,18 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUM
     r = safe_divide(F.col("_cv"), F.col("_sx") * F.col("_sy"))
     r = F.when((F.col("pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0), r)
     clamped = F.when(r < -1.0, F.lit(-1.0)).when(r > 1.0, F.lit(1.0)).otherwise(r)
-    return stats.orderBy("pair").select("column_a", "column_b", "pairs", clamped.alias("correlation"))
+    known = stats.select("pair", "pairs", clamped.alias("correlation"))
+    # Every pair has its row, even over an empty table.
+    names = [
+        F.struct(F.lit(i).alias("pair"), F.lit(a).alias("column_a"), F.lit(b).alias("column_b"))
+        for i, (a, b) in enumerate((a, b) for k, a in enumerate(columns) for b in columns[:k])
+    ]
+    every = df.sparkSession.range(1).select(F.inline(F.array(*names)))
+    return (
+        every.join(known, "pair", "left")
+        .orderBy("pair")
+        .select("column_a", "column_b", F.coalesce("pairs", F.lit(0)).alias("pairs"), "correlation")
+    )
 
 
 def _iqr(
@@ -326,43 +337,27 @@ def _iqr(
     else:
         long = to_long(df, columns)
         q = exact_quantiles(long, [0.25, 0.75]) if exact else approx_quantiles(long, [0.25, 0.75])
-    fences = (
-        q.groupBy("column_name")
-        .agg(
-            F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
-            F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"),
-        )
-        .withColumn("lower_fence", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1")))
-        .withColumn("upper_fence", F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1")))
-    )
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    fences = names.join(fences, on="column_name", how="left")
-    outside = (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
-    # Every row appears once per column in the unpivoted frame, nulls included,
-    # so the same pass yields the outlier count and the table's row count.
-    counts = (
-        to_long(df, columns, keep_nulls=True)
-        .join(F.broadcast(fences), on="column_name")
-        .groupBy("column_name", "q1", "q3", "lower_fence", "upper_fence")
-        .agg(
-            F.count_if(outside).cast("bigint").alias("outlier_count"),
-            F.count(F.lit(1)).alias("_all"),
-        )
-    )
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    pct = F.lit(100.0) * safe_divide(F.col("outlier_count").cast("double"), F.col("_all"))
-    return (
-        counts.select(
-            "column_name",
-            "q1",
-            "q3",
-            "lower_fence",
-            "upper_fence",
-            "outlier_count",
-            pct.alias("outlier_pct"),
+    # Two values per column.
+    found = {(r["column_name"], r["q"]): r["value"] for r in q.collect()}
+    entries = []
+    for c in columns:
+        q1, q3 = found.get((c, 0.25)), found.get((c, 0.75))
+        lower = upper = None
+        if q1 is not None and q3 is not None:
+            lower, upper = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+        value = F.col(c).cast("double")
+        outside = (value < F.lit(lower).cast("double")) | (value > F.lit(upper).cast("double"))
+        n = F.count_if(outside)
+        limits = {"q1": q1, "q3": q3, "lower_fence": lower, "upper_fence": upper}
+        entries.append(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                *[F.lit(v).cast("double").alias(name) for name, v in limits.items()],
+                n.cast("bigint").alias("outlier_count"),
+                (F.lit(100.0) * safe_divide(n.cast("double"), F.count(F.lit(1)))).alias("outlier_pct"),
+            )
         )
-        .orderBy(order)
-    )
+    return df.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
 
 
 def iqr_outliers(
@@ -400,9 +395,11 @@ def incident_summary(incidents: DataFrame) -> DataFrame:
         F.count_distinct("incident_type").cast("bigint").alias("incident_types"),
     )
     kept = rolled.where(F.col("is_total") | F.col("severity").isNotNull())
-    return kept.select("severity", "is_total", "incidents", "incident_types").orderBy(
-        "is_total", "severity"
+    summary = kept.select("severity", "is_total", "incidents", "incident_types")
+    summary = with_total_row(
+        summary, ["severity", "is_total"], "incidents", is_total=True, incidents=0, incident_types=0
     )
+    return summary.orderBy("is_total", "severity")
 
 
 # ---------------------------------------------------------------------------
@@ -475,7 +472,8 @@ def _histogram_sql(table: str, columns: Sequence[str], bins: int = 40) -> str:
             f"""SELECT '{c}' AS column_name, {i} AS _o, b.bin,
        s.lo + (b.bin - 1) * s.w AS bin_low, s.lo + b.bin * s.w AS bin_high,
        (SELECT COUNT(*) FROM {table} x WHERE x.{c} IS NOT NULL AND
-          (CASE WHEN s.w > 0 THEN LEAST(FLOOR((CAST(x.{c} AS DOUBLE) - s.lo) / s.w) + 1, {bins}) ELSE 1 END) = b.bin) AS count,
+          CASE WHEN s.w > 0 THEN CAST(x.{c} AS DOUBLE) >= s.lo + (b.bin - 1) * s.w
+             AND (CAST(x.{c} AS DOUBLE) < s.lo + b.bin * s.w OR b.bin = {bins}) ELSE b.bin = 1 END) AS count,
        s.mean AS column_mean
 FROM (SELECT MIN(CAST({c} AS DOUBLE)) AS lo, (MAX(CAST({c} AS DOUBLE)) - MIN(CAST({c} AS DOUBLE))) / {bins}e0 AS w,
              AVG(CAST({c} AS DOUBLE)) AS mean FROM {table}) s,

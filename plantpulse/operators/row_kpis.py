@@ -162,7 +162,8 @@ def _kpi_histogram_sql(bins: int = 40) -> str:
             f"""SELECT '{c}' AS column_name, {i} AS _o, b.bin,
        s.lo + (b.bin - 1) * s.w AS bin_low, s.lo + b.bin * s.w AS bin_high,
        (SELECT COUNT(*) FROM {_ROW} x WHERE x.{c} IS NOT NULL AND
-          (CASE WHEN s.w > 0 THEN LEAST(FLOOR((x.{c} - s.lo) / s.w) + 1, {bins}) ELSE 1 END) = b.bin) AS count,
+          CASE WHEN s.w > 0 THEN x.{c} >= s.lo + (b.bin - 1) * s.w
+             AND (x.{c} < s.lo + b.bin * s.w OR b.bin = {bins}) ELSE b.bin = 1 END) AS count,
        s.mean AS column_mean
 FROM (SELECT MIN({c}) AS lo, (MAX({c}) - MIN({c})) / {bins}e0 AS w, AVG({c}) AS mean FROM {_ROW} r) s,
      (SELECT unnest(range(1, {bins + 1})) AS bin) b"""

@@ -341,7 +341,10 @@ def read_machine_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Full refresh of the star schema under the session's shared folder."""
+    """Full refresh of the star schema under the session's shared folder.
+
+    The row counts of the load are returned; its checks lie beside the tables.
+    """
     t = open_tables(spark, folder)
     result = star_schema.load_star_schema(
         spark, t.production, t.machines, work_path(spark, "star")
@@ -414,7 +417,7 @@ def incident_severity_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def oee_by_product_variant(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich the readings, then compare OEE across product variants."""
-    return enrich.oee_by_product_variant(enrich.enrich_production(open_tables(spark, folder).sensors))
+    return enrich.oee_by_product_variant(enrich.production_figures(open_tables(spark, folder).sensors))
 
 
 def oee_band_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from plantpulse.functions.calendar import build_report_calendar
 from plantpulse.operators import dashboard, enrich, profile, reports, row_kpis
-from plantpulse.operators.prepare import Slicers, with_downtime_pct
+from plantpulse.operators.prepare import Slicers, slice_fact, with_downtime_pct
 from plantpulse.sources import readers, star_schema, writers
 
 ENRICHED_SCHEMA = (
@@ -147,7 +147,7 @@ def dashboard_refresh(
     n_days = 0 if bounds["a"] is None else (bounds["b"] - bounds["a"]).days + 1
     start = bounds["a"] if bounds["a"] is not None else "1970-01-01"
     datasets = {
-        "cleaned_fact": with_downtime_pct(production),
+        "cleaned_fact": with_downtime_pct(slice_fact(production, machines, s)),
         "calendar": build_report_calendar(spark, start, n_days),
         "measures": dashboard.kpis_by_grain(None, None, slicers=s, cube=cube),
         "executive_summary": dashboard.executive_summary(None, None, s, cube=cube),

@@ -8,6 +8,8 @@ and strings are kept exactly as written (no trimming, no case change).
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,19 +22,17 @@ from plantpulse.schemas import (
     SHIFT_INCIDENTS,
 )
 
-# CSV dialect of every export: header row, RFC 4180 quoting, UTF-8, multi-line
-# quoted fields allowed (incident notes contain line breaks).  An unquoted empty
-# field is NULL and a quoted "" is an empty string: the null marker is a control
-# character no cell holds, so Spark does not also turn "" into NULL.
+# CSV dialect of every export: header row, RFC 4180 quoting, UTF-8.  An unquoted
+# empty field is NULL and a quoted "" is an empty string: the null marker is a
+# text no cell holds, so Spark does not also turn "" into NULL.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0001",
+    "nullValue": "\u0001null\u0001",
     "emptyValue": "",
     "mode": "PERMISSIVE",
 }
@@ -57,10 +57,6 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(path)
 
 
-def _text_schema(names: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-
-
 def convert_text(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Typed columns from all-string columns: unconvertible cells become NULL."""
     cols = []
@@ -95,23 +91,33 @@ def typed_or_null(c, data_type: T.DataType):
     return F.when(c.rlike(rf"^\s*({pattern})\s*$"), value)
 
 
-def read_csv_text(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """Read a headed CSV with every column as text, under our column names."""
-    raw = spark.read.options(**CSV_OPTIONS).schema(_text_schema(names)).csv(path)
-    return raw
+def read_csv_text(
+    spark: SparkSession, path: str, names: Sequence[str] | Mapping[str, str], multi_line: bool = False
+) -> DataFrame:
+    """Read columns of a headed CSV as text, found by their header in any order.
+
+    ``names`` lists the headers, or maps them to our names; a missing one raises
+    ``ValueError``.  Only with ``multi_line`` may cells hold line breaks: such files
+    can't be split among tasks.
+    """
+    raw = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).csv(path)
+    renamed = names if isinstance(names, Mapping) else {n: n for n in names}
+    missing = [header for header in renamed if header not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} has no columns {missing}")
+    return raw.select(*[F.col(f"`{header}`").alias(name) for header, name in renamed.items()])
 
 
 def read_sensor_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Controller readings with clean names (``udi`` ... ``rnf``).
 
     ``fmt="csv"`` reads the raw export whose header uses the source names
-    ("Air temperature [K]" ...); the header is mapped positionally to our
+    ("Air temperature [K]" ...); its columns are found by these
     names and cells are converted, unconvertible ones becoming NULL.
     """
     if fmt == "parquet":
         return read_parquet_table(spark, path, SENSOR_READINGS)
-    names = list(SENSOR_CSV_HEADERS.values())
-    return convert_text(read_csv_text(spark, path, names), SENSOR_READINGS)
+    return convert_text(read_csv_text(spark, path, SENSOR_CSV_HEADERS), SENSOR_READINGS)
 
 
 def read_production_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -136,7 +142,7 @@ def read_shift_incidents(spark: SparkSession, path: str, fmt: str = "parquet") -
     if fmt == "parquet":
         return read_parquet_table(spark, path, SHIFT_INCIDENTS)
     names = SHIFT_INCIDENTS.fieldNames()
-    return convert_text(read_csv_text(spark, path, names), SHIFT_INCIDENTS)
+    return convert_text(read_csv_text(spark, path, names, multi_line=True), SHIFT_INCIDENTS)
 
 
 def normalize_failure_type(df: DataFrame) -> DataFrame:

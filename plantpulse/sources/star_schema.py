@@ -10,6 +10,7 @@ statistics let readers skip row groups.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,12 @@ from plantpulse.operators.reports import oee_by_machine_month
 from plantpulse.schemas import DIM_DATE, FACT_COLUMNS, MACHINE_REGISTRY, PRODUCTION_RECORDS
 from plantpulse.sources.readers import normalize_failure_type
 
+LOG = logging.getLogger(__name__)
+
 FACT_TABLE = "fact_production"
 MACHINE_TABLE = "dim_machine"
 DATE_TABLE = "dim_date"
+LOAD_CHECKS = "load_checks"
 OEE_VIEW = "vw_oee_by_machine_month"
 
 
@@ -65,7 +69,10 @@ def load_star_schema(
     counts = table_row_counts(
         {FACT_TABLE: star.fact, MACHINE_TABLE: star.machines, DATE_TABLE: star.dates}
     )
-    return LoadResult(counts, validate_fact(star.fact))
+    validate_fact(star.fact).write.mode("overwrite").parquet(f"{root}/{LOAD_CHECKS}")
+    checks = spark.read.parquet(f"{root}/{LOAD_CHECKS}")
+    LOG.info("load checks of %s: %s", root, checks.first().asDict())
+    return LoadResult(counts, checks)
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.functions import measures as m
-from plantpulse.schemas import PRODUCTION_COLUMNS, PRODUCTION_RECORDS
+from plantpulse.schemas import IDEAL_RATE, PRODUCTION_COLUMNS, PRODUCTION_RECORDS
 from plantpulse.sources.readers import normalize_failure_type
 from plantpulse.streaming.changelog import changelog_writer, read_latest
 
@@ -79,9 +79,9 @@ def machine_day_totals(records: DataFrame) -> DataFrame:
         .groupBy("machine_id", "shift_date")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.sum(m.scaled_minutes("planned_time_min")).alias("total_planned"),
-            F.sum(m.scaled_minutes("run_time_min")).alias("total_run"),
-            F.sum(m.scaled_minutes("downtime_min")).alias("total_downtime"),
+            m.minutes_sum("planned_time_min").alias("total_planned"),
+            m.minutes_sum("run_time_min").alias("total_run"),
+            m.minutes_sum("downtime_min").alias("total_downtime"),
             F.sum("units_produced").alias("total_units"),
             F.sum("defects").alias("total_defects"),
         )
@@ -113,15 +113,17 @@ def run_machine_day_kpis(
     return _start_changelog(totals, table_path, checkpoint, until_idle)
 
 
-def read_machine_day_kpis(spark: SparkSession, table_path: str) -> DataFrame:
+def read_machine_day_kpis(
+    spark: SparkSession, table_path: str, rate: float = IDEAL_RATE
+) -> DataFrame:
     """Current per machine and day totals with OEE from the group's sums."""
     cur = read_latest(spark, table_path, ["machine_id", "shift_date"])
-    run = m.minutes_from_scaled(F.col("total_run"))
-    planned = m.minutes_from_scaled(F.col("total_planned"))
+    run = F.col("total_run")
+    planned = F.col("total_planned")
     units = F.col("total_units").cast("double")
     defects = F.col("total_defects").cast("double")
     a = m.safe_divide(run, planned)
-    p = m.safe_divide(units, run * F.lit(0.5))
+    p = m.safe_divide(units, run * F.lit(rate))
     q = m.safe_divide(units - defects, units)
     return cur.select(
         "machine_id",
@@ -129,7 +131,7 @@ def read_machine_day_kpis(spark: SparkSession, table_path: str) -> DataFrame:
         F.col("records").cast("bigint").alias("records"),
         planned.alias("total_planned"),
         run.alias("total_run"),
-        m.minutes_from_scaled(F.col("total_downtime")).alias("total_downtime"),
+        "total_downtime",
         F.col("total_units").cast("bigint").alias("total_units"),
         F.col("total_defects").cast("bigint").alias("total_defects"),
         (a * p * q).alias("oee"),
@@ -151,12 +153,12 @@ def run_downtime_alerts(
         .groupBy("machine_id", "shift_date")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.sum(m.scaled_minutes("downtime_min")).alias("_down"),
-            F.sum(m.scaled_minutes("planned_time_min")).alias("_plan"),
+            m.minutes_sum("downtime_min").alias("_down"),
+            m.minutes_sum("planned_time_min").alias("_plan"),
         )
         .withColumn(
             "downtime_pct",
-            m.safe_divide(m.minutes_from_scaled(F.col("_down")), m.minutes_from_scaled(F.col("_plan"))),
+            m.safe_divide(F.col("_down"), F.col("_plan")),
         )
         .withColumn("alert", F.coalesce(F.col("downtime_pct") > 0.15, F.lit(False)))
         .drop("_down", "_plan")
