@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -34,9 +35,17 @@ def changelog_writer(table_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_latest(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
-    """Current state: for every key, its row from the latest micro-batch."""
-    log = spark.read.parquet(table_path)
+def read_latest(
+    spark: SparkSession, table_path: str, keys: Sequence[str], schema: StructType | None = None
+) -> DataFrame:
+    """Current state: for every key, its row from the latest micro-batch.
+
+    With the ``schema`` of the batches, a table that only empty ones reached is empty.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())]))
+    log = reader.parquet(table_path)
     others = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
     latest = log.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *others)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])

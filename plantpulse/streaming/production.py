@@ -117,7 +117,8 @@ def read_machine_day_kpis(
     spark: SparkSession, table_path: str, rate: float = IDEAL_RATE
 ) -> DataFrame:
     """Current per machine and day totals with OEE from the group's sums."""
-    cur = read_latest(spark, table_path, ["machine_id", "shift_date"])
+    stored = machine_day_totals(spark.createDataFrame([], PRODUCTION_RECORDS)).schema
+    cur = read_latest(spark, table_path, ["machine_id", "shift_date"], stored)
     run = F.col("total_run")
     planned = F.col("total_planned")
     units = F.col("total_units").cast("double")

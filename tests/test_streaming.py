@@ -93,3 +93,13 @@ def test_changelog_replay_of_a_batch_changes_nothing(spark):
     got = sorted(tuple(r) for r in read_latest(spark, f"{root}/t", ["k"]).collect())
     assert got == [("M001", 7), ("M002", 5)]
     assert spark.read.parquet(f"{root}/t").count() == 3
+
+
+def test_empty_feed_reads_as_an_empty_table(spark, tmp_path):
+    from plantpulse.schemas import PRODUCTION_RECORDS
+    from plantpulse.streaming import production
+
+    spark.createDataFrame([], PRODUCTION_RECORDS).write.parquet(f"{tmp_path}/landing")
+    paths = f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/checkpoint"
+    production.run_machine_day_kpis(spark, *paths)
+    assert production.read_machine_day_kpis(spark, paths[1]).count() == 0
