@@ -5,7 +5,7 @@
     python -m plantpulse --list
 
 The folder holds the plant tables as ``<table>.parquet``.  With ``--output``
-the result is written as Parquet (overwrite); otherwise it is shown.
+the result is written as Parquet to a new folder; otherwise it is shown.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="plantpulse", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("folder", nargs="?", help="folder holding the plant tables")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master) if args.master else build_session()
     result = registry[args.job](spark, args.folder)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plantpulse.operators.prepare import machine_dimension
 from plantpulse.schemas import PRODUCTION_COLUMNS, PRODUCTION_RECORDS
@@ -39,44 +38,37 @@ def current_production_records(production: DataFrame) -> DataFrame:
 
 # -- Merging batches into a stored current-state table ----------------------
 #
-# The stored table is a Parquet folder partitioned by ``merge_batch``: every
-# merged batch lands in its own partition, written with dynamic partition
-# overwrite, so merging the same batch again replaces exactly its own rows and
-# a failed merge can simply be retried.  The current state is the latest
-# version per production_id over all merged batches, so the result does not
-# depend on how the records were split, in which order batches arrive, or on
-# repeats; an older version never wins over a newer one.
+# Merged batches are appended to the stored table, and readers get the latest
+# version per production_id.  So the result does not depend on how the records were
+# split, in which order batches arrive, or on repeats after a failed merge; an older
+# version never wins over a newer one.  Compaction writes the current state to a new
+# folder with one row per production_id, which takes further merges in turn.
 
 
-def merge_production_batch(batch: DataFrame, table_path: str, batch_id: str) -> None:
+def merge_production_batch(batch: DataFrame, table_path: str) -> None:
     """Merge one batch of production records into the stored table."""
-    rows = normalize_failure_type(batch.select(*PRODUCTION_COLUMNS)).withColumn(
-        "merge_batch", F.lit(str(batch_id))
-    )
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("merge_batch")
-        .parquet(table_path)
-    )
+    rows = normalize_failure_type(batch.select(*PRODUCTION_COLUMNS))
+    rows.write.mode("append").parquet(table_path)
 
 
 def read_current_state(spark: SparkSession, table_path: str) -> DataFrame:
     """One row per production_id: its latest logged version across merged batches."""
-    schema = T.StructType(
-        PRODUCTION_RECORDS.fields + [T.StructField("merge_batch", T.StringType(), True)]
-    )
-    stored = spark.read.schema(schema).parquet(table_path).drop("merge_batch")
-    return current_production_records(stored)
+    return current_production_records(spark.read.schema(PRODUCTION_RECORDS).parquet(table_path))
+
+
+def compact_current_state(spark: SparkSession, table_path: str, compacted_path: str) -> DataFrame:
+    """Write the table anew with one row per production_id, and return it."""
+    read_current_state(spark, table_path).write.parquet(compacted_path)
+    return spark.read.schema(PRODUCTION_RECORDS).parquet(compacted_path)
 
 
 def upsert_production_records(
-    spark: SparkSession, batches: Sequence[tuple[str, DataFrame]], table_path: str
+    spark: SparkSession, batches: Sequence[DataFrame], table_path: str, compacted_path: str
 ) -> DataFrame:
-    """Merge ``(batch_id, rows)`` batches in the given order; return the current state."""
-    for batch_id, rows in batches:
-        merge_production_batch(rows, table_path, batch_id)
-    return read_current_state(spark, table_path)
+    """Merge batches in the given order, then return the compacted table."""
+    for batch in batches:
+        merge_production_batch(batch, table_path)
+    return compact_current_state(spark, table_path, compacted_path)
 
 
 # -- Quarantine -------------------------------------------------------------
@@ -120,14 +112,14 @@ def split_quarantine(production: DataFrame, machines: DataFrame) -> tuple[DataFr
 def quarantine_production_records(
     spark: SparkSession, production: DataFrame, machines: DataFrame, clean_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Write clean rows and quarantined rows (with reasons) to their tables.
+    """Write clean rows and quarantined rows (with reasons) to new folders.
 
     Returns the stored quarantine, one row per distinct (production_id,
     logged_at).
     """
     clean, failing = split_quarantine(production, machines)
-    clean.write.mode("overwrite").parquet(clean_path)
-    failing.write.mode("overwrite").parquet(quarantine_path)
+    clean.write.parquet(clean_path)
+    failing.write.parquet(quarantine_path)
     stored = spark.read.parquet(quarantine_path)
     return stored.select("production_id", "logged_at", "reasons").dropDuplicates(
         ["production_id", "logged_at"]

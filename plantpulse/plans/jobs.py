@@ -315,7 +315,7 @@ def incident_log_import(spark: SparkSession, folder: str) -> DataFrame:
     out = work_path(spark, "incident-log")
     writers.export_incidents(t.incidents, f"{out}/shift_incident_log")
     exported = writers.read_exported_incidents(spark, f"{out}/shift_incident_log")
-    profile.incident_summary(exported).write.mode("overwrite").parquet(f"{out}/incident_summary")
+    profile.incident_summary(exported).write.parquet(f"{out}/incident_summary")
     # Reading a folder does not keep the order of its files, so sort again.
     return exported.orderBy("shift_date", "incident_id")
 

@@ -27,11 +27,11 @@ ENRICHED_SCHEMA = (
 
 
 def write_datasets(spark: SparkSession, datasets: dict[str, DataFrame], out: str) -> DataFrame:
-    """Write each dataset to ``out/<name>`` (overwrite) and summarise row counts."""
+    """Write each dataset to ``out/<name>`` and summarise row counts."""
     summary = []
     for name, df in datasets.items():
         path = f"{out.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         summary.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(summary, "dataset string, row_count bigint")
 
@@ -67,7 +67,7 @@ def end_to_end_oee_refresh(spark: SparkSession, sensor_path: str, out: str) -> D
     star = star_schema.open_star_schema(spark, f"{root}/star")
     fact, dims = star.fact, star.machines
     # One scan of the fact feeds every report: pre-aggregate, write, roll up.
-    reports.report_cube(fact).write.mode("overwrite").parquet(f"{root}/report_cube")
+    reports.report_cube(fact).write.parquet(f"{root}/report_cube")
     cube, w = spark.read.parquet(f"{root}/report_cube"), reports.CUBE_WEIGHT
     datasets = {
         "oee_by_machine_month": reports.oee_by_machine_month(cube, dims, w),
@@ -109,7 +109,7 @@ def loader_sample_reports(
     root = out.rstrip("/")
     star_schema.load_star_schema(spark, production, machines, f"{root}/star")
     star = star_schema.open_star_schema(spark, f"{root}/star")
-    reports.report_cube(star.fact).write.mode("overwrite").parquet(f"{root}/report_cube")
+    reports.report_cube(star.fact).write.parquet(f"{root}/report_cube")
     cube, w = spark.read.parquet(f"{root}/report_cube"), reports.CUBE_WEIGHT
     samples = {
         "oee_scorecard": reports.oee_scorecard(cube),
@@ -139,7 +139,7 @@ def dashboard_refresh(
     """
     root = out.rstrip("/")
     s = slicers or Slicers()
-    dashboard.production_cube(production, machines, s).write.mode("overwrite").parquet(
+    dashboard.production_cube(production, machines, s).write.parquet(
         f"{root}/production_cube"
     )
     cube = spark.read.parquet(f"{root}/production_cube")

@@ -1,7 +1,9 @@
 """The warehouse star schema: production fact, machine and date dimensions.
 
-``load_star_schema`` is a full refresh: every table is overwritten, never
-appended, so a rerun gives the same tables.  The fact is written partitioned
+``load_star_schema`` is a full refresh: every load writes all tables to a folder
+of its own and, once they are complete, enters it in a list of loads.  Readers
+open the latest one listed, so they never see a load half done, and an earlier
+one can be removed as soon as nobody reads it.  The fact is written partitioned
 by shift month; rows are range-partitioned on (month, production_id) first,
 so each task writes few, large files even when one month or machine holds a
 large share of the rows, and files are sorted by machine and date so Parquet
@@ -11,6 +13,8 @@ statistics let readers skip row groups.
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +33,7 @@ FACT_TABLE = "fact_production"
 MACHINE_TABLE = "dim_machine"
 DATE_TABLE = "dim_date"
 LOAD_CHECKS = "load_checks"
+LOADS = "loads"
 OEE_VIEW = "vw_oee_by_machine_month"
 
 
@@ -47,29 +52,26 @@ def load_star_schema(
     spark: SparkSession, production: DataFrame, machines: DataFrame, path: str
 ) -> LoadResult:
     """Full refresh of the star schema under ``path``; returns row counts and checks."""
-    root = path.rstrip("/")
+    folder = f"load-{uuid.uuid4().hex[:12]}"
+    root = f"{path.rstrip('/')}/{folder}"
     fact = to_fact(production).withColumn(MONTH_PARTITION, F.trunc("shift_date", "month"))
     (
         fact.repartitionByRange(MONTH_PARTITION, "production_id")
         # The partitioned write sorts by month; a sort that begins with it is kept.
         .sortWithinPartitions(MONTH_PARTITION, "machine_id", "shift_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(MONTH_PARTITION)
+        .write.partitionBy(MONTH_PARTITION)
         .parquet(f"{root}/{FACT_TABLE}")
     )
-    machines.select(*MACHINE_REGISTRY.fieldNames()).write.mode("overwrite").parquet(
-        f"{root}/{MACHINE_TABLE}"
-    )
+    machines.select(*MACHINE_REGISTRY.fieldNames()).write.parquet(f"{root}/{MACHINE_TABLE}")
     stored_fact = spark.read.parquet(f"{root}/{FACT_TABLE}")
-    build_dim_date(spark, production=stored_fact).write.mode("overwrite").parquet(
-        f"{root}/{DATE_TABLE}"
-    )
-    star = open_star_schema(spark, root)
+    build_dim_date(spark, production=stored_fact).write.parquet(f"{root}/{DATE_TABLE}")
+    validate_fact(stored_fact).write.parquet(f"{root}/{LOAD_CHECKS}")
+    load = spark.createDataFrame([(time.time_ns(), folder)], "loaded_at long, folder string")
+    load.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{LOADS}")
+    star = open_star_schema(spark, path)
     counts = table_row_counts(
         {FACT_TABLE: star.fact, MACHINE_TABLE: star.machines, DATE_TABLE: star.dates}
     )
-    validate_fact(star.fact).write.mode("overwrite").parquet(f"{root}/{LOAD_CHECKS}")
     checks = spark.read.parquet(f"{root}/{LOAD_CHECKS}")
     LOG.info("load checks of %s: %s", root, checks.first().asDict())
     return LoadResult(counts, checks)
@@ -82,9 +84,16 @@ class StarSchema:
     dates: DataFrame
 
 
-def open_star_schema(spark: SparkSession, path: str, register: bool = True) -> StarSchema:
-    """Read the stored tables; optionally register them and the OEE view for SQL."""
+def latest_load(spark: SparkSession, path: str) -> str:
+    """Folder of the latest complete load under ``path``."""
     root = path.rstrip("/")
+    loads = spark.read.parquet(f"{root}/{LOADS}")
+    return f"{root}/{loads.agg(F.max_by('folder', 'loaded_at')).first()[0]}"
+
+
+def open_star_schema(spark: SparkSession, path: str, register: bool = True) -> StarSchema:
+    """Read the latest load; optionally register its tables and the OEE view for SQL."""
+    root = latest_load(spark, path)
     fact_schema = PRODUCTION_RECORDS.fieldNames() + [MONTH_PARTITION]
     fact = spark.read.parquet(f"{root}/{FACT_TABLE}")
     # The month partition column stays, so date slicers can prune folders.

@@ -45,7 +45,7 @@ ENRICHED_EXPORT_COLUMNS = [
 
 def write_csv(df: DataFrame, path: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.write
         .options(**CSV_WRITE_OPTIONS)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
@@ -58,7 +58,7 @@ def export_production(df: DataFrame, path: str, fmt: str = "csv") -> None:
     if fmt == "csv":
         write_csv(ordered, path)
     else:
-        ordered.write.mode("overwrite").parquet(path)
+        ordered.write.parquet(path)
 
 
 def export_machines(machines: DataFrame, path: str) -> None:

@@ -1,29 +1,27 @@
 """Current incident table from the form submission stream.
 
-Submissions are reduced per incident_id to the one with the greatest
-``submitted_at`` (a streaming aggregate over a struct led by the submission
-time), emitted in update mode and upserted through an idempotent changelog
-sink.  Exact copies and out-of-order re-submissions cannot change the result.
+Submissions are appended as they arrive, without any streaming state. Readers get
+the one with the greatest ``submitted_at`` per incident_id, so exact copies,
+out-of-order re-submissions and replayed micro-batches cannot change the result.
+``compact_incident_feed`` writes these rows to a new folder, which can take the old
+one's place between two runs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plantpulse.operators.versions import latest_per_key
 from plantpulse.schemas import SHIFT_INCIDENTS
-from plantpulse.streaming.changelog import changelog_writer, read_latest
-
-_VALUE_COLUMNS = [c for c in SHIFT_INCIDENTS.fieldNames() if c not in ("incident_id", "submitted_at")]
 
 
 def incident_stream(
-    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, bytes_per_trigger: int | None = None
 ) -> DataFrame:
     reader = spark.readStream.schema(SHIFT_INCIDENTS).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(bytes_per_trigger))
     return reader.parquet(source_dir)
 
 
@@ -32,16 +30,12 @@ def run_incident_feed(
     source_dir: str,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    bytes_per_trigger: int | None = None,
     until_idle: bool = True,
 ) -> StreamingQuery:
-    latest = incident_stream(spark, source_dir, max_files_per_trigger).groupBy("incident_id").agg(
-        F.max(F.struct("submitted_at", *_VALUE_COLUMNS)).alias("v")
-    )
-    writer = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(table_path))
+    submissions = incident_stream(spark, source_dir, bytes_per_trigger)
+    writer = submissions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, _: batch.write.mode("append").parquet(table_path)
     )
     writer = writer.trigger(availableNow=True) if until_idle else writer
     query = writer.start()
@@ -51,7 +45,11 @@ def run_incident_feed(
 
 
 def read_incident_feed(spark: SparkSession, table_path: str) -> DataFrame:
-    cur = read_latest(spark, table_path, ["incident_id"])
-    return cur.select(
-        "incident_id", *[F.col(f"v.{c}").alias(c) for c in SHIFT_INCIDENTS.fieldNames()[1:]]
-    ).select(*SHIFT_INCIDENTS.fieldNames())
+    """The latest submission of every incident."""
+    stored = spark.read.schema(SHIFT_INCIDENTS).parquet(table_path)
+    return latest_per_key(stored, "incident_id", "submitted_at")
+
+
+def compact_incident_feed(spark: SparkSession, table_path: str, compacted_path: str) -> None:
+    """Write the feed's table anew with one row per incident."""
+    read_incident_feed(spark, table_path).write.parquet(compacted_path)

@@ -24,12 +24,12 @@ from plantpulse.streaming.changelog import changelog_writer, read_latest
 
 
 def production_stream(
-    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, bytes_per_trigger: int | None = None
 ) -> DataFrame:
     """Production records arriving as Parquet files under ``source_dir``."""
     reader = spark.readStream.schema(PRODUCTION_RECORDS).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(bytes_per_trigger))
     return normalize_failure_type(reader.parquet(source_dir))
 
 
@@ -44,7 +44,7 @@ def ingest_production_stream(
     source_dir: str,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    bytes_per_trigger: int | None = None,
     until_idle: bool = True,
 ) -> StreamingQuery:
     """Append arriving records to the fact table, partitioned by shift month.
@@ -53,7 +53,7 @@ def ingest_production_stream(
     a restarted job never writes a record twice and readers of ``table_path``
     only see committed files.  Copies in the input stay copies.
     """
-    rows = production_stream(spark, source_dir, max_files_per_trigger).withColumn(
+    rows = production_stream(spark, source_dir, bytes_per_trigger).withColumn(
         "shift_month", F.date_format("shift_date", "yyyy-MM")
     )
     writer = (
@@ -105,11 +105,11 @@ def run_machine_day_kpis(
     source_dir: str,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    bytes_per_trigger: int | None = None,
     until_idle: bool = True,
 ) -> StreamingQuery:
     """Maintain per machine and day totals as records (late ones too) arrive."""
-    totals = machine_day_totals(production_stream(spark, source_dir, max_files_per_trigger))
+    totals = machine_day_totals(production_stream(spark, source_dir, bytes_per_trigger))
     return _start_changelog(totals, table_path, checkpoint, until_idle)
 
 
@@ -117,8 +117,7 @@ def read_machine_day_kpis(
     spark: SparkSession, table_path: str, rate: float = IDEAL_RATE
 ) -> DataFrame:
     """Current per machine and day totals with OEE from the group's sums."""
-    stored = machine_day_totals(spark.createDataFrame([], PRODUCTION_RECORDS)).schema
-    cur = read_latest(spark, table_path, ["machine_id", "shift_date"], stored)
+    cur = read_latest(spark, table_path, ["machine_id", "shift_date"])
     run = F.col("total_run")
     planned = F.col("total_planned")
     units = F.col("total_units").cast("double")
@@ -144,11 +143,11 @@ def run_downtime_alerts(
     source_dir: str,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    bytes_per_trigger: int | None = None,
     until_idle: bool = True,
 ) -> StreamingQuery:
     """Maintain per machine and day downtime shares, flagged above 15%."""
-    records = production_stream(spark, source_dir, max_files_per_trigger)
+    records = production_stream(spark, source_dir, bytes_per_trigger)
     shares = (
         records.where(F.col("machine_id").isNotNull())
         .groupBy("machine_id", "shift_date")

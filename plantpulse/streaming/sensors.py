@@ -17,11 +17,11 @@ from plantpulse.streaming.changelog import changelog_writer, read_latest
 
 
 def sensor_stream(
-    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, bytes_per_trigger: int | None = None
 ) -> DataFrame:
     reader = spark.readStream.schema(SENSOR_READINGS).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(bytes_per_trigger))
     return reader.parquet(source_dir)
 
 
@@ -30,11 +30,11 @@ def ingest_sensor_stream(
     source_dir: str,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    bytes_per_trigger: int | None = None,
     until_idle: bool = True,
 ) -> StreamingQuery:
     """Store each reading once: drop re-sent udis across batches, append the rest."""
-    readings = sensor_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["udi"])
+    readings = sensor_stream(spark, source_dir, bytes_per_trigger).dropDuplicates(["udi"])
     writer = (
         readings.writeStream.format("parquet")
         .outputMode("append")
@@ -57,11 +57,11 @@ def run_failure_counts(
     source_dir: str,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    bytes_per_trigger: int | None = None,
     until_idle: bool = True,
 ) -> StreamingQuery:
     """Running counts of distinct readings, failures and each mode flag."""
-    readings = sensor_stream(spark, source_dir, max_files_per_trigger).dropDuplicates(["udi"])
+    readings = sensor_stream(spark, source_dir, bytes_per_trigger).dropDuplicates(["udi"])
     counts = readings.groupBy(F.lit(0).alias("_k")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("machine_failure") == 1).alias("failures"),

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from plantpulse.operators import checks, prepare, versions
-from plantpulse.schemas import PRODUCTION_RECORDS, SHIFT_INCIDENTS
+from plantpulse.schemas import MACHINE_REGISTRY, PRODUCTION_RECORDS, SHIFT_INCIDENTS
 from plantpulse.sources import readers, star_schema, writers
 from plantpulse.tables import open_tables
 from tests.conftest import sf_dir
@@ -116,11 +116,37 @@ def test_upsert_independent_of_split_order_and_repeats(spark):
     expected = versions.current_production_records(readers.normalize_failure_type(prod))
     part = F.pmod(F.xxhash64("production_id", "logged_at"), F.lit(3))
     for order in ([0, 1, 2], [2, 1, 0, 1]):
-        table = os.path.join(_scratch(), "current")
-        batches = [(str(k), prod.where(part == k)) for k in order]
-        got = versions.upsert_production_records(spark, batches, table)
+        root = _scratch()
+        batches = [prod.where(part == k) for k in order]
+        got = versions.upsert_production_records(spark, batches, f"{root}/merged", f"{root}/current")
         assert got.count() == expected.count()
         assert got.exceptAll(expected).count() == 0
+        # The compacted table itself has one row per record, and takes merges like any other.
+        assert spark.read.parquet(f"{root}/current").count() == expected.count()
+        versions.merge_production_batch(batches[0], f"{root}/current")
+        assert versions.read_current_state(spark, f"{root}/current").exceptAll(expected).isEmpty()
+
+
+def test_quarantine_gives_each_failing_row_its_reasons(spark):
+    # made-up records, each failing other checks
+    machines = spark.createDataFrame([("M001", "L", "Line A", "Section 1")], MACHINE_REGISTRY)
+    cells = {
+        1: ("M001", "Day", 480.0, 470.0, 10.0, 200, 3),
+        2: (None, "Day", 480.0, 470.0, 10.0, 200, 3),
+        3: ("M999", "Day", 480.0, 470.0, -1.0, 200, 3),
+        4: ("M001", None, 480.0, 470.0, 10.0, 200, 201),
+        5: ("M001", "Day", 480.0, 470.0, 10.0, None, 3),
+    }
+    names = "production_id long, machine_id string, shift string, planned_time_min double, run_time_min double, downtime_min double, units_produced long, defects long"
+    records = spark.createDataFrame([(k, *v) for k, v in cells.items()], names)
+    clean, failing = versions.split_quarantine(records, machines)
+    assert [r.production_id for r in clean.collect()] == [1]
+    assert {r.production_id: r.reasons for r in failing.collect()} == {
+        2: ["null_machine"],
+        3: ["negative_downtime", "unknown_machine"],
+        4: ["defects_exceed_units", "missing_value"],
+        5: ["missing_value"],
+    }
 
 
 def test_quarantine_accounts_for_every_row(spark):
@@ -135,7 +161,7 @@ def test_quarantine_accounts_for_every_row(spark):
     assert stored.count() == failing.dropDuplicates(["production_id", "logged_at"]).count()
 
 
-def test_star_schema_rerun_overwrites(spark):
+def test_star_schema_rerun_replaces_the_tables_read(spark):
     t = open_tables(spark, sf_dir("odd"))
     path = os.path.join(_scratch(), "star")
     first = {r.table_name: r.row_count for r in star_schema.load_star_schema(spark, t.production, t.machines, path).row_counts.collect()}
@@ -146,7 +172,7 @@ def test_star_schema_rerun_overwrites(spark):
     checks_row = second.fact_checks.first()
     assert checks_row.null_machine_ids == t.production.where("machine_id IS NULL").count()
     assert spark.sql("SELECT COUNT(*) FROM vw_oee_by_machine_month").first()[0] > 0
-    parts = [p for p in os.listdir(os.path.join(path, "fact_production")) if p.startswith("shift_month=")]
+    parts = [p for p in os.listdir(os.path.join(star_schema.latest_load(spark, path), "fact_production")) if p.startswith("shift_month=")]
     assert len(parts) > 1
 
 

@@ -78,10 +78,12 @@ def test_incident_feed_latest_submission_wins(spark):
     expected = versions.latest_per_key(inc, "incident_id", "submitted_at")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+    incident_streams.compact_incident_feed(spark, f"{root}/t", f"{root}/compacted")
+    assert spark.read.parquet(f"{root}/compacted").count() == expected.count()
 
 
 def test_changelog_replay_of_a_batch_changes_nothing(spark):
-    from plantpulse.streaming.changelog import changelog_writer, read_latest
+    from plantpulse.streaming.changelog import changelog_writer, compact, read_latest
 
     root = tempfile.mkdtemp(prefix="run-")
     write = changelog_writer(f"{root}/t")
@@ -92,7 +94,11 @@ def test_changelog_replay_of_a_batch_changes_nothing(spark):
     write(second, 1)  # a replayed micro-batch after a failure
     got = sorted(tuple(r) for r in read_latest(spark, f"{root}/t", ["k"]).collect())
     assert got == [("M001", 7), ("M002", 5)]
-    assert spark.read.parquet(f"{root}/t").count() == 3
+    compact(spark, f"{root}/t", f"{root}/compacted", ["k"])
+    assert spark.read.parquet(f"{root}/compacted").count() == 2
+    changelog_writer(f"{root}/compacted")(spark.createDataFrame([("M002", 1)], "k string, n long"), 2)
+    got = sorted(tuple(r) for r in read_latest(spark, f"{root}/compacted", ["k"]).collect())
+    assert got == [("M001", 7), ("M002", 1)]
 
 
 def test_empty_feed_reads_as_an_empty_table(spark, tmp_path):
@@ -103,3 +109,25 @@ def test_empty_feed_reads_as_an_empty_table(spark, tmp_path):
     paths = f"{tmp_path}/landing", f"{tmp_path}/table", f"{tmp_path}/checkpoint"
     production.run_machine_day_kpis(spark, *paths)
     assert production.read_machine_day_kpis(spark, paths[1]).count() == 0
+    alerts = f"{tmp_path}/alerts"
+    production.run_downtime_alerts(spark, paths[0], alerts, f"{tmp_path}/alerts-checkpoint")
+    assert production.read_downtime_alerts(spark, alerts).count() == 0
+
+
+def test_downtime_alerts_follow_late_records(spark, tmp_path):
+    from plantpulse.schemas import PRODUCTION_RECORDS
+
+    # made-up records: a late one lifts M001 above the threshold and takes M002 below it
+    def land(rows, name):
+        df = spark.createDataFrame(rows, "machine_id string, planned_time_min double, downtime_min double")
+        for field in PRODUCTION_RECORDS.fields:
+            if field.name not in df.columns:
+                value = F.lit("2023-05-01") if field.name == "shift_date" else F.lit(None)
+                df = df.withColumn(field.name, value.cast(field.dataType))
+        df.select(*PRODUCTION_RECORDS.fieldNames()).write.parquet(f"{tmp_path}/in/{name}")
+        production_streams.run_downtime_alerts(spark, f"{tmp_path}/in", f"{tmp_path}/t", f"{tmp_path}/cp")
+        alerts = production_streams.read_downtime_alerts(spark, f"{tmp_path}/t").collect()
+        return {r.machine_id: (r.downtime_pct, r.records) for r in alerts}
+
+    assert land([("M001", 480.0, 48.0), ("M002", 480.0, 96.0)], "a") == {"M002": (0.2, 1)}
+    assert land([("M001", 480.0, 144.0), ("M002", 480.0, 0.0), (None, 480.0, 480.0)], "b") == {"M001": (0.2, 2)}

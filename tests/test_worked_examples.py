@@ -169,5 +169,5 @@ def test_csv_columns_are_found_by_header(spark, tmp_path):
 def test_load_keeps_its_checks(spark, machines, tmp_path):
     records = production(spark, [(None, "2023-01-10", 50.0, 25), ("M1", "2023-01-11", 150.0, 25)])
     star_schema.load_star_schema(spark, records, machines, str(tmp_path))
-    stored = spark.read.parquet(f"{tmp_path}/{star_schema.LOAD_CHECKS}").collect()
+    stored = spark.read.parquet(f"{star_schema.latest_load(spark, str(tmp_path))}/{star_schema.LOAD_CHECKS}").collect()
     assert [tuple(r) for r in stored] == [(1, 1)]
