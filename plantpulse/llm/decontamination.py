@@ -3,8 +3,10 @@
 Only words of the benchmark can tell, so each text is reduced to those once, with their
 places. Passages of it are TF-IDF vectors over these words. A randomised singular value
 decomposition, summed up over all tasks, finds the few dimensions in which passages vary
-most; there each passage is compared with every benchmark piece by cosine. What comes
-close is checked by the longest common subsequence of words and by the item's answer.
+most; there each passage is compared with every benchmark piece by cosine. An item that
+stands in much of the corpus shapes these dimensions itself and no longer stands out in
+them, so pieces are also looked up by pairs of neighbouring words. What comes close is
+checked by the longest common subsequence of words and by the item's answer.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.llm.storage import staged
-from plantpulse.llm.words import distinct, split_words
+from plantpulse.llm.words import distinct, mix, split_words
 
 # Passages are twice as long as a stride. Items are cut into pieces of a stride at most,
 # so that each piece lies within one passage.
@@ -28,7 +30,7 @@ DIMENSIONS = 96
 OVERSAMPLED = 8
 COSINE = 0.3
 WEIGHT = 0.5  # of a piece, that a passage must hold at least
-FREQUENT_SHARE = 0.02  # words in more passages than this carry no weight
+PAIRS = 16  # of neighbouring words that a piece is looked up by, the benchmark's rarest first
 
 SHARE = 0.6  # of an item's words that a reworded copy has in common with it, in order
 SURE_SHARE = 0.9  # from here on the answer isn't checked
@@ -72,6 +74,51 @@ def _pieces(texts: list[str], answers: list[str | None]) -> Pieces:
     return Pieces(vocabulary, pieces, items, [len(w) for w in texts_words], [number(a) for a in answer_words])
 
 
+def _pairs(pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of neighbouring words to look pieces up by, sorted, with their piece and place in it.
+
+    A piece of a single word has that word as its pair, whatever follows.
+    """
+    size = len(pieces.vocabulary)
+    keys = np.concatenate([p[:-1] * size + p[1:] if len(p) > 1 else p + size * size for p in pieces.words])
+    counts = [max(len(p) - 1, 1) for p in pieces.words]
+    owners = np.repeat(np.arange(len(counts)), counts)
+    firsts = np.cumsum([0, *counts[:-1]])
+    places = np.arange(len(keys)) - firsts[owners]
+    _, number, times = np.unique(keys, return_inverse=True, return_counts=True)
+    order = np.lexsort((mix(keys.astype(np.uint64)), times[number], owners))
+    used = order[np.arange(len(keys)) - firsts[owners[order]] < PAIRS]
+    used = used[np.argsort(keys[used], kind="stable")]
+    return keys[used], owners[used], places[used]
+
+
+def _look_up(pairs, size: int, least: np.ndarray, words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Strides in which pieces begin, told by two of their pairs about as far apart as there.
+
+    ``at`` has the text and place of each word, ``least`` how many pairs each piece needs.
+    """
+    keys, owners, places = pairs
+    maybe = np.zeros(1 << 20, bool)
+    maybe[keys & 0xFFFFF] = True
+    own = words[:-1].astype(np.int64) * size + words[1:]
+    next_to = np.flatnonzero((at[1:] == at[:-1] + 1) & maybe[own & 0xFFFFF])
+    single = np.flatnonzero(np.isin(words, keys[keys >= size * size] - size * size))
+    own = np.concatenate([own[next_to], words[single] + size * size])
+    begins = at[np.concatenate([next_to, single])]
+    first, last = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
+    times = last - first
+    hit = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+    piece = owners[hit]
+    text, place = np.repeat(begins >> 32, times), np.repeat(begins & 0xFFFFFFFF, times)
+    begin = text << 32 | np.maximum(place - places[hit], 0)
+    order = np.lexsort((begin, piece))
+    piece, begin = piece[order], begin[order]
+    near = (piece[1:] == piece[:-1]) & (begin[1:] - begin[:-1] <= STRIDE // 2)
+    sure = np.concatenate([near, [False]])[: len(piece)] | (least[piece] < 2)
+    piece, begin = piece[sure], begin[sure]
+    return begin >> 32 << 32 | (begin & 0xFFFFFFFF) // STRIDE, piece
+
+
 def _reduce(shared):
     """Texts as the benchmark's words in them: their numbers and places."""
 
@@ -99,14 +146,14 @@ def _reduce(shared):
 
 
 def _blocks(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a batch with their text, and where each stride of a text begins and lies."""
+    """Words of a batch with their text and place, and where each stride of a text begins and lies."""
     sizes = np.diff(batch.column(1).offsets.to_numpy())
     words = batch.column(1).flatten().to_numpy()
     places = batch.column(2).flatten().to_numpy()
-    text = np.repeat(np.arange(len(batch)), sizes)
-    block = text.astype(np.int64) << 32 | places // STRIDE
+    text = np.repeat(np.arange(len(batch)), sizes).astype(np.int64) << 32
+    block = text | places // STRIDE
     firsts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])) if len(block) else np.zeros(0, np.int64)
-    return words, text, block, firsts
+    return words, text | places, block, firsts
 
 
 def _once(words: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -198,10 +245,12 @@ def _search(shared, cosine: float):
         wanted = (wanted / sizes[:, None]).T
         heavy = latent.any(axis=1)
         masks = [_mask(p) for p in pieces.words]
+        pairs = _pairs(pieces)
+        least = np.array([len(p) - 1 for p in pieces.words])
         for batch in batches:
-            words, text, block, _ = _blocks(batch)
+            words, at, block, _ = _blocks(batch)
             kept = np.flatnonzero(heavy[words])
-            found = []
+            found = [_look_up(pairs, len(pieces.vocabulary), least, words, at)] if len(words) else []
             for part in np.array_split(kept, len(kept) // 50_000 + 1) if len(kept) else []:
                 w, own, firsts = _once(words[part], block[part])
                 sums = np.add.reduceat(latent[w], firsts, axis=0)
@@ -217,6 +266,7 @@ def _search(shared, cosine: float):
             if not found:
                 continue
             strides, numbers = map(np.concatenate, zip(*found, strict=True))
+            strides, numbers = np.unique(np.stack([strides, numbers]), axis=1)
             # A piece may begin in the stride before, as words without weight tell nothing.
             begins = np.searchsorted(block, strides - (strides & 0xFFFFFFFF > 0))
             ends = np.searchsorted(block, strides + 2)
@@ -255,7 +305,7 @@ def _find_block(docs: DataFrame, items: list, share: float) -> DataFrame:
     for row in reduced.mapInArrow(_count_blocks(size), "word long, n long").groupBy("word").sum("n").collect():
         counts[row[0]] = row[1]
     blocks, counts = counts[-1], counts[:-1]
-    weights = np.where((counts > 0) & (counts <= max(FREQUENT_SHARE * blocks, 20)), np.log((1 + blocks) / (1 + counts)) + 1, 0)
+    weights = np.where(counts > 0, np.log((1 + blocks) / (1 + counts)) + 1, 0)
     weights = weights.astype(np.float32)
     columns = min(DIMENSIONS + OVERSAMPLED, size)
     sums = reduced.mapInArrow(_sketch(spark.sparkContext.broadcast((weights, columns))), "word long, sums binary")

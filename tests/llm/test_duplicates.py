@@ -70,3 +70,11 @@ def test_benchmark_items_are_found_whole_and_reworded(spark):
     benchmark = spark.createDataFrame([*enumerate(items), (99, None)], "item_id long, text string")
     found = find_benchmark_copies(frame(spark, texts), benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(3, 2), (4, 3)}
+
+
+def test_a_benchmark_item_that_most_texts_hold_is_found_in_each(spark):
+    items = [sentence(i, 40) for i in range(5)]
+    texts = [f"{sentence(100 + i, 50 + i)} {items[1] if i % 3 else ''} {sentence(300 + i, 40)}" for i in range(90)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = find_benchmark_copies(frame(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 1) for i in range(90) if i % 3}
