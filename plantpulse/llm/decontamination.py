@@ -48,6 +48,7 @@ class Pieces:
     vocabulary: np.ndarray  # sorted hashes
     words: list[np.ndarray]  # of each piece
     items: list[int]  # number of each piece's item
+    begins: list[int]  # place of each piece in its item
     sizes: list[int]  # words of each item
     answers: list[np.ndarray]  # of each item
 
@@ -65,13 +66,16 @@ def _pieces(texts: list[str], answers: list[str | None]) -> Pieces:
     answer_words = [a if len(a) else t[-ANSWER_WORDS:] for a, t in zip(answer_words, texts_words)]
     vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *texts_words, *answer_words]))
     number = lambda words: np.searchsorted(vocabulary, words)
-    pieces, items = [], []
+    pieces, items, begins = [], [], []
     for i, words in enumerate(texts_words):
         if len(words):
+            begin = 0
             for part in np.array_split(number(words), -(-len(words) // STRIDE)):
                 pieces.append(part)
                 items.append(i)
-    return Pieces(vocabulary, pieces, items, [len(w) for w in texts_words], [number(a) for a in answer_words])
+                begins.append(begin)
+                begin += len(part)
+    return Pieces(vocabulary, pieces, items, begins, [len(w) for w in texts_words], [number(a) for a in answer_words])
 
 
 def _pairs(pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -235,8 +239,12 @@ def _common(mask: tuple[int, dict[int, int]], words: list[int]) -> int:
     return size - row.bit_count()
 
 
-def _search(shared, cosine: float):
-    """Pieces near a passage: the words in common, and whether the answer is there."""
+def _search(shared, cosine: float, share: float):
+    """Items in texts, with the share of their words in common.
+
+    Wherever a piece is near a passage, the whole item is compared with the words around
+    it. Pieces that lie apart in the text add up, too.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, latent = shared.value
@@ -245,6 +253,11 @@ def _search(shared, cosine: float):
         wanted = (wanted / sizes[:, None]).T
         heavy = latent.any(axis=1)
         masks = [_mask(p) for p in pieces.words]
+        wholes: dict[int, list[np.ndarray]] = {}
+        for item, piece in zip(pieces.items, pieces.words):
+            wholes.setdefault(item, []).append(piece)
+        whole_masks = {i: _mask(np.concatenate(parts)) for i, parts in wholes.items() if len(parts) > 1}
+        answer_masks = [_mask(a) for a in pieces.answers]
         pairs = _pairs(pieces)
         least = np.array([len(p) - 1 for p in pieces.words])
         for batch in batches:
@@ -267,23 +280,40 @@ def _search(shared, cosine: float):
                 continue
             strides, numbers = map(np.concatenate, zip(*found, strict=True))
             strides, numbers = np.unique(np.stack([strides, numbers]), axis=1)
+            begins = np.array(pieces.begins)[numbers]
+            rest = np.array(pieces.sizes)[np.array(pieces.items)[numbers]] - begins
             # A piece may begin in the stride before, as words without weight tell nothing.
-            begins = np.searchsorted(block, strides - (strides & 0xFFFFFFFF > 0))
-            ends = np.searchsorted(block, strides + 2)
-            out = []
-            for start, piece, a, b in zip(strides.tolist(), numbers.tolist(), begins.tolist(), ends.tolist(), strict=True):
+            first = (strides & 0xFFFFFFFF) * STRIDE - STRIDE
+            text = strides >> 32 << 32
+            around = (first, first + 3 * STRIDE, first - begins, first + 3 * STRIDE + rest)
+            ends = [np.searchsorted(at, text + np.maximum(place, 0)).tolist() for place in around]
+            parts: dict[tuple[int, int], dict[int, int]] = {}
+            best: dict[tuple[int, int], int] = {}
+            answered = set()
+            for row, piece, a, b, c, d in zip((strides >> 32).tolist(), numbers.tolist(), *ends, strict=True):
                 near = words[a:b].tolist()
                 common = _common(masks[piece], near)
-                if common >= LEAST_SHARE * len(pieces.words[piece]):
-                    item = pieces.items[piece]
-                    answer = pieces.answers[item]
-                    answered = _common(_mask(answer), near) >= ANSWER_SHARE * len(answer)
-                    out.append((start >> 32, item, piece, common, answered))
+                item = pieces.items[piece]
+                key = row, item
+                if common < LEAST_SHARE * len(pieces.words[piece]):
+                    continue
+                of_item = parts.setdefault(key, {})
+                of_item[piece] = max(common, of_item.get(piece, 0))
+                if item in whole_masks:
+                    near = words[c:d].tolist()
+                    best[key] = max(best.get(key, 0), _common(whole_masks[item], near))
+                if key not in answered and _common(answer_masks[item], near) >= ANSWER_SHARE * len(pieces.answers[item]):
+                    answered.add(key)
+            out = []
+            for key, of_item in parts.items():
+                held = max(best.get(key, 0), sum(of_item.values())) / pieces.sizes[key[1]]
+                if held >= SURE_SHARE or held >= share and key in answered:
+                    out.append((*key, held))
             if out:
-                rows, items, numbers, common, answered = zip(*out)
+                rows, items, shares = zip(*out)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows)), pa.array(items, pa.int32()), pa.array(numbers, pa.int32()), pa.array(common, pa.int32()), pa.array(answered)],
-                    ["id", "item", "piece", "common", "answered"],
+                    [batch.column(0).take(pa.array(rows)), pa.array(items, pa.int32()), pa.array(shares, pa.float64())],
+                    ["id", "item", "share"],
                 )
 
     return run
@@ -320,17 +350,10 @@ def _find_block(docs: DataFrame, items: list, share: float) -> DataFrame:
     rank = min(DIMENSIONS, int((values > 1e-6 * values[0]).sum()))
     latent = weights[:, None] * left[:, :rank] / np.maximum(values[:rank], 1e-30)
     found = reduced.mapInArrow(
-        _search(spark.sparkContext.broadcast((pieces, latent.astype(np.float32))), COSINE),
-        "id long, item int, piece int, common int, answered boolean",
-    )
-    sizes = F.element_at(F.array(*map(F.lit, pieces.sizes)), F.col("item") + 1)
-    best = found.groupBy("id", "item", "piece").agg(F.max("common").alias("common"), F.max("answered").alias("answered"))
-    return (
-        best.groupBy("id", "item")
-        .agg((F.sum("common") / F.first(sizes)).alias("share"), F.max("answered").alias("answered"))
-        .where((F.col("share") >= SURE_SHARE) | (F.col("share") >= share) & F.col("answered"))
-        .select("id", "item", "share")
+        _search(spark.sparkContext.broadcast((pieces, latent.astype(np.float32))), COSINE, share),
+        "id long, item int, share double",
     )
+    return found.groupBy("id", "item").agg(F.max("share").alias("share"))
 
 
 def find_benchmark_copies(

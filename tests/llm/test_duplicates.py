@@ -78,3 +78,12 @@ def test_a_benchmark_item_that_most_texts_hold_is_found_in_each(spark):
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     found = find_benchmark_copies(frame(spark, texts), benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 1) for i in range(90) if i % 3}
+
+
+def test_a_copy_with_one_half_heavily_reworded_is_found(spark):
+    items = [sentence(i, 40) for i in range(5)]
+    words = items[2].split()
+    words[20:35] = [f"other{i}" for i in range(15)]
+    texts = [f"{sentence(50 + i, 100)} {' '.join(words) if i == 7 else ''} {sentence(80 + i, 90)}" for i in range(20)]
+    found = find_benchmark_copies(frame(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert [(r["doc_id"], r["item_id"], r["share"]) for r in found.collect()] == [(7, 2, 25 / 40)]
