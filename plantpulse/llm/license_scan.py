@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-import json
 import re
+from bisect import bisect
+from collections.abc import Callable
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
@@ -51,20 +53,12 @@ TEMPLATES = (
 )
 
 
-def _words(text: Column) -> Column:
-    """Words of a text in lower case; everything but letters and digits separates them."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+_WORD = re.compile(r"[^\W_]+")
 
 
-def _bigrams(words: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
-    n = F.size(words)
-    pairs = F.zip_with(
-        F.slice(words, F.lit(1), F.greatest(n - 1, F.lit(0))),
-        F.slice(words, F.lit(2), F.greatest(n - 1, F.lit(0))),
-        lambda a, b: F.concat_ws(" ", a, b),
-    )
-    return F.array_distinct(pairs)
+def _bigrams(text: str) -> list[str]:
+    """Pairs of neighbouring words in lower case; all but letters and digits separates words."""
+    return [f"{a} {b}" for a, b in pairwise(_WORD.findall(text.lower()))]
 
 
 def _telling_words(grams: list[str], ratio: float) -> set[str]:
@@ -82,6 +76,50 @@ def _telling_words(grams: list[str], ratio: float) -> set[str]:
     return words
 
 
+def _matcher(templates: list[tuple[str, list[str]]], threshold: float) -> Callable[[str], list[tuple[int, str, float]]]:
+    """A function from a text to the line, licence and score of each notice in it."""
+    known = [(name, set(grams), len(grams)) for name, grams in templates]
+    ratio = threshold / (2 - threshold)
+
+    def find(text):
+        words, line_of = [], []
+        spans = set()
+        for number, line in enumerate(text.split("\n"), 1):
+            own = _WORD.findall(line.lower())
+            if len(own) > 1:
+                spans.add((len(words), len(words) + len(own) - 1))
+            words += own
+            line_of += [number] * len(own)
+        grams = [f"{a} {b}" for a, b in pairwise(words)]
+        spans.add((0, len(grams)))
+        found: dict[str, list[tuple[int, float, int, int]]] = {}
+        for name, wanted, length in known:
+            least = ratio * len(wanted) - 1e-9
+            hits = [0, *accumulate(gram in wanted for gram in grams)]
+            if hits[-1] < least:
+                continue
+            windows = {(a, a + length) for a in range(len(grams) - length + 1) if hits[a + length] - hits[a] >= least}
+            for a, b in windows | {(a, b) for a, b in spans if hits[b] - hits[a] >= least}:
+                held = set(grams[a:b])
+                shared = len(held & wanted)
+                score = 2 * shared / (len(held) + len(wanted))
+                if score >= threshold:
+                    found.setdefault(name, []).append((-shared, -score, a, b))
+        best: dict[tuple[int, str], float] = {}
+        for name, passages in found.items():
+            taken: list[tuple[int, int]] = []
+            for _, score, a, b in sorted(passages):
+                at = bisect(taken, (a, b))
+                if (at and taken[at - 1][1] > a) or (at < len(taken) and taken[at][0] < b):
+                    continue
+                taken.insert(at, (a, b))
+                key = line_of[a], name
+                best[key] = max(best.get(key, 0.0), -score)
+        return [(line, name, score) for (line, name), score in sorted(best.items())]
+
+    return find
+
+
 def find_licenses(
     df: DataFrame,
     text: str = "text",
@@ -89,78 +127,28 @@ def find_licenses(
     templates: tuple[tuple[str, str], ...] = TEMPLATES,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """One row per passage and licence whose wording matches a template.
+    """One row per notice whose wording matches a licence's template.
 
-    A passage is a line of a text, or the whole text. ``into`` holds the passage's
-    ``line`` (0 for the whole text, else counted from 1), the ``license`` and the
-    best ``score`` among its templates: twice the shared word bigrams over the sum
-    of both counts. As that score can't exceed what the smaller count allows,
-    templates much shorter or longer than the passage are never compared. Texts without
-    any of the templates' telling words can't match and are set aside first.
+    Each template is compared with every stretch of its own length in the text, across
+    line breaks, and with each line and the whole text. ``into`` holds the ``line`` on
+    which the notice begins, counted from 1, the ``license`` and the ``score``: twice the
+    shared word bigrams over the sum of both counts. Where passages of one licence
+    overlap, the one that shares most with its template stands for them; a line has one
+    row per licence. Texts without any of the templates' telling words can't match and
+    are set aside first.
 
     Texts without a match, null and empty texts give no row. Other columns pass
     through; a column named ``into`` is replaced.
     """
-    spark = df.sparkSession
-    table = (
-        spark.createDataFrame(list(templates), "license string, text string")
-        .select("license", _bigrams(_words(F.col("text"))).alias("grams"))
-        .where(F.size("grams") > 0)
-        .collect()
-    )
+    table = [(name, grams) for name, wording in templates if (grams := _bigrams(wording))]
     if not table:
         raise ValueError("no template has two words")
-    sizes = [len(row["grams"]) for row in table]
     ratio = threshold / (2 - threshold)
-    known = F.from_json(
-        F.lit(json.dumps([row.asDict() | {"size": len(row["grams"])} for row in table])),
-        "array<struct<license:string,grams:array<string>,size:int>>",
-    )
-    telling = set().union(*(_telling_words(row["grams"], ratio) for row in table))
+    telling = set().union(*(_telling_words(sorted(set(grams)), ratio) for _, grams in table))
     any_telling = "|".join(re.escape(w) for w in sorted(telling))
     may_match = F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{any_telling})(?![\p{{L}}\p{{N}}])")
-
-    body = F.coalesce(F.col(text), F.lit(""))
-    lines = F.transform(
-        F.split(body, "\n"), lambda line, i: F.struct((i + 1).alias("line"), line.alias("text"))
-    )
-    whole = F.struct(F.lit(0).alias("line"), body.alias("text"))
-    passages = F.when(body.contains("\n"), F.concat(F.array(whole), lines)).otherwise(lines)
-    # A template of n bigrams has n + 1 words or more, as each bigram counts once.
-    least = int(min(sizes) * ratio)
-    long_enough = F.filter(passages, lambda p: F.char_length(p["text"]) > 2 * least)
-
-    rows = df.where(may_match).withColumn(into, F.explode(long_enough))
-    p = F.col(into)
-    rows = rows.withColumn(into, F.struct(p["line"].alias("line"), _words(p["text"]).alias("words")))
-    rows = rows.where(F.size(p["words"]) > least)
-    rows = rows.withColumn(
-        into, F.struct(p["line"].alias("line"), _bigrams(p["words"]).alias("grams"))
-    ).where(F.size(p["grams"]).between(least, int(max(sizes) / ratio) + 1))
-
-    size = F.size(p["grams"])
-    near = F.filter(known, lambda t: (size >= t["size"] * ratio) & (size * ratio <= t["size"]))
-    scored = F.transform(
-        near,
-        lambda t: F.struct(
-            t["license"].alias("license"),
-            (2.0 * F.size(F.array_intersect(p["grams"], t["grams"])) / (size + t["size"])).alias(
-                "score"
-            ),
-        ),
-    )
-    hits = F.filter(scored, lambda s: s["score"] >= threshold)
-    best = F.transform(
-        F.array_distinct(F.transform(hits, lambda h: h["license"])),
-        lambda name: F.struct(
-            p["line"].alias("line"),
-            name.alias("license"),
-            F.array_max(
-                F.transform(F.filter(hits, lambda h: h["license"] == name), lambda h: h["score"])
-            ).alias("score"),
-        ),
-    )
-    return rows.withColumn(into, F.explode(best))
+    find = F.udf(_matcher(table, threshold), "array<struct<line:int,license:string,score:double>>")
+    return df.where(may_match).withColumn(into, F.explode(find(F.col(text))))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
