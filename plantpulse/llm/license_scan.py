@@ -12,6 +12,23 @@ from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
 
+GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {0} as published by the Free Software Foundation, either version {1} of the "
+    "License, or (at your option) any later version. This program is distributed in the hope "
+    "that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. You "
+    "should have received a copy of the GNU {0} along with this program. If not, see "
+    "<https://www.gnu.org/licenses/>."
+)
+GNU_LICENSES = (
+    ("GPL-2.0-or-later", "General Public License", "2"),
+    ("GPL-3.0-or-later", "General Public License", "3"),
+    ("LGPL-2.1-or-later", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0-or-later", "Lesser General Public License", "3"),
+    ("AGPL-3.0-or-later", "Affero General Public License", "3"),
+)
+
 # Notices by SPDX identifier, in the wording that their licences recommend.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -50,6 +67,98 @@ TEMPLATES = (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
+    # The standard paragraphs in full.
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        'software and associated documentation files (the "Software"), to deal in the '
+        "Software without restriction, including without limitation the rights to use, copy, "
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
+        "and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions:",
+    ),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+        'software and associated documentation files (the "Software"), to deal in the '
+        "Software without restriction, including without limitation the rights to use, copy, "
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
+        "and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions: The above copyright notice and this permission notice shall be "
+        "included in all copies or substantial portions of the Software. THE SOFTWARE IS "
+        'PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT '
+        "NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE "
+        "AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE "
+        "FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+        "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR "
+        "OTHER DEALINGS IN THE SOFTWARE.",
+    ),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met: 1. Redistributions of "
+        "source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer. 2. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution. 3. Neither the "
+        "name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written "
+        "permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND "
+        "ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED "
+        "WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. "
+        "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+        "INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED "
+        "TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR "
+        "BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN "
+        "CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN "
+        "ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
+        "DAMAGE.",
+    ),
+    (
+        "BSD-2-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met: 1. Redistributions of "
+        "source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer. 2. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the "
+        "documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND "
+        "ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED "
+        "WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. "
+        "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+        "INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED "
+        "TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR "
+        "BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN "
+        "CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN "
+        "ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
+        "DAMAGE.",
+    ),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
+        "file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or "
+        "agreed to in writing, software distributed under the License is distributed on an "
+        '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or '
+        "implied. See the License for the specific language governing permissions and "
+        "limitations under the License.",
+    ),
+    *(
+        (name, GNU_NOTICE[:end].format(license, version))
+        for name, license, version in GNU_LICENSES
+        for end in (GNU_NOTICE.index(" This program is distributed"), None)
+    ),
+    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2"),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. "
+        "If a copy of the MPL was not distributed with this file, You can obtain one at "
+        "https://mozilla.org/MPL/2.0/.",
+    ),
+    (
+        "CC-BY-NC-4.0",
+        "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 "
+        "International License.",
+    ),
 )
 
 
@@ -92,7 +201,7 @@ def _matcher(templates: list[tuple[str, list[str]]], threshold: float) -> Callab
             line_of += [number] * len(own)
         grams = [f"{a} {b}" for a, b in pairwise(words)]
         spans.add((0, len(grams)))
-        found: dict[str, list[tuple[int, float, int, int]]] = {}
+        found = []
         for name, wanted, length in known:
             least = ratio * len(wanted) - 1e-9
             hits = [0, *accumulate(gram in wanted for gram in grams)]
@@ -104,17 +213,17 @@ def _matcher(templates: list[tuple[str, list[str]]], threshold: float) -> Callab
                 shared = len(held & wanted)
                 score = 2 * shared / (len(held) + len(wanted))
                 if score >= threshold:
-                    found.setdefault(name, []).append((-shared, -score, a, b))
+                    first = next(i for i in range(a, b) if grams[i] in wanted)
+                    found.append((-shared, -score, a, b, name, line_of[first]))
         best: dict[tuple[int, str], float] = {}
-        for name, passages in found.items():
-            taken: list[tuple[int, int]] = []
-            for _, score, a, b in sorted(passages):
-                at = bisect(taken, (a, b))
-                if (at and taken[at - 1][1] > a) or (at < len(taken) and taken[at][0] < b):
-                    continue
-                taken.insert(at, (a, b))
-                key = line_of[a], name
-                best[key] = max(best.get(key, 0.0), -score)
+        taken: list[tuple[int, int]] = []
+        for _, score, a, b, name, line in sorted(found):
+            at = bisect(taken, (a, b))
+            if (at and taken[at - 1][1] > a) or (at < len(taken) and taken[at][0] < b):
+                continue
+            taken.insert(at, (a, b))
+            key = line, name
+            best[key] = max(best.get(key, 0.0), -score)
         return [(line, name, score) for (line, name), score in sorted(best.items())]
 
     return find
@@ -132,9 +241,9 @@ def find_licenses(
     Each template is compared with every stretch of its own length in the text, across
     line breaks, and with each line and the whole text. ``into`` holds the ``line`` on
     which the notice begins, counted from 1, the ``license`` and the ``score``: twice the
-    shared word bigrams over the sum of both counts. Where passages of one licence
-    overlap, the one that shares most with its template stands for them; a line has one
-    row per licence. Texts without any of the templates' telling words can't match and
+    shared word bigrams over the sum of both counts. Where passages
+    overlap, the one that shares most with its template stands for them, so that licences of
+    similar wording are told apart; a line has one row per licence. Texts without any of the templates' telling words can't match and
     are set aside first.
 
     Texts without a match, null and empty texts give no row. Other columns pass
