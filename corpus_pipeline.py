@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from plantpulse.llm.bpe import VOCABULARY, encode_texts, read_definition
 from plantpulse.llm.decontamination import find_benchmark_copies
 from plantpulse.llm.line_dedup import remove_repeated_lines
-from plantpulse.llm.quality_classifier import fit_on_labels, with_quality_score
+from plantpulse.llm.quality_classifier import LEAST_SCORE, fit_on_labels, with_quality_score
 from plantpulse.llm.simhash import near_duplicates
 from plantpulse.llm.storage import staged
 
-# Documents below this chance of good quality are rejected.
-LEAST_SCORE = 0.5
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts.

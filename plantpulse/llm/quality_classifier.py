@@ -159,6 +159,10 @@ def with_quality_score(
     return df.withColumn(into, score(F.col(text).cast("string")))
 
 
+# Texts with a lower score count as bad.
+LEAST_SCORE = 0.7
+
+
 def _is_held_out(doc_id: Column) -> Column:
     """A quarter of the documents, whose labels are never learnt from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
@@ -183,5 +187,5 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         _is_held_out(F.col("doc_id")).alias("held_out"),
         "score",
-        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from plantpulse.llm.bpe import VOCABULARY, decode_tokens, encode_texts, read_definition
+import corpus_pipeline
 from plantpulse.llm.language_model import STRENGTH, score_texts
 from plantpulse.llm.ngram_trie import MonotoneSequence
 from plantpulse.llm.quality_classifier import document_scores
@@ -96,3 +97,11 @@ def test_quality_classifier_on_held_out_labels(spark, sf001):
     rows = document_scores(spark, sf001).where("held_out").join(labels, "doc_id").collect()
     right = sum(r["predicted"] == r["quality"] for r in rows)
     assert right >= 0.9 * len(rows)
+
+
+def test_the_corpus_keeps_what_the_classifier_calls_good(spark, sf001, monkeypatch):
+    scored = lambda docs, model, into: docs.withColumn(into, F.col("doc_id") / 10)
+    monkeypatch.setattr(corpus_pipeline, "with_quality_score", scored)
+    monkeypatch.setattr(corpus_pipeline, "fit_on_labels", lambda docs, labels: None)
+    kept = corpus_pipeline.keep_good_quality(spark, spark.range(10).withColumnRenamed("id", "doc_id"), sf001)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [7, 8, 9]
