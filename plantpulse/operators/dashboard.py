@@ -26,6 +26,7 @@ from plantpulse.functions.calendar import calendar_columns
 from plantpulse.operators.prepare import (
     Slicers,
     apply_slicers,
+    prune_months,
     sliced_star,
     star_join,
 )
@@ -122,9 +123,14 @@ def kpis_by_grain(
     ``measures`` picks a subset by name (records, availability, performance,
     quality, oee, defect_rate, total_downtime, downtime_pct, total_units,
     failure_count); by default all are computed in the same aggregate.
+    ``mom_change`` can be asked for as well: the OEE change of the group's latest
+    month against the month before, at any grain but the month itself.
     """
-    rows, weight = _kept(production, machines, slicers, cube)
-    available = m.dashboard_measure_columns(weight)
+    if measures is not None and "mom_change" in measures:
+        rows, available = _monthly_kpis(production, machines, by, slicers, cube), _monthly_measures()
+    else:
+        rows, weight = _kept(production, machines, slicers, cube)
+        available = m.dashboard_measure_columns(weight)
     names = list(available) if measures is None else list(measures)
     unknown = [x for x in names if x not in available]
     if unknown:
@@ -357,6 +363,8 @@ def _monthly_kpis(
     if "month" in by:
         raise ValueError("a month can't be compared within itself: leave it out of by")
     s = slicers or Slicers()
+    if production is not None:
+        production = prune_months(production, s.whole_months(before=1))
     rows, weight = _kept(production, machines, s, cube, with_dates=False)
     day, chosen = F.col("shift_date"), F.lit(True)
     if s.date_from is not None:
@@ -374,6 +382,7 @@ def _monthly_kpis(
         F.sum(F.when(chosen, count)).alias(CUBE_WEIGHT),
         *[m.minutes_sum(F.when(chosen, F.col(c))).alias(c) for c in minutes],
         *[F.sum(F.when(chosen, F.col(c))).alias(c) for c in ("units_produced", "defects")],
+        F.sum(F.when(chosen & (F.col("failure_type") != ""), count)).alias("failures"),
     )
     months = Window.partitionBy(*by).orderBy("month")
     follows = F.lag("month").over(months) == F.add_months("month", -1)
@@ -386,6 +395,14 @@ def _monthly_kpis(
     )
 
 
+def _monthly_measures() -> dict[str, Column]:
+    """The dashboard's measures and the latest monthly change, over monthly sums."""
+    measures = m.dashboard_measure_columns(CUBE_WEIGHT)
+    measures["failure_count"] = F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint")
+    measures["mom_change"] = F.max_by("mom_change", "month")
+    return measures
+
+
 def mom_oee_change(
     production: DataFrame | None,
     machines: DataFrame | None,
@@ -420,14 +437,19 @@ def kpi_targets(
     kept rows.  ``by`` gives each group its own rows; ``targets`` holds (KPI,
     at_least, at_most or above, target).
     """
-    available = m.dashboard_measure_columns(CUBE_WEIGHT)
-    del available["failure_count"]  # the monthly sums don't carry failure types
-    available["mom_change"] = F.max_by("mom_change", "month")
+    available = _monthly_measures()
     unknown = [kpi for kpi, _, _ in targets if kpi not in available]
     if unknown:
         raise ValueError(f"no targets for {unknown}")
     monthly = _monthly_kpis(production, machines, by, slicers, cube)
     totals = monthly.groupBy(*by).agg(*[available[kpi].alias(kpi) for kpi in dict.fromkeys(t[0] for t in targets)])
+    return with_target_flags(totals, by, targets)
+
+
+def with_target_flags(
+    kpis: DataFrame, by: Sequence[str], targets: Sequence[tuple[str, str, float]]
+) -> DataFrame:
+    """One row per KPI column and target, with a met/missed flag; ``by`` columns stay."""
     entries = [
         F.struct(
             F.lit(kpi).alias("kpi"),
@@ -442,7 +464,7 @@ def kpi_targets(
         .when(F.col("direction") == "at_most", F.col("value") <= F.col("target"))
         .otherwise(F.col("value") > F.col("target"))
     )
-    return totals.select(*by, F.inline(F.array(*entries))).withColumn("meets", meets)
+    return kpis.select(*by, F.inline(F.array(*entries))).withColumn("meets", meets)
 
 
 # ---------------------------------------------------------------------------

@@ -5,7 +5,7 @@ star join, row-level KPIs and the dashboard's cleaning step.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +75,17 @@ class Slicers:
     def has_machine_filter(self) -> bool:
         return self.sections is not None or self.machine_types is not None
 
+    def whole_months(self, before: int = 0) -> Slicers:
+        """The same slicers with dates widened to whole months, and ``before`` more months first."""
+        first, last = self.date_from, self.date_to
+        if first is not None:
+            first = _month_start(first)
+            for _ in range(before):
+                first = _month_start(first - dt.timedelta(days=1))
+        if last is not None:
+            last = _month_start(_month_start(last) + dt.timedelta(days=31)) - dt.timedelta(days=1)
+        return replace(self, date_from=first, date_to=last)
+
     def date_condition(self) -> Column | None:
         conds = []
         if self.date_from is not None:
@@ -99,6 +110,10 @@ class Slicers:
         return _and(conds)
 
 
+def _month_start(day: dt.date | str) -> dt.date:
+    return dt.date.fromisoformat(str(day)).replace(day=1)
+
+
 def _and(conds: list[Column]) -> Column | None:
     if not conds:
         return None
@@ -170,7 +185,8 @@ def slice_fact(
         if s.machine_types is not None:
             dim = dim.where(F.col("machine_type").isin(list(s.machine_types)))
         out = out.join(dim.select("machine_id"), on="machine_id", how="left_semi")
-    return out.select(*PRODUCTION_COLUMNS)
+    # The stored fact has no log time; keep the production columns the input has.
+    return out.select(*[c for c in PRODUCTION_COLUMNS if c in production.columns])
 
 
 def clip01(c: Column) -> Column:

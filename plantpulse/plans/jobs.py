@@ -11,19 +11,27 @@ from plantpulse.functions import calendar
 from plantpulse.operators import (
     checks,
     dashboard,
+    downtime,
     enrich,
+    failure_risk,
     incidents,
+    machine_ids,
+    monthly,
     prepare,
     profile,
+    reliability,
     reports,
     row_kpis,
     versions,
 )
 from plantpulse.plans import refresh
-from plantpulse.session import work_path
+from plantpulse.session import checkpoint_dir, work_path
 from plantpulse.sources import star_schema, writers
 from plantpulse.tables import open_tables
 
+# The star schema's folder under the session's shared folder.
+STAR_FOLDER = "plantpulse-star"
+
 
 def oee_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Plant-wide A, P, Q and OEE percentages from summed minutes and units."""
@@ -343,11 +351,12 @@ def read_machine_registry(spark: SparkSession, folder: str) -> DataFrame:
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh of the star schema under the session's shared folder.
 
-    The row counts of the load are returned; its checks lie beside the tables.
+    Each run replaces the one before for readers of the star schema's folder.  The row
+    counts of the load are returned; its checks lie beside the tables.
     """
     t = open_tables(spark, folder)
     result = star_schema.load_star_schema(
-        spark, t.production, t.machines, work_path(spark, "star")
+        spark, t.production, t.machines, f"{checkpoint_dir(spark)}/{STAR_FOLDER}"
     )
     return result.row_counts
 
@@ -429,3 +438,74 @@ def oee_band_counts(spark: SparkSession, folder: str) -> DataFrame:
 def failure_modes_by_variant(spark: SparkSession, folder: str) -> DataFrame:
     """Failure rate and failure-mode counts per product variant, each reading once."""
     return profile.failure_modes_by_variant(open_tables(spark, folder).sensors)
+
+
+def failure_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure probability of every reading; keeps the model and its held-out quality."""
+    sensors = open_tables(spark, folder).sensors
+    return failure_risk.failure_risk_scores(spark, sensors, work_path(spark, "failure-risk"))
+
+
+def unreported_downtime(spark: SparkSession, folder: str) -> DataFrame:
+    """Current records with alarming downtime and no incident report."""
+    t = open_tables(spark, folder)
+    return downtime.unreported_downtime(t.production_raw, t.incidents)
+
+
+def downtime_by_incident_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded downtime shared out among the incident types reported for it."""
+    t = open_tables(spark, folder)
+    return downtime.downtime_by_incident_type(t.production_raw, t.incidents)
+
+
+def downtime_by_failure_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Downtime per machine type and failure type, the costliest first."""
+    t = open_tables(spark, folder)
+    return downtime.downtime_by_failure_mode(t.production, t.machines)
+
+
+def machine_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Running time between failures and downtime per failure, least reliable first."""
+    t = open_tables(spark, folder)
+    return reliability.machine_reliability(t.production_raw, t.machines)
+
+
+def failure_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of failing shifts per machine, with their length and downtime."""
+    return reliability.failure_episodes(open_tables(spark, folder).production_raw)
+
+
+def defect_rate_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Excess defects carried along each machine's days, with warnings."""
+    return reliability.defect_rate_warnings(open_tables(spark, folder).production_raw)
+
+
+def failures_after_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure rate in the week after each type of incident against the usual rate."""
+    t = open_tables(spark, folder)
+    return reliability.failures_after_incidents(t.production_raw, t.incidents)
+
+
+def machine_id_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids that match no registered machine and their repairs; writes both repaired logs."""
+    t = open_tables(spark, folder)
+    logs = (t.production_raw, t.incidents)
+    machine_ids.write_repaired_logs(spark, *logs, t.machines, work_path(spark, "repaired-logs"))
+    return machine_ids.machine_id_repairs(*logs, t.machines)
+
+
+def kpi_target_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Every KPI against its target, for each month, plant section and machine type."""
+    t = open_tables(spark, folder)
+    return monthly.kpi_target_review(t.production, t.machines)
+
+
+def oee_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each section's monthly change of OEE, split into the parts of its three factors."""
+    t = open_tables(spark, folder)
+    return monthly.oee_change_drivers(t.production, t.machines)
+
+
+def monthly_oee_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's OEE when it was closed, and as it stands now."""
+    return monthly.monthly_oee_restatement(open_tables(spark, folder).production_raw)

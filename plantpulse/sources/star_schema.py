@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from plantpulse.functions.calendar import build_dim_date
 from plantpulse.operators.checks import table_row_counts, validate_fact
@@ -36,6 +37,10 @@ LOAD_CHECKS = "load_checks"
 LOADS = "loads"
 OEE_VIEW = "vw_oee_by_machine_month"
 
+FACT_SCHEMA = StructType(
+    [PRODUCTION_RECORDS[c] for c in ("production_id", *FACT_COLUMNS)] + [StructField(MONTH_PARTITION, DateType())]
+)
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -63,7 +68,7 @@ def load_star_schema(
         .parquet(f"{root}/{FACT_TABLE}")
     )
     machines.select(*MACHINE_REGISTRY.fieldNames()).write.parquet(f"{root}/{MACHINE_TABLE}")
-    stored_fact = spark.read.parquet(f"{root}/{FACT_TABLE}")
+    stored_fact = spark.read.schema(FACT_SCHEMA).parquet(f"{root}/{FACT_TABLE}")
     build_dim_date(spark, production=stored_fact).write.parquet(f"{root}/{DATE_TABLE}")
     validate_fact(stored_fact).write.parquet(f"{root}/{LOAD_CHECKS}")
     load = spark.createDataFrame([(time.time_ns(), folder)], "loaded_at long, folder string")
@@ -94,10 +99,8 @@ def latest_load(spark: SparkSession, path: str) -> str:
 def open_star_schema(spark: SparkSession, path: str, register: bool = True) -> StarSchema:
     """Read the latest load; optionally register its tables and the OEE view for SQL."""
     root = latest_load(spark, path)
-    fact_schema = PRODUCTION_RECORDS.fieldNames() + [MONTH_PARTITION]
-    fact = spark.read.parquet(f"{root}/{FACT_TABLE}")
     # The month partition column stays, so date slicers can prune folders.
-    fact = fact.select(*[c for c in fact_schema if c in fact.columns])
+    fact = spark.read.schema(FACT_SCHEMA).parquet(f"{root}/{FACT_TABLE}")
     machines = spark.read.schema(MACHINE_REGISTRY).parquet(f"{root}/{MACHINE_TABLE}")
     dates = spark.read.schema(DIM_DATE).parquet(f"{root}/{DATE_TABLE}")
     if register:

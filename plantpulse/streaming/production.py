@@ -69,7 +69,7 @@ def ingest_production_stream(
 
 def read_fact_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The ingested fact table (committed files only), without the partition column."""
-    return spark.read.parquet(table_path).select(*PRODUCTION_COLUMNS)
+    return spark.read.schema(PRODUCTION_RECORDS).parquet(table_path).select(*PRODUCTION_COLUMNS)
 
 
 def machine_day_totals(records: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
 from plantpulse.operators import versions
+from plantpulse.schemas import PRODUCTION_RECORDS, SHIFT_INCIDENTS
 from plantpulse.sources.readers import normalize_failure_type
 from plantpulse.streaming import incidents as incident_streams
+from plantpulse.streaming import overdue
 from plantpulse.streaming import production as production_streams
 from plantpulse.streaming import sensors as sensor_streams
 from plantpulse.tables import open_tables
@@ -131,3 +134,30 @@ def test_downtime_alerts_follow_late_records(spark, tmp_path):
 
     assert land([("M001", 480.0, 48.0), ("M002", 480.0, 96.0)], "a") == {"M002": (0.2, 1)}
     assert land([("M001", 480.0, 144.0), ("M002", 480.0, 0.0), (None, 480.0, 480.0)], "b") == {"M001": (0.2, 2)}
+
+
+def test_overdue_reports_survive_restarts_and_late_rows(spark):
+    """Made-up logs: reports in time, too late or missing, landed in either order."""
+    at = lambda day, hour=0: dt.datetime(2024, 5, day, hour)
+    shift = dt.date(2024, 5, 1)
+    record = lambda i, machine, logged: (i, machine, shift, "Day", 480.0, 300.0, 180.0, 9, 0, None, *[None] * 5, logged)
+    report = lambda i, machine, sent: (f"INC-{i}", machine, shift, "Day", "Jam", 5, "Low", None, None, sent)
+    records = [record(1, "M001", at(2)), record(2, " m002", at(2)), record(3, "M003", at(2)), record(4, None, at(2))]
+    reports = [report(1, "M002", at(3)), report(2, "M003", at(3, 1)), report(3, None, at(20))]
+    root = tempfile.mkdtemp(prefix="run-")
+
+    def land(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/{name}")
+
+    def run():
+        overdue.run_overdue_reports(spark, f"{root}/p", f"{root}/i", f"{root}/t", f"{root}/c")
+        return sorted(r["production_id"] for r in overdue.read_overdue_reports(spark, f"{root}/t").collect())
+
+    land("p", records[:3] * 2, PRODUCTION_RECORDS)
+    land("i", [], SHIFT_INCIDENTS)
+    assert run() == []  # no deadline has passed on the incident log's clock
+    land("i", reports, SHIFT_INCIDENTS)
+    assert run() == [1, 3]
+    land("p", records, PRODUCTION_RECORDS)  # copies, and a record logged long ago
+    assert run() == [1, 3, 4]
+    assert run() == [1, 3, 4]
