@@ -19,14 +19,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 VOCABULARY = "word_bpe_49k.json"
 
-# Words remembered by a task before it starts afresh, to bound its memory.
-REMEMBERED = 800_000
+# Words whose ids a task remembers, which bounds its memory to some 60 MB. Beyond that
+# number it keeps those of the texts at hand, among them all frequent ones.
+REMEMBERED = 300_000
 
 TEXTS_AT_ONCE = 512
 SEPARATOR = pa.scalar(" ", pa.large_string())
@@ -102,7 +103,7 @@ class Encoder:
             parts.append([p if p in self.special else self._split(p) for p in pieces])
         found = set().union(*(p for pieces in parts for p in pieces if isinstance(p, list)))
         if len(self.words) > REMEMBERED:
-            self.words.clear()
+            self.words = {w: ids for w in found if (ids := self.words.get(w))}
         if new := found.difference(self.words):
             self._learn(list(new))
         result = []
@@ -149,33 +150,70 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _parts(batches: Batches) -> Batches:
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
+def _encoded(batches: Batches, definition: str) -> Batches:
+    """Rows of (row, text) as (row, ids)."""
+    encoder = _encoder(definition)
+    for part in _parts(batches):
+        ids = encoder.encode([text or "" for text in part.column(1).to_pylist()])
+        ends = np.cumsum([0, *map(len, ids)])
+        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+        yield pa.RecordBatch.from_arrays([part.column(0), tokens], ["row", "ids"])
+    # Workers outlive their tasks.
+    encoder.words.clear()
+
+
+def _decoded(batches: Batches, definition: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Each part of the batches, whose second column holds ids, with its texts."""
+    tokens = _tokens(definition)
+    for part in _parts(batches):
+        ids = part.column(1)
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))])
+        words = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), tokens.take(ids.flatten()))
+        yield part, pc.binary_join(words, SEPARATOR).cast(pa.string())
+
+
+def _other_columns(df: DataFrame, *replaced: str) -> tuple[Column, list[Column]]:
+    """Columns that pass through, as one struct, and each of them taken from it again."""
+    names = [c for c in df.columns if c not in replaced]
+    row = F.struct(*(F.col(f"`{c}`") for c in names)) if names else F.struct(F.lit(0))
+    return row.alias("row"), [F.col("row")[c].alias(c) for c in names]
+
+
 def encode_texts(
-    df: DataFrame, definition: str, text: str = "text", into: str = "token_ids"
+    df: DataFrame, definition: str, text: str = "text", into: str = "token_ids", decoded: str | None = None
 ) -> DataFrame:
     """Replace the column ``text`` by its token ids, an array of ints in ``into``.
 
     The ids are those of the whole text without added start or end tokens; special
     tokens spelled out in a text count as such. A null or empty text has no tokens.
+    ``decoded`` names a column for the text that these ids stand for, as ``decode_tokens``
+    gives it; one Python process then does both.
     """
-    names = [c for c in df.columns if c not in (text, into)]
-    rows = df.select(F.struct(*names).alias("row"), F.col(text).alias("text"))
+    row, others = _other_columns(df, text, into, *([decoded] if decoded else []))
+    rows = df.select(row, F.col(f"`{text}`").alias("text"))
     shared = df.sparkSession.sparkContext.broadcast(definition)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(shared.value).encode
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                ids = encode([text or "" for text in part.column(1).to_pylist()])
-                ends = np.cumsum([0, *map(len, ids)])
-                tokens = pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))
-                )
-                yield pa.RecordBatch.from_arrays([part.column(0), tokens], ["row", "ids"])
-
-    schema = rows.select("row", F.array().cast("array<int>").alias("ids")).schema
+    def run(batches: Batches) -> Batches:
+        encoded = _encoded(batches, shared.value)
+        if not decoded:
+            yield from encoded
+            return
+        for part, texts in _decoded(encoded, shared.value):
+            yield pa.RecordBatch.from_arrays([*part.columns, texts], ["row", "ids", "decoded"])
+
+    results = {"ids": F.array().cast("array<int>")} | ({"decoded": F.lit("")} if decoded else {})
+    schema = rows.select("row", *(value.alias(name) for name, value in results.items())).schema
     out = rows.mapInArrow(run, schema)
-    return out.select(*(F.col("row")[c].alias(c) for c in names), F.col("ids").alias(into))
+    return out.select(*others, F.col("ids").alias(into), *([F.col("decoded").alias(decoded)] if decoded else []))
 
 
 def decode_tokens(
@@ -186,24 +224,16 @@ def decode_tokens(
     Null or no ids give an empty text. Other columns pass through; a column named
     ``into`` is replaced.
     """
-    names = [c for c in df.columns if c != into]
-    rows = df.select(F.struct(*names).alias("row"), F.col(token_ids).alias("ids"))
+    row, others = _other_columns(df, into)
+    rows = df.select(row, F.col(f"`{token_ids}`").alias("ids"))
     shared = df.sparkSession.sparkContext.broadcast(definition)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _tokens(shared.value)
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                ids = part.column(1)
-                ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))])
-                words = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), tokens.take(ids.flatten()))
-                texts = pc.binary_join(words, SEPARATOR).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([part.column(0), texts], ["row", "text"])
+    def run(batches: Batches) -> Batches:
+        for part, texts in _decoded(batches, shared.value):
+            yield pa.RecordBatch.from_arrays([part.column(0), texts], ["row", "text"])
 
     schema = rows.select("row", F.lit("").alias("text")).schema
-    out = rows.mapInArrow(run, schema)
-    return out.select(*(F.col("row")[c].alias(c) for c in names), F.col("text").alias(into))
+    return rows.mapInArrow(run, schema).select(*others, F.col("text").alias(into))
 
 
 @lru_cache(1)
@@ -227,7 +257,7 @@ def encoded_documents(
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
     definition = read_definition(path)
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    decoded = decode_tokens(encode_texts(docs, definition), definition)
+    decoded = encode_texts(docs, definition, decoded="decoded")
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

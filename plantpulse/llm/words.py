@@ -69,11 +69,11 @@ class Words:
         return mix((sums[self.ends] - sums[self.starts]) * _power_table(_INVERSE, n + 1)[self.starts])
 
 
-def split_words(texts: pa.Array) -> Iterator[tuple[int, Words]]:
+def split_words(texts: pa.Array, between: np.ndarray = _SPACE) -> Iterator[tuple[int, Words]]:
     """Words of a string column, a few megabytes at a time, with the first row's number.
 
-    White space is the space and the characters from tab to carriage return. A null
-    text has no words.
+    ``between`` tells for each byte value whether it separates words: by default the space and
+    the characters from tab to carriage return. A null text has no words.
     """
     texts = texts.cast(pa.large_binary())
     if texts.null_count:
@@ -88,7 +88,7 @@ def split_words(texts: pa.Array) -> Iterator[tuple[int, Words]]:
         part = data[offsets[row] : offsets[last]]
         borders = offsets[row : last + 1] - offsets[row]
         inside = np.zeros(len(part) + 2, np.int8)
-        inside[1:-1] = ~_SPACE[part]
+        inside[1:-1] = ~between[part]
         change = np.diff(inside)
         starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
         # Where a text begins inside a run of word bytes, one word ends and another begins.
