@@ -58,7 +58,7 @@ ENTROPY_CLASSES = (
 # dashes or underscores with a number at the end, UUIDs, placeholders.
 ALLOWED = (
     "[0-9/_=+-]+",
-    "(?:[A-Za-z]?[a-z]*[-/_=+]+)*[A-Za-z]?[a-z]*[-/_=+]*[0-9]{1,8}",
+    "(?:[A-Za-z]?[a-z]*[-/_=+]+)*+[A-Za-z]?[a-z]*[-/_=+]*[0-9]{1,8}",
     "[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     ".*(?:EXAMPLE|example|placeholder|0123456789|abcdefgh|ABCDEFGH).*",
 )
@@ -106,45 +106,69 @@ def _clog(count: Column) -> Column:
 def _random_part(value: Column, threshold: Column) -> Column:
     """Where the windows whose entropy reaches ``threshold`` begin and end.
 
-    The entropy of a window of W characters is log2(W) - S / W, where S is the sum
-    of count * log2(count) over its characters. Moving on by one character changes
-    two counts, so S is updated from those two alone.
+    The entropy of a window of W characters is log2(W) - S / W, where S is the sum of
+    count * log2(count) over its characters. The counts are carried along: moving on by
+    one character changes two of them, and S with them. They are kept in a string with one
+    place per character that candidates may have, where the letter A stands for zero.
     """
-    w = WINDOW
-
-    def times(part: Column, char: Column) -> Column:
-        return F.char_length(part) - F.char_length(F.replace(part, char, F.lit("")))
-
-    def counts(i: Column) -> Column:
-        """At the i-th character: the count of the leaving one, and of the entering one."""
-        first = F.greatest(i - w, F.lit(1))
-        inner = F.greatest(i - w + 1, F.lit(1))
-        return F.struct(
-            i.alias("i"),
-            F.when(i > w, times(F.substr(value, first, i - first), F.substr(value, first, F.lit(1))))
-            .otherwise(0)
-            .alias("left"),
-            times(F.substr(value, inner, i - inner), F.substr(value, i, F.lit(1))).alias("came"),
-        )
-
-    def step(state: Column, c: Column) -> Column:
-        total = (
-            state["total"]
-            - (_clog(c["left"]) - _clog(c["left"] - 1))
-            + (_clog(c["came"] + 1) - _clog(c["came"]))
-        )
-        high = (c["i"] >= w) & (F.log2(F.lit(float(w))) - total / w >= threshold)
+    w, zero = WINDOW, ord("A")
+    characters = F.split(value, "")
+    leaving = F.concat(F.array_repeat(F.lit(""), w), characters)
+
+    def place(char: Column) -> Column:
+        return F.ascii(char) - ord("+") + 1
+
+    def counted(counts: Column, char: Column) -> Column:
+        return F.ascii(F.substr(counts, place(char), F.lit(1))) - zero
+
+    def changed(counts: Column, char: Column, count: Column) -> Column:
+        return F.overlay(counts, F.char(count + zero), place(char), F.lit(1))
+
+    def leave(state: Column, step: Column) -> Column:
+        n = counted(state["counts"], step["left"])
+        return F.when(
+            step["left"] != "",
+            F.struct(
+                (state["total"] - _clog(n) + _clog(n - 1)).alias("total"),
+                changed(state["counts"], step["left"], n - 1).alias("counts"),
+            ),
+        ).otherwise(F.struct(state["total"].alias("total"), state["counts"].alias("counts")))
+
+    def come(state: Column, step: Column) -> Column:
+        n = counted(state["counts"], step["came"])
+        total = state["total"] - _clog(n) + _clog(n + 1)
+        high = (state["i"] + 1 >= w) & (F.log2(F.lit(float(w))) - total / w >= threshold)
         return F.struct(
+            (state["i"] + 1).alias("i"),
             total.alias("total"),
-            F.when(high & (state["first"] < 0), c["i"] - w).otherwise(state["first"]).alias("first"),
-            F.when(high, c["i"]).otherwise(state["last"]).alias("last"),
+            changed(state["counts"], step["came"], n + 1).alias("counts"),
+            F.when(high & (state["first"] < 0), state["i"] + 1 - w).otherwise(state["first"]).alias("first"),
+            F.when(high, state["i"] + 1).otherwise(state["last"]).alias("last"),
         )
 
+    def step(state: Column, change: Column) -> Column:
+        # Transforming one element evaluates the state after leaving only once.
+        left = F.transform(F.array(leave(state, change)), lambda s: come(_with(state, s), change))
+        return left[0]
+
     start = F.struct(
-        F.lit(0.0).alias("total"), F.lit(-1).alias("first"), F.lit(-1).alias("last")
+        F.lit(0).alias("i"),
+        F.lit(0.0).alias("total"),
+        F.lit("A" * (ord("z") - ord("+") + 1)).alias("counts"),
+        F.lit(-1).alias("first"),
+        F.lit(-1).alias("last"),
+    )
+    changes = F.zip_with(
+        characters,
+        F.slice(leaving, F.lit(1), F.char_length(value)),
+        lambda came, left: F.struct(came.alias("came"), left.alias("left")),
     )
-    positions = F.sequence(F.lit(1), F.char_length(value))
-    return F.aggregate(F.transform(positions, counts), start, step)
+    return F.aggregate(changes, start, step)
+
+
+def _with(state: Column, new: Column) -> dict[str, Column]:
+    """The state's fields, with the total and counts of ``new``."""
+    return {name: state[name] for name in ("i", "first", "last")} | {"total": new["total"], "counts": new["counts"]}
 
 
 def _random_spans(text: Column, allowed: tuple[str, ...]) -> Column:
