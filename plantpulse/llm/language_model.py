@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ STRENGTH = 300.0  # S above: how many tokens the single words' shares count for
 
 TOKENS_PER_PLACE = 4_000_000
 
-# A word with more than this share of all tokens is spread over all places.
+# A word with more than this share of all tokens, or more than a place should hold, is spread
+# over all places.
 FREQUENT = 1 / 2000
 
 # Tokens sent as one row per place: their number fits the low bits of a sort key.
@@ -37,8 +39,13 @@ ROW_BITS = 20
 
 END = np.uint64(0x9E3779B97F4A7C15)  # stands for the end of a text, and for its beginning
 
-MESSAGE = "place int, rows binary, learnt binary, words binary, known binary, sizes binary, before binary, owners binary"
-PARTS = (("rows", np.int64), ("learnt", np.uint8), ("words", np.uint64), ("known", np.int64), ("sizes", np.int32), ("before", np.uint32), ("owners", np.uint16))
+# Stretches of a place's words that are scored one after the other, to bound its memory.
+STRETCHES = 8
+
+NO_ID = np.iinfo(np.int64).min  # stands for a null id
+
+MESSAGE = "place int, docs binary, rows binary, learnt binary, words binary, known binary, sizes binary, before binary, owners binary"
+PARTS = (("docs", np.int64), ("rows", np.int64), ("learnt", np.uint8), ("words", np.uint64), ("known", np.int64), ("sizes", np.int32), ("before", np.uint32), ("owners", np.uint16))
 TEXTS_AT_ONCE = 50_000
 
 
@@ -67,7 +74,7 @@ def _send(frequent: dict[int, int], places: int):
     hot.sort()
     hot_counts = np.array([frequent[int(w)] for w in hot.view(np.int64)], np.int64)
 
-    def rows(tokens, before, owners, ids, learnt) -> pa.RecordBatch:
+    def rows(tokens, before, owners, docs, ids, learnt) -> pa.RecordBatch:
         words, known = tokens.copy(), np.full(len(tokens), -1, np.int64)
         if len(hot):
             nth = np.minimum(np.searchsorted(hot, tokens), len(hot) - 1)
@@ -85,12 +92,12 @@ def _send(frequent: dict[int, int], places: int):
         first_row = int(owners[0])
         owners = (owners[order] - first_row).astype(np.uint16)
         borders = np.flatnonzero(np.diff(place, prepend=places, append=places))
-        columns = [[] for _ in range(8)]
+        columns = [[] for _ in range(9)]
         for a, b in zip(borders[:-1], borders[1:]):
             c, d = np.searchsorted(firsts, [a, b])
             used, own = np.unique(owners[a:b], return_inverse=True)
             used = used.astype(np.int64) + first_row
-            parts = (ids[used], learnt[used], words[firsts[c:d]], known[firsts[c:d]], sizes[c:d], before[a:b], own.astype(np.uint16))
+            parts = (docs[used], ids[used], learnt[used], words[firsts[c:d]], known[firsts[c:d]], sizes[c:d], before[a:b], own.astype(np.uint16))
             columns[0].append(int(place[a]))
             for column, part, (_, kind) in zip(columns[1:], parts, PARTS):
                 column.append(part.astype(kind).tobytes())
@@ -101,7 +108,7 @@ def _send(frequent: dict[int, int], places: int):
         for whole in batches:
             for at in range(0, len(whole), TEXTS_AT_ONCE):
                 batch = whole.slice(at, TEXTS_AT_ONCE)
-                ids = batch.column(1).to_numpy()
+                docs, ids = (pc.fill_null(batch.column(i), NO_ID).to_numpy() for i in (1, 3))
                 learnt = batch.column(2).to_numpy(zero_copy_only=False)
                 held, size = [], 0
                 for tokens, owners in _tokens(batch.column(0)):
@@ -109,16 +116,16 @@ def _send(frequent: dict[int, int], places: int):
                     held.append((tokens, before, owners))
                     size += len(tokens)
                     if size >= 1 << (ROW_BITS - 1):
-                        yield from flush(held, ids, learnt)
+                        yield from flush(held, docs, ids, learnt)
                         held, size = [], 0
                 if held:
-                    yield from flush(held, ids, learnt)
+                    yield from flush(held, docs, ids, learnt)
 
-    def flush(held, ids, learnt) -> Iterator[pa.RecordBatch]:
+    def flush(held, docs, ids, learnt) -> Iterator[pa.RecordBatch]:
         tokens, before, owners = (np.concatenate(x) for x in zip(*held))
         for a in range(0, len(tokens), 1 << ROW_BITS):
             part = slice(a, a + (1 << ROW_BITS))
-            yield rows(tokens[part], before[part], owners[part], ids, learnt)
+            yield rows(tokens[part], before[part], owners[part], docs, ids, learnt)
 
     return run
 
@@ -128,40 +135,59 @@ def _score_place(total: float):
 
     def run(messages: pa.Table) -> pa.Table:
         parts = {name: [np.frombuffer(x.as_py(), kind) for x in messages[name]] for name, kind in PARTS}
-        firsts = np.cumsum([0, *map(len, parts["rows"])])
-        owners = np.concatenate(
-            [o.astype(np.int32) + np.int32(f) for o, f in zip(parts["owners"], firsts)]
-        )
-        ids, learnt = np.concatenate(parts["rows"]), np.concatenate(parts["learnt"]).astype(bool)
-        words, number = np.unique(np.concatenate(parts["words"]), return_inverse=True)
-        known = np.full(len(words), -1, np.int64)
-        known[number] = np.concatenate(parts["known"])
-        word = np.repeat(number.astype(np.int32), np.concatenate(parts["sizes"]))
-        pairs = (word.astype(np.uint64) << np.uint64(32)) | np.concatenate(parts["before"])
-        del parts
-
-        learns = learnt[owners]
-        counts = np.bincount(word[learns], minlength=len(words))
-        counts = np.where(known >= 0, known, counts)
-        share = STRENGTH * (counts + ADDED) / total
-        seen, times = np.unique(pairs[learns], return_counts=True)
-        trie = BigramTrie(len(words), seen, np.log10(times + share[(seen >> np.uint64(32)).astype(np.int64)]))
-
-        logs = trie.find(pairs, np.log10(share)[word]) - np.log10(counts + STRENGTH)[word]
-        add = lambda values: np.bincount(owners, values, minlength=len(ids))
+        rows = np.cumsum([0, *map(len, parts["rows"])])
+        firsts = [np.concatenate([[0], np.cumsum(sizes)]) for sizes in parts["sizes"]]
+        learnt = np.concatenate(parts["learnt"]).astype(bool)
+        sums = np.zeros((4, rows[-1]))
+        # Each message's words are sorted, so a stretch of them is a slice of every message.
+        least, most = (f(int(w[i]) for w in parts["words"]) for f, i in ((min, 0), (max, -1)))
+        borders = [np.uint64(least + (most - least) * k // STRETCHES) for k in range(1, STRETCHES)]
+        cuts = [[0, *np.searchsorted(w, borders), len(w)] for w in parts["words"]]
+        for k in range(STRETCHES):
+            words, known, sizes, before, owners = [], [], [], [], []
+            for i, cut in enumerate(cuts):
+                these, tokens = slice(cut[k], cut[k + 1]), slice(firsts[i][cut[k]], firsts[i][cut[k + 1]])
+                words.append(parts["words"][i][these])
+                known.append(parts["known"][i][these])
+                sizes.append(parts["sizes"][i][these])
+                before.append(parts["before"][i][tokens])
+                owners.append(parts["owners"][i][tokens].astype(np.int64) + rows[i])
+            stretch = (np.concatenate(x) for x in (words, known, sizes, before, owners))
+            _add_scores(sums, learnt, total, *stretch)
+        n_tokens, n_known, base, score = sums
         return pa.table(
             {
-                "row": ids,
-                "n_tokens": np.bincount(owners, minlength=len(ids)),
-                "n_known": add(counts[word] > 0).astype(np.int64),
-                "base": add(np.log10(counts + ADDED)[word]),
-                "score": add(logs),
+                "doc_id": np.concatenate(parts["docs"]),
+                "row": np.concatenate(parts["rows"]),
+                "n_tokens": n_tokens.astype(np.int64),
+                "n_known": n_known.astype(np.int64),
+                "base": base,
+                "score": score,
             }
         )
 
     return run
 
 
+def _add_scores(sums, learnt, total, words, known, sizes, before, owners) -> None:
+    """Add to each text's sums what its tokens of some words score."""
+    words, number = np.unique(words, return_inverse=True)
+    counts = np.full(len(words), -1, np.int64)
+    counts[number] = known
+    word = np.repeat(number.astype(np.int32), sizes)
+    pairs = (word.astype(np.uint64) << np.uint64(32)) | before
+
+    learns = learnt[owners]
+    counts = np.where(counts >= 0, counts, np.bincount(word[learns], minlength=len(words)))
+    share = STRENGTH * (counts + ADDED) / total
+    seen, times = np.unique(pairs[learns], return_counts=True)
+    trie = BigramTrie(len(words), seen, np.log10(times + share[(seen >> np.uint64(32)).astype(np.int64)]))
+
+    logs = trie.find(pairs, np.log10(share)[word]) - np.log10(counts + STRENGTH)[word]
+    for i, values in enumerate((None, counts[word] > 0, np.log10(counts + ADDED)[word], logs)):
+        sums[i] += np.bincount(owners, values, minlength=sums.shape[1])
+
+
 def score_texts(
     df: DataFrame, learns: Column, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
@@ -171,11 +197,12 @@ def score_texts(
     is an end alone. Each row of the result has the row's ``doc_id``, ``n_tokens``,
     ``n_known`` (tokens that were learnt), ``train_tokens`` (tokens learnt in all),
     ``base_score`` (log10 probability by single words) and ``score`` (by the model).
-    Without any row to learn from, every word is as likely as another.
+    Without any row to learn from, every word is as likely as another. Rows that share an
+    id, or have none, are scored as texts of their own.
     """
     rows = df.select(
         F.coalesce(F.col(text), F.lit("")).alias("text"),
-        F.col(doc_id).alias("doc_id"),
+        F.col(f"`{doc_id}`").cast("long").alias("doc_id"),
         F.coalesce(learns, F.lit(False)).alias("learns"),
     )
     counts = (
@@ -185,21 +212,24 @@ def score_texts(
     counts = staged(counts, "word-counts")
     learnt, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total = learnt + ADDED * (vocabulary + 1)
-    # At most 1 / FREQUENT words can have that share.
-    frequent = {r["word"]: r["n"] for r in counts.where(F.col("n") > learnt * FREQUENT).collect()}
+    # At most 1 / FREQUENT words can have that share, and as many as there are places that size.
+    least = min(learnt * FREQUENT, TOKENS_PER_PLACE)
+    frequent = {r["word"]: r["n"] for r in counts.where(F.col("n") > least).collect()}
     places = max(1, -(-learnt // TOKENS_PER_PLACE))
 
-    messages = rows.select("text", "doc_id", "learns").mapInArrow(_send(frequent, places), MESSAGE)
+    named = rows.select("text", "doc_id", "learns", F.monotonically_increasing_id().alias("row"))
+    messages = named.mapInArrow(_send(frequent, places), MESSAGE)
     sums = messages.groupBy("place").applyInArrow(
-        _score_place(total), "row long, n_tokens long, n_known long, base double, score double"
+        _score_place(total), "doc_id long, row long, n_tokens long, n_known long, base double, score double"
     )
-    return sums.groupBy(F.col("row").alias("doc_id")).agg(
+    scores = sums.groupBy("doc_id", "row").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum("n_known").alias("n_known"),
         F.lit(learnt).cast("long").alias("train_tokens"),
         (F.sum("base") - F.sum("n_tokens") * float(np.log10(total))).alias("base_score"),
         F.sum("score").alias("score"),
     )
+    return scores.drop("row").withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,3 +105,12 @@ def test_the_corpus_keeps_what_the_classifier_calls_good(spark, sf001, monkeypat
     monkeypatch.setattr(corpus_pipeline, "fit_on_labels", lambda docs, labels: None)
     kept = corpus_pipeline.keep_good_quality(spark, spark.range(10).withColumnRenamed("id", "doc_id"), sf001)
     assert sorted(r["doc_id"] for r in kept.collect()) == [7, 8, 9]
+
+
+def test_language_model_scores_rows_without_a_name_of_their_own(spark):
+    rows = [(1, "a b c", True), (1, "a", True), (None, "b b", True), (None, None, True), (2, "a b " * 40_000, True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learns boolean")
+    scores = score_texts(docs, F.col("learns")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in scores) == [(0, 1), (0, 3), (1, 2), (1, 4), (2, 80_001)]
+    assert all(r["n_known"] == r["n_tokens"] and r["train_tokens"] == 80_011 for r in scores)
+    assert score_texts(docs.limit(0), F.col("learns")).isEmpty()
