@@ -138,17 +138,16 @@ def records(weight: str | None = None) -> Column:
     return F.coalesce(F.sum(weight), F.lit(0)).cast("bigint")
 
 
-def with_total_row(rows: DataFrame, keys: Sequence[str], weight: str, **total) -> DataFrame:
-    """``rows`` with the row ``total`` added if its keys are missing.
+def with_blank_row(rows: DataFrame, weight: str) -> DataFrame:
+    """``rows`` and one row of NULLs that counts nothing (``weight`` is 0).
 
-    A rollup over an empty table has no rows at all, not even the grand total.
-    ``weight`` is a count that is zero in ``total`` alone.
+    A rollup over an empty table has no rows at all, not even the grand total; over
+    these rows it has one, and the groups that hold the blank row alone count nothing.
     """
     blank = rows.sparkSession.range(1).select(
-        *[F.lit(total.get(f.name)).cast(f.dataType).alias(f.name) for f in rows.schema.fields]
+        *[F.lit(0 if f.name == weight else None).cast(f.dataType).alias(f.name) for f in rows.schema.fields]
     )
-    values = [F.max_by(c, weight).alias(c) for c in rows.columns if c not in keys]
-    return rows.unionByName(blank).groupBy(*keys).agg(*values).select(*rows.columns)
+    return rows.unionByName(blank)
 
 
 def round_half_up(col: Column, digits: int) -> Column:

@@ -50,15 +50,15 @@ def _band_rows(long: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _narrow_bands(
-    spark: SparkSession, long: DataFrame, wide: list[dict], accuracy: int
+    spark: SparkSession, long: DataFrame, wide: list[dict], accuracy: int, errors: float
 ) -> bool:
     """One narrowing round for the wanted ranks whose band is still too large.
 
     Ranks sharing a band (initially all ranks of a column) share one scan of
     it: every row joins at most the bands of its own column, and each band
     feeds one sketch holding the probes of all its ranks.  A second pass counts
-    what falls below and inside the narrowed bands.  Returns whether any band
-    shrank.
+    what falls below and inside the narrowed bands.  The new limits keep a distance
+    of ``errors`` times the sketch's error from the rank.  Returns whether any band shrank.
     """
     bands: dict[tuple, list[dict]] = {}
     for w in wide:
@@ -73,7 +73,7 @@ def _narrow_bands(
         ps = []
         for w in members:
             t = w["rank"] - w["below"]
-            slack = 2.0 * w["size"] / accuracy
+            slack = errors * w["size"] / accuracy
             p_lo, p_hi = (t - slack) / w["size"], (t + slack) / w["size"]
             probes[w["tid"]] = (bid, len(ps), p_lo, p_hi)
             ps += [min(max(p_lo, 0.0), 1.0), min(max(p_hi, 0.0), 1.0)]
@@ -114,10 +114,11 @@ def _select_ranks(
     spark: SparkSession, long: DataFrame, wanted: list[dict], band_limit: int, accuracy: int
 ) -> dict[int, float]:
     """Value at each wanted rank: ``wanted`` holds tid, column_name, rank, lo, hi, below, size."""
-    while True:
-        wide = [w for w in wanted if w["size"] > band_limit]
-        if not wide or not _narrow_bands(spark, long, wide, accuracy):
-            break
+    errors = 2.0
+    while errors < accuracy and (wide := [w for w in wanted if w["size"] > band_limit]):
+        # Where the sketches were less exact than promised, wider limits will hold the ranks.
+        if not _narrow_bands(spark, long, wide, accuracy, errors):
+            errors *= 2
     # Ranks of one column that share a band are answered from one ranked copy.
     band_ids: dict[tuple, int] = {}
     for w in wanted:

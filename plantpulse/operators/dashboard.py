@@ -246,22 +246,27 @@ def failure_pivot(
 ) -> DataFrame:
     """Machine x shift rows, failure-type columns: record count and downtime share.
 
-    Written as conditional aggregation, so the whole matrix comes from one
-    partial + final aggregate.  A cell without rows is NULL.
+    The records are summed by machine, shift and failure type first, so that only
+    those few rows are spread over the columns.  A cell without rows is NULL.
     """
     rows, weight = _kept(production, machines, slicers, cube)
+    cells = rows.groupBy("machine_id", "shift", "failure_type").agg(
+        m.records(weight).alias(CUBE_WEIGHT),
+        m.total_downtime().alias("downtime_min"),
+        m.total_planned().alias("planned_time_min"),
+    )
     ft = F.col("failure_type")
     counts, shares = [], []
     for suffix, mode in FAILURE_GROUPS:
         cond = ft.isNull() if mode is None else (ft == mode)
-        n = F.count_if(cond) if weight is None else F.sum(F.when(cond, F.col(weight)))
+        n = F.sum(F.when(cond, F.col(CUBE_WEIGHT)))
         down = m.minutes_sum(F.when(cond, F.col("downtime_min")))
         plan = m.minutes_sum(F.when(cond, F.col("planned_time_min")))
         counts.append(F.when(n > 0, n.cast("bigint")).alias(f"records_{suffix}"))
         shares.append(
             F.when(n > 0, m.safe_divide(down, plan, 0.0)).alias(f"downtime_pct_{suffix}")
         )
-    return rows.groupBy("machine_id", "shift").agg(*counts, *shares).orderBy("machine_id", "shift")
+    return cells.groupBy("machine_id", "shift").agg(*counts, *shares).orderBy("machine_id", "shift")
 
 
 DECOMPOSITION_PATH = ("plant_section", "line", "machine_id", "shift")
@@ -291,15 +296,14 @@ def oee_decomposition(
         m.total_units().alias("units_produced"),
         m.total_defects().alias("defects"),
     )
-    rolled = leaves.rollup(*path).agg(
+    rolled = m.with_blank_row(leaves, CUBE_WEIGHT).rollup(*path).agg(
         F.grouping_id().alias("_gid"),
         m.records(CUBE_WEIGHT).alias("records"),
         m.oee(0.0).alias("oee"),
     )
     level = F.lit(depth) - F.bit_count(F.col("_gid"))
     nodes = rolled.select(level.cast("int").alias("level"), *path, "records", "oee")
-    nodes = m.with_total_row(nodes, ["level", *path], "records", level=0, records=0, oee=0.0)
-    return nodes.orderBy("level", *path)
+    return nodes.where((F.col("records") > 0) | (F.col("level") == 0)).orderBy("level", *path)
 
 
 def oee_band(col: Column) -> Column:

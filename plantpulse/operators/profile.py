@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.functions.measures import round_half_up, safe_divide, with_total_row
+from plantpulse.functions.measures import round_half_up, safe_divide, with_blank_row
 from plantpulse.functions.quantiles import approx_quantiles, exact_quantiles, to_long
 from plantpulse.schemas import FAILURE_FLAG_COLUMNS, SENSOR_COLUMNS
 
@@ -389,17 +389,14 @@ def production_coverage(production: DataFrame) -> DataFrame:
 
 def incident_summary(incidents: DataFrame) -> DataFrame:
     """Reports and distinct incident types per severity, plus a total row."""
-    rolled = incidents.rollup("severity").agg(
+    kinds = incidents.groupBy("severity", "incident_type").agg(F.count(F.lit(1)).alias("_n"))
+    rolled = with_blank_row(kinds, "_n").rollup("severity").agg(
         (F.grouping("severity") == 1).alias("is_total"),
-        F.count(F.lit(1)).alias("incidents"),
+        F.sum("_n").alias("incidents"),
         F.count_distinct("incident_type").cast("bigint").alias("incident_types"),
     )
     kept = rolled.where(F.col("is_total") | F.col("severity").isNotNull())
-    summary = kept.select("severity", "is_total", "incidents", "incident_types")
-    summary = with_total_row(
-        summary, ["severity", "is_total"], "incidents", is_total=True, incidents=0, incident_types=0
-    )
-    return summary.orderBy("is_total", "severity")
+    return kept.select("severity", "is_total", "incidents", "incident_types").orderBy("is_total", "severity")
 
 
 # ---------------------------------------------------------------------------

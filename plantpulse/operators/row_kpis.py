@@ -71,22 +71,22 @@ def mean_oee_by_month(production: DataFrame) -> DataFrame:
 def resample_weekly_defects(production: DataFrame) -> DataFrame:
     """Defects, units and rate per Monday-Sunday week labelled by its Sunday.
 
-    Every week from the first to the last production week appears; the spine
-    is generated from the two bounding dates (one row per week).
+    Every week from the first to the last production week appears: each week with
+    records is followed by the empty weeks up to the next one.  The window that finds
+    the next one holds one row per week.
     """
-    week = week_ending_sunday(F.col("shift_date"))
-    weekly = production.groupBy(week.alias("week_end")).agg(
+    weekly = production.groupBy(week_ending_sunday(F.col("shift_date")).alias("week")).agg(
         F.sum("defects").alias("_d"), F.sum("units_produced").alias("_u")
     )
-    spine = production.agg(
-        F.min(week).alias("a"), F.max(week).alias("b")
-    ).select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 7 DAYS"))).alias("week_end"))
+    last = F.coalesce(F.date_sub(F.lead("week").over(Window.orderBy("week")), 7), "week")
+    weeks = weekly.where(F.col("week").isNotNull()).withColumn("_last", last)
+    own = F.col("week") == F.col("week_end")
     return (
-        spine.join(weekly, on="week_end", how="left")
+        weeks.withColumn("week_end", F.explode(F.sequence("week", "_last", F.expr("INTERVAL 7 DAYS"))))
         .select(
             "week_end",
-            F.coalesce("_d", F.lit(0)).cast("bigint").alias("defects"),
-            F.coalesce("_u", F.lit(0)).cast("bigint").alias("units"),
+            F.coalesce(F.when(own, F.col("_d")), F.lit(0)).cast("bigint").alias("defects"),
+            F.coalesce(F.when(own, F.col("_u")), F.lit(0)).cast("bigint").alias("units"),
         )
         .withColumn(
             "defect_rate",

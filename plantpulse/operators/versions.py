@@ -110,17 +110,17 @@ def split_quarantine(production: DataFrame, machines: DataFrame) -> tuple[DataFr
 
 
 def quarantine_production_records(
-    spark: SparkSession, production: DataFrame, machines: DataFrame, clean_path: str, quarantine_path: str
+    spark: SparkSession, production: DataFrame, machines: DataFrame, path: str
 ) -> DataFrame:
-    """Write clean rows and quarantined rows (with reasons) to new folders.
+    """Write the records to a new folder, apart by whether they pass the checks.
 
-    Returns the stored quarantine, one row per distinct (production_id,
-    logged_at).
+    One pass checks and writes them all: ``path`` gets the partitions ``passed=true``
+    and ``passed=false``, so that readers of either never open the other.  Returns
+    the stored quarantine, one row per distinct (production_id, logged_at).
     """
-    clean, failing = split_quarantine(production, machines)
-    clean.write.parquet(clean_path)
-    failing.write.parquet(quarantine_path)
-    stored = spark.read.parquet(quarantine_path)
+    checked = with_check_reasons(production, machines).withColumn("passed", F.size("reasons") == 0)
+    checked.write.partitionBy("passed").parquet(path)
+    stored = spark.read.schema(checked.schema).parquet(path).where(~F.col("passed"))
     return stored.select("production_id", "logged_at", "reasons").dropDuplicates(
         ["production_id", "logged_at"]
     )

@@ -303,12 +303,10 @@ def current_production_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_production_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the clean and quarantine tables under the session's shared folder."""
+    """Writes sound and quarantined records under the session's shared folder."""
     t = open_tables(spark, folder)
     out = work_path(spark, "quarantine")
-    return versions.quarantine_production_records(
-        spark, t.production_raw, t.machines, f"{out}/clean", f"{out}/quarantine"
-    )
+    return versions.quarantine_production_records(spark, t.production_raw, t.machines, out)
 
 
 def incident_downtime_by_machine_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -154,10 +154,9 @@ def test_quarantine_accounts_for_every_row(spark):
     clean, failing = versions.split_quarantine(t.production_raw, t.machines)
     assert clean.count() + failing.count() == t.production_raw.count()
     assert failing.where(F.size("reasons") == 0).count() == 0
-    out = _scratch()
-    stored = versions.quarantine_production_records(
-        spark, t.production_raw, t.machines, f"{out}/clean", f"{out}/q"
-    )
+    path = os.path.join(_scratch(), "checked")
+    stored = versions.quarantine_production_records(spark, t.production_raw, t.machines, path)
+    assert spark.read.parquet(path).where("passed = 'true'").count() == clean.count()
     assert stored.count() == failing.dropDuplicates(["production_id", "logged_at"]).count()
 
 

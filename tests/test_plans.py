@@ -140,3 +140,9 @@ def test_command_line_writes_a_job_result(spark):
                 spark.conf.set(key, value)
     row = spark.read.parquet(out).first()
     assert row.oee_pct is not None and 0 < row.oee_pct < 100
+
+
+@pytest.mark.parametrize("name", ["resample_weekly_defects", "failure_pivot", "oee_decomposition"])
+def test_report_reads_the_records_once(spark, name):
+    plan = optimized_of(getattr(jobs, name)(spark, sf_dir("sf0.01")))
+    assert sum("Relation [production_id" in line for line in plan.splitlines()) == 1
