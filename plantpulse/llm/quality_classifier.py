@@ -66,6 +66,11 @@ class QualityModel:
     slope: float
     intercept: float
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether the labels showed both good and bad texts; if not, all score alike."""
+        return bool(self.weights.any())
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance of each text to be of good quality."""
         margins = np.zeros(len(texts))

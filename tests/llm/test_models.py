@@ -16,7 +16,7 @@ from plantpulse.llm.bpe import VOCABULARY, decode_tokens, encode_texts, read_def
 import corpus_pipeline
 from plantpulse.llm.language_model import STRENGTH, score_texts
 from plantpulse.llm.ngram_trie import MonotoneSequence
-from plantpulse.llm.quality_classifier import document_scores
+from plantpulse.llm.quality_classifier import QualityModel, document_scores
 from plantpulse.llm.warc import assemble_captures, read_records, write_archives
 from plantpulse.session import work_path
 
@@ -102,7 +102,7 @@ def test_quality_classifier_on_held_out_labels(spark, sf001):
 def test_the_corpus_keeps_what_the_classifier_calls_good(spark, sf001, monkeypatch):
     scored = lambda docs, model, into: docs.withColumn(into, F.col("doc_id") / 10)
     monkeypatch.setattr(corpus_pipeline, "with_quality_score", scored)
-    monkeypatch.setattr(corpus_pipeline, "fit_on_labels", lambda docs, labels: None)
+    monkeypatch.setattr(corpus_pipeline, "fit_on_labels", lambda docs, labels: QualityModel(np.ones(1), 1.0, 0.0))
     kept = corpus_pipeline.keep_good_quality(spark, spark.range(10).withColumnRenamed("id", "doc_id"), sf001)
     assert sorted(r["doc_id"] for r in kept.collect()) == [7, 8, 9]
 
