@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.llm.bpe import VOCABULARY, encode_texts, read_definition
@@ -15,15 +15,22 @@ from plantpulse.llm.simhash import near_duplicates
 from plantpulse.llm.storage import staged
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    """The documents' own columns, whatever characters their names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts.
 
-    The classifier learns from the labels in ``sf_dir``; where those cover none of the
-    documents, it accepts them all.
+    The classifier learns from the labels in ``sf_dir``; where those don't show both good
+    and bad documents, it accepts them all.
     """
     model = fit_on_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not model.tells_apart:
+        return docs
     scored = with_quality_score(docs, model, into="_score")
-    return scored.where(F.col("_score") >= LEAST_SCORE).select(*docs.columns)
+    return scored.where(F.col("_score") >= LEAST_SCORE).select(*_columns(docs))
 
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,21 +43,27 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(F.col("_removed") > 0, length).otherwise(F.col("n_chars")))
-    return cut.where((F.col("_removed") == 0) | F.col("text").rlike(r"\S")).select(*docs.columns)
+    return cut.where((F.col("_removed") == 0) | F.col("text").rlike(r"\S")).select(*_columns(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
     groups = near_duplicates(docs)
     copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(staged(copies, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(staged(copies, "near-copies"), "doc_id", "left_anti").select(*_columns(docs))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no item of the benchmark in ``sf_dir``."""
+    """Documents that contain no item of the benchmark in ``sf_dir``.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
     copies = find_benchmark_copies(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     found = staged(copies.select("doc_id").distinct(), "benchmark-copies")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(found, "doc_id", "left_anti").select(*_columns(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
