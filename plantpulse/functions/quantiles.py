@@ -1,11 +1,11 @@
 """Exact and approximate quantiles of many columns at once, distributed.
 
 ``exact_quantiles`` never holds a whole column in one task.  It narrows, for
-each wanted rank, a value band known to contain that rank's value, using
-``percentile_approx`` sketches (bounded memory, partial aggregation) restricted
-to the band, until every band holds at most ``band_limit`` values.  The final
-pass ranks only the values inside each band, one window partition per wanted
-rank.  On small tables the first band already fits and the whole computation
+each wanted rank, a value band known to contain that rank's value: one pass counts
+the values in equal steps of every band, and the step with the rank is the next
+band.  That ends once a band holds at most ``band_limit`` values, or only equal
+ones.  The final pass ranks only the values inside the bands, one window partition
+per band.  On small tables the first band already fits and the whole computation
 is two passes: one for counts and bounds, one over the bands.
 
 Input is a long frame ``(column_name, value)``; NULL values are ignored.
@@ -42,113 +42,87 @@ def to_long(df: DataFrame, columns: Sequence[str], keep_nulls: bool = False) ->
     return long if keep_nulls else long.where(F.col("value").isNotNull())
 
 
-def _band_rows(long: DataFrame, targets: DataFrame) -> DataFrame:
-    """Rows of ``long`` inside each target's [lo, hi] band, tagged by target."""
-    t = F.broadcast(targets)  # one row per wanted rank: columns x quantiles x 2
-    cond = (long["column_name"] == t["column_name"]) & long["value"].between(t["lo"], t["hi"])
-    return long.join(t, cond, "inner").select(t["tid"], long["value"])
+def _in_bands(long: DataFrame, bands: list[tuple], schema: T.StructType) -> DataFrame:
+    """Values of ``long`` that lie in a band of their column, each with the band's columns."""
+    # One row per band: at most columns x quantiles x 2.
+    table = F.broadcast(long.sparkSession.createDataFrame(bands, schema))
+    columns = sorted({name for _, name, *_ in bands})
+    inside = F.col("value").between(F.col("lo"), F.col("hi"))
+    return long.where(F.col("column_name").isin(columns)).join(table, "column_name").where(inside)
 
 
-def _narrow_bands(
-    spark: SparkSession, long: DataFrame, wide: list[dict], accuracy: int, errors: float
-) -> bool:
-    """One narrowing round for the wanted ranks whose band is still too large.
+def _narrow_bands(spark: SparkSession, long: DataFrame, wide: list[dict], parts: int) -> None:
+    """Narrow the band of each wanted rank to the values of one of its ``parts`` equal steps.
 
-    Ranks sharing a band (initially all ranks of a column) share one scan of
-    it: every row joins at most the bands of its own column, and each band
-    feeds one sketch holding the probes of all its ranks.  A second pass counts
-    what falls below and inside the narrowed bands.  The new limits keep a distance
-    of ``errors`` times the sketch's error from the rank.  Returns whether any band shrank.
+    One pass counts the values of every step and finds their bounds.  A band's lowest and
+    highest value have steps of their own, so every round narrows every band.
     """
     bands: dict[tuple, list[dict]] = {}
     for w in wide:
         bands.setdefault((w["column_name"], w["lo"], w["hi"]), []).append(w)
-    band_list = list(bands.items())
-    targets = spark.createDataFrame(
-        [(bid, name, lo, hi) for bid, ((name, lo, hi), _) in enumerate(band_list)], _TARGETS
+    rows = []
+    for tid, (name, lo, hi) in enumerate(bands):
+        width = hi / parts - lo / parts
+        rows.append((tid, name, lo, hi, 1.0 / width if 1e-300 < width < math.inf else 0.0))
+    steps = T.StructType([*_TARGETS.fields, T.StructField("per_unit", T.DoubleType())])
+    value, scale = F.col("value"), F.col("per_unit")
+    step = F.floor(value * scale - F.col("lo") * scale)
+    step = (
+        F.when(value <= F.col("lo"), -1)
+        .when(value >= F.col("hi"), parts)
+        .otherwise(F.greatest(F.lit(0), F.least(F.lit(parts - 1), step)))
     )
-    rows = _band_rows(long, targets)
-    sketches, probes = [], {}
-    for bid, (_, members) in enumerate(band_list):
-        ps = []
-        for w in members:
-            t = w["rank"] - w["below"]
-            slack = errors * w["size"] / accuracy
-            p_lo, p_hi = (t - slack) / w["size"], (t + slack) / w["size"]
-            probes[w["tid"]] = (bid, len(ps), p_lo, p_hi)
-            ps += [min(max(p_lo, 0.0), 1.0), min(max(p_hi, 0.0), 1.0)]
-        value = F.when(F.col("tid") == bid, F.col("value"))
-        sketches.append(
-            F.percentile_approx(value, F.array(*[F.lit(p) for p in ps]), accuracy).alias(f"b{bid}")
-        )
-    got = rows.agg(*sketches).first()
-    new_bounds = {}
-    for w in wide:
-        bid, i, p_lo, p_hi = probes[w["tid"]]
-        vals = got[f"b{bid}"]
-        lo = w["lo"] if (vals is None or p_lo <= 0.0) else float(vals[i])
-        hi = w["hi"] if (vals is None or p_hi >= 1.0) else float(vals[i + 1])
-        new_bounds[w["tid"]] = (bid, lo, hi)
-    counts = []
-    for w in wide:
-        bid, lo, hi = new_bounds[w["tid"]]
-        mine = F.col("tid") == bid
-        counts += [
-            F.count_if(mine & (F.col("value") < lo)).alias(f"u{w['tid']}"),
-            F.count_if(mine & F.col("value").between(lo, hi)).alias(f"i{w['tid']}"),
-        ]
-    c = rows.agg(*counts).first()
-    progressed = False
-    for w in wide:
-        _, lo, hi = new_bounds[w["tid"]]
-        inside = int(c[f"i{w['tid']}"])
-        below = w["below"] + int(c[f"u{w['tid']}"])
-        # A sketch's error bound is only probable: keep the old band if the rank fell out.
-        if inside < w["size"] and below <= w["rank"] < below + inside:
-            w["below"], w["lo"], w["hi"], w["size"] = below, lo, hi, inside
-            progressed = True
-    return progressed
+    counted = (
+        _in_bands(long, rows, steps)
+        .groupBy("tid", step.alias("step"))
+        .agg(F.count(F.lit(1)).alias("size"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+    )
+    # At most parts + 2 rows per band.
+    earlier = Window.partitionBy("tid").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumn("below", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    asked = spark.createDataFrame(
+        [(i, tid, w["rank"] - w["below"]) for tid, ws in enumerate(bands.values()) for i, w in enumerate(ws)],
+        "i int, tid int, place long",
+    )
+    here = (F.col("place") >= F.col("below")) & (F.col("place") < F.col("below") + F.col("size"))
+    members = list(bands.values())
+    for r in placed.join(F.broadcast(asked), "tid").where(here).collect():
+        w = members[r["tid"]][r["i"]]
+        w.update(lo=r["lo"], hi=r["hi"], size=r["size"], below=w["below"] + r["below"])
+
+
+def _all_equal(band: dict) -> bool:
+    # NaN is above all numbers, so a band that starts with it holds nothing else.
+    return band["lo"] == band["hi"] or math.isnan(band["lo"])
 
 
 def _select_ranks(
-    spark: SparkSession, long: DataFrame, wanted: list[dict], band_limit: int, accuracy: int
+    spark: SparkSession, long: DataFrame, wanted: list[dict], band_limit: int, parts: int
 ) -> dict[int, float]:
     """Value at each wanted rank: ``wanted`` holds tid, column_name, rank, lo, hi, below, size."""
-    errors = 2.0
-    while errors < accuracy and (wide := [w for w in wanted if w["size"] > band_limit]):
-        # Where the sketches were less exact than promised, wider limits will hold the ranks.
-        if not _narrow_bands(spark, long, wide, accuracy, errors):
-            errors *= 2
+    while wide := [w for w in wanted if w["size"] > band_limit and not _all_equal(w)]:
+        _narrow_bands(spark, long, wide, parts)
+    # All values of a band may be equal, however many they are.
+    found = {w["tid"]: w["lo"] for w in wanted if _all_equal(w)}
+    wanted = [w for w in wanted if w["tid"] not in found]
+    if not wanted:
+        return found
     # Ranks of one column that share a band are answered from one ranked copy.
     band_ids: dict[tuple, int] = {}
     for w in wanted:
         w["bid"] = band_ids.setdefault((w["column_name"], w["lo"], w["hi"]), len(band_ids))
-    bands = spark.createDataFrame(
-        [(bid, name, lo, hi) for (name, lo, hi), bid in band_ids.items()], _TARGETS
-    ).withColumnRenamed("tid", "bid")
-    below = {w["bid"]: w["below"] for w in wanted}
-    t = F.broadcast(bands)  # one row per band
-    cond = (long["column_name"] == t["column_name"]) & long["value"].between(t["lo"], t["hi"])
-    per_value = (
-        long.join(t, cond, "inner")
-        .groupBy(t["bid"], long["value"])
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    bands = [(bid, *band) for band, bid in band_ids.items()]
+    per_value = _in_bands(long, bands, _TARGETS).groupBy("tid", "value").agg(F.count(F.lit(1)).alias("c"))
     running = F.sum("c").over(
-        Window.partitionBy("bid").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    below_map = F.create_map(*[x for bid, v in below.items() for x in (F.lit(bid), F.lit(v))])
-    ranked = per_value.withColumn("_end", below_map[F.col("bid")] + running).withColumn(
-        "_start", F.col("_end") - F.col("c")
+        Window.partitionBy("tid").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     )
+    ranked = per_value.withColumn("end", running)
     asks = spark.createDataFrame(
-        [(w["tid"], w["bid"], w["rank"]) for w in wanted], "tid int, bid int, rank long"
+        [(w["tid"], w["bid"], w["rank"] - w["below"]) for w in wanted], "ask int, tid int, place long"
     )
-    a = F.broadcast(asks)  # one row per wanted rank
-    hit = ranked.join(
-        a, (ranked["bid"] == a["bid"]) & (a["rank"] >= ranked["_start"]) & (a["rank"] < ranked["_end"])
-    ).select(a["tid"], ranked["value"])
-    return {r["tid"]: r["value"] for r in hit.collect()}
+    here = (F.col("place") >= F.col("end") - F.col("c")) & (F.col("place") < F.col("end"))
+    hit = ranked.join(F.broadcast(asks), "tid").where(here)
+    return found | {r["ask"]: r["value"] for r in hit.collect()}
 
 
 def exact_quantiles(
@@ -163,7 +137,8 @@ def exact_quantiles(
     Columns without values give NULL.  The per-column counts and bounds are a
     small driver-side result (one row per column); rows themselves never leave
     the executors.  Callers that already hold ``(column_name, count, min,
-    max)`` per column pass them as ``stats`` to save a pass.
+    max)`` per column pass them as ``stats`` to save a pass.  ``accuracy`` is the
+    number of steps into which a round divides a band.
     """
     spark = long.sparkSession
     if stats is None:

@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from plantpulse.functions import quantiles
 from plantpulse.functions.quantiles import exact_quantiles, to_long
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
@@ -41,3 +42,31 @@ def test_matches_brute_force(spark, values, band_limit):
             assert got.get(q) is None
         else:
             assert abs(got[q] - want) <= 1e-9 * max(1.0, abs(want))
+
+
+def test_many_equal_values_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    narrow = quantiles._narrow_bands
+    monkeypatch.setattr(quantiles, "_narrow_bands", lambda *a: rounds.append(1) or narrow(*a))
+    df = spark.range(3000).selectExpr("double(id % 30 = 0) AS flag", "double(id) AS number")
+    got = exact_quantiles(to_long(df, ["flag", "number"]), [0.25, 0.5, 1.0], band_limit=50, accuracy=100).collect()
+    assert {(r.column_name, r.q): r.value for r in got} == {
+        ("flag", 0.25): 0.0,
+        ("flag", 0.5): 0.0,
+        ("flag", 1.0): 1.0,
+        ("number", 0.25): 749.75,
+        ("number", 0.5): 1499.5,
+        ("number", 1.0): 2999.0,
+    }
+    assert len(rounds) == 1
+
+
+def test_infinite_and_missing_numbers_keep_their_order(spark):
+    values = [float("-inf")] * 4 + [float(v) for v in range(20)] + [1.7e308, -1.7e308] + [float("inf")] * 4 + [float("nan")] * 4
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    ranks = [0, 4, 5, 10, 24, 25, 28, 33]
+    got = exact_quantiles(to_long(df, ["x"]), [r / 33 for r in ranks], band_limit=2, accuracy=4).collect()
+    ordered = [r.x for r in df.orderBy("x").collect()]
+    for r, rank in zip(sorted(got, key=lambda r: r.q), ranks):
+        want = ordered[rank]
+        assert r.value == want or (r.value != r.value)
