@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+
 import pytest
 
+from plantpulse.functions import quantiles
+from plantpulse.operators import profile
 from plantpulse.plans import jobs, refresh
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
 
@@ -28,3 +32,15 @@ def test_end_to_end_refresh_writes_every_report(spark):
     assert got["plant_section_summary"] == 3  # the enrichment's plant has three sections
     assert got["oee_by_machine_month"] <= 10 * 12 and got["failure_pareto"] <= 5
     assert all(n > 0 for n in got.values())
+
+
+def test_sensor_profile_reads_flags_once_for_their_quartiles(spark, monkeypatch):
+    rounds = []
+    narrow = quantiles._narrow_bands
+    monkeypatch.setattr(quantiles, "_narrow_bands", lambda *a: rounds.append(1) or narrow(*a))
+    # Far more readings carry the same flags than a band may hold different values.
+    few = functools.partial(quantiles.exact_quantiles, band_limit=200)
+    monkeypatch.setattr(profile, "exact_quantiles", few)
+    got = {r.dataset: r.row_count for r in jobs.sensor_profile_report(spark, sf_dir("sf0.001")).collect()}
+    assert got["describe_numeric"] == 12 and got["iqr_outliers"] == 5
+    assert len(rounds) == 1
