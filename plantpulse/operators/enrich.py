@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.functions import measures as m
-from plantpulse.functions.indexing import dense_index
+from plantpulse.functions.indexing import distinct_with_index
 from plantpulse.operators.prepare import with_row_kpis
 from plantpulse.schemas import FAILURE_MODES, IDEAL_RATE, PLANNED_SHIFT_MIN
 
@@ -81,7 +81,7 @@ def first_failure_types(sensors: DataFrame) -> DataFrame:
 
 def production_figures(sensors: DataFrame, rate: float = IDEAL_RATE) -> DataFrame:
     """Machine, shift, minutes, units, defects and KPIs of each distinct reading, without a date."""
-    return _with_figures(sensors.dropDuplicates(["udi"]), _longest_wear(sensors), rate)
+    return _with_figures(_with_machine(sensors.dropDuplicates(["udi"])), _longest_wear(sensors), rate)
 
 
 def enrich_production(sensors: DataFrame, rate: float = IDEAL_RATE) -> DataFrame:
@@ -89,12 +89,12 @@ def enrich_production(sensors: DataFrame, rate: float = IDEAL_RATE) -> DataFrame
 
     A dense index of the readings spreads them evenly over the days of the year.
     """
-    indexed = dense_index(sensors.dropDuplicates(["udi"]), "udi", "_idx")
+    indexed = distinct_with_index(sensors, "udi", "_idx")
     day = F.pmod(F.col("_idx") * DATE_STRIDE, F.lit(SHIFT_YEAR_DAYS)).cast("int")
-    dated = _with_figures(indexed, _longest_wear(sensors), rate).withColumn(
-        "shift_date", F.date_add(F.lit(SHIFT_YEAR_START).cast("date"), day)
-    )
-    return dated.select(
+    dated = _with_machine(indexed).withColumn("shift_date", F.date_add(F.lit(SHIFT_YEAR_START).cast("date"), day))
+    # Exports are in this order.  Rows are moved before they get their figures, while they are small.
+    dealt = dated.drop("_idx").repartitionByRange("shift_date", "machine_id", "udi")
+    return _with_figures(dealt, _longest_wear(sensors), rate).select(
         "udi",
         "product_id",
         "product_type",
@@ -124,6 +124,10 @@ def _longest_wear(sensors: DataFrame) -> int | None:
     return sensors.agg(F.max("tool_wear_min").alias("m")).first()["m"]
 
 
+def _with_machine(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("machine_id", assign_machine(F.col("product_id")))
+
+
 def _with_figures(readings: DataFrame, max_wear: int | None, rate: float) -> DataFrame:
     udi = F.col("udi")
     wear = F.coalesce(F.col("tool_wear_min"), F.lit(0)).cast("double")
@@ -143,11 +147,7 @@ def _with_figures(readings: DataFrame, max_wear: int | None, rate: float) -> Dat
         F.when(keyed_uniform(udi, "defects_ok") < NO_FAILURE_DEFECT_CHANCE, 1).otherwise(0)
     )
     out = (
-        readings.withColumn("machine_id", assign_machine(F.col("product_id")))
-        .withColumn(
-            "shift",
-            F.when(keyed_uniform(udi, "shift") < DAY_SHIFT_SHARE, "Day").otherwise("Night"),
-        )
+        readings.withColumn("shift", F.when(keyed_uniform(udi, "shift") < DAY_SHIFT_SHARE, "Day").otherwise("Night"))
         .withColumn("planned_time_min", F.lit(PLANNED_SHIFT_MIN))
         .withColumn("downtime_min", downtime)
         .withColumn("run_time_min", F.bround(F.lit(PLANNED_SHIFT_MIN) - F.col("downtime_min"), 1))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from plantpulse.functions.indexing import distinct_with_index
 from plantpulse.operators.enrich import enrich_production, first_failure_types
 from plantpulse.tables import open_tables
 from tests.conftest import sf_dir
@@ -74,3 +75,19 @@ def test_oee_by_product_variant_partitions_records(spark):
     assert sum(r.records for r in got) == sensors.select("udi").distinct().count()
     for r in got:
         assert abs(r.oee - r.availability * r.performance * r.quality) < 1e-12
+
+
+def test_index_counts_each_key_once(spark):
+    # made-up ids with copies and wide gaps
+    ids = [7, 7, 7, -5, 10**15, 10**15 + 1, 3, 40, 40, 41]
+    got = distinct_with_index(spark.createDataFrame([(i,) for i in ids], "id long"), "id", "place").collect()
+    assert sorted((r.place, r.id) for r in got) == list(enumerate(sorted(set(ids))))
+    assert distinct_with_index(spark.createDataFrame([], "id long"), "id").isEmpty()
+
+
+def test_sorted_export_moves_whole_records_twice(spark):
+    ordered = enrich_production(_sensors(spark)).orderBy("shift_date", "machine_id", "udi")
+    plan = ordered._jdf.queryExecution().executedPlan().toString()
+    # Once to index them, once to sort them; what is broadcast holds a row per range of ids.
+    whole = [line for line in plan.split("BroadcastExchange")[0].splitlines() if " Exchange " in line]
+    assert len(whole) == 2
