@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plantpulse.functions.indexing import distinct_with_index
 from plantpulse.operators.enrich import enrich_production, first_failure_types
+from plantpulse.schemas import SENSOR_READINGS
 from plantpulse.tables import open_tables
 from tests.conftest import sf_dir
 
@@ -86,7 +87,9 @@ def test_index_counts_each_key_once(spark):
 
 
 def test_sorted_export_moves_whole_records_twice(spark):
-    ordered = enrich_production(_sensors(spark)).orderBy("shift_date", "machine_id", "udi")
+    blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in SENSOR_READINGS if f.name != "udi"]
+    readings = spark.range(100).select(F.col("id").alias("udi"), *blank).withColumn("product_id", F.hex("udi"))
+    ordered = enrich_production(readings).orderBy("shift_date", "machine_id", "udi")
     plan = ordered._jdf.queryExecution().executedPlan().toString()
     # Once to index them, once to sort them; what is broadcast holds a row per range of ids.
     whole = [line for line in plan.split("BroadcastExchange")[0].splitlines() if " Exchange " in line]
