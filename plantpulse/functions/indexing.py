@@ -26,7 +26,7 @@ def _with_range(df: DataFrame, key: str, edges: list[float]) -> DataFrame:
     return ranges.transform(df.withColumn("_key", number)).drop("_key")
 
 
-def distinct_with_index(df: DataFrame, key: str, index_col: str = "row_index") -> DataFrame:
+def dense_index(df: DataFrame, key: str, index_col: str = "row_index") -> DataFrame:
     """One row of each value of the numeric column ``key``, plus ``index_col``: 0..n-1 in its order."""
     cuts = [i / RANGES for i in range(1, RANGES)]
     edges = df.agg(F.percentile_approx(key, cuts, 10 * RANGES)).first()[0] or []

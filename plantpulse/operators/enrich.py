@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.functions import measures as m
-from plantpulse.functions.indexing import distinct_with_index
+from plantpulse.functions.indexing import dense_index
 from plantpulse.operators.prepare import with_row_kpis
 from plantpulse.schemas import FAILURE_MODES, IDEAL_RATE, PLANNED_SHIFT_MIN
 
@@ -89,7 +89,7 @@ def enrich_production(sensors: DataFrame, rate: float = IDEAL_RATE) -> DataFrame
 
     A dense index of the readings spreads them evenly over the days of the year.
     """
-    indexed = distinct_with_index(sensors, "udi", "_idx")
+    indexed = dense_index(sensors, "udi", "_idx")
     day = F.pmod(F.col("_idx") * DATE_STRIDE, F.lit(SHIFT_YEAR_DAYS)).cast("int")
     dated = _with_machine(indexed).withColumn("shift_date", F.date_add(F.lit(SHIFT_YEAR_START).cast("date"), day))
     # Exports are in this order.  Rows are moved before they get their figures, while they are small.

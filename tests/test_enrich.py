@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from plantpulse.functions.indexing import distinct_with_index
+from plantpulse.functions.indexing import dense_index
 from plantpulse.operators.enrich import enrich_production, first_failure_types
 from plantpulse.schemas import SENSOR_READINGS
 from plantpulse.tables import open_tables
@@ -81,9 +81,9 @@ def test_oee_by_product_variant_partitions_records(spark):
 def test_index_counts_each_key_once(spark):
     # made-up ids with copies and wide gaps
     ids = [7, 7, 7, -5, 10**15, 10**15 + 1, 3, 40, 40, 41]
-    got = distinct_with_index(spark.createDataFrame([(i,) for i in ids], "id long"), "id", "place").collect()
+    got = dense_index(spark.createDataFrame([(i,) for i in ids], "id long"), "id", "place").collect()
     assert sorted((r.place, r.id) for r in got) == list(enumerate(sorted(set(ids))))
-    assert distinct_with_index(spark.createDataFrame([], "id long"), "id").isEmpty()
+    assert dense_index(spark.createDataFrame([], "id long"), "id").isEmpty()
 
 
 def test_sorted_export_moves_whole_records_twice(spark):
