@@ -9,11 +9,14 @@ from base64 import b32encode
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from plantpulse.llm.bpe import VOCABULARY, decode_tokens, encode_texts, read_definition
 import corpus_pipeline
+from plantpulse.llm import language_model
 from plantpulse.llm.language_model import STRENGTH, score_texts
 from plantpulse.llm.ngram_trie import MonotoneSequence
 from plantpulse.llm.quality_classifier import QualityModel, document_scores
@@ -114,3 +117,17 @@ def test_language_model_scores_rows_without_a_name_of_their_own(spark):
     assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in scores) == [(0, 1), (0, 3), (1, 2), (1, 4), (2, 80_001)]
     assert all(r["n_known"] == r["n_tokens"] and r["train_tokens"] == 80_011 for r in scores)
     assert score_texts(docs.limit(0), F.col("learns")).isEmpty()
+
+
+def test_language_model_makes_a_row_for_each_text_however_many_places_score_it(spark):
+    texts = pa.table({"text": [" ".join(f"w{i % 7} w{i * k % 101}" for i in range(60)) for k in range(1, 30)]})
+    texts = texts.add_column(1, "doc_id", pa.array(range(29))).add_column(2, "learns", pa.array([True, *[False] * 28]))
+    texts = texts.add_column(3, "row", pa.array(range(29))).combine_chunks()
+    found = []
+    for places in (1, 40):
+        questions = pa.Table.from_batches(language_model._ask({}, places)(texts.to_batches()))
+        assert len(set(questions["place"].to_pylist())) > places // 2
+        dealt = [questions.filter(pc.equal(questions["place"], p)) for p in questions["place"].unique()]
+        rows = language_model._add_up(200.0)(pa.concat_tables(map(language_model._answer(200.0), dealt))).to_pylist()
+        found.append([(r["doc_id"], r["n_tokens"], r["n_known"], round(r["score"], 6)) for r in rows])
+    assert len(found[0]) == 29 and found[0] == found[1]
