@@ -63,7 +63,8 @@ def end_to_end_oee_refresh(spark: SparkSession, sensor_path: str, out: str) -> D
     enriched = enrich_and_export(spark, sensor_path, f"{root}/enriched")
     records = enrich.to_production_records(enriched)
     machines = enrich.plant_machines(spark)
-    star_schema.load_star_schema(spark, records, machines, f"{root}/star")
+    # The export is in date order.
+    star_schema.load_star_schema(spark, records, machines, f"{root}/star", by_date=True)
     star = star_schema.open_star_schema(spark, f"{root}/star")
     fact, dims = star.fact, star.machines
     # One scan of the fact feeds every report: pre-aggregate, write, roll up.

@@ -4,10 +4,10 @@
 of its own and, once they are complete, enters it in a list of loads.  Readers
 open the latest one listed, so they never see a load half done, and an earlier
 one can be removed as soon as nobody reads it.  The fact is written partitioned
-by shift month; rows are range-partitioned on (month, production_id) first,
-so each task writes few, large files even when one month or machine holds a
-large share of the rows, and files are sorted by machine and date so Parquet
-statistics let readers skip row groups.
+by shift month; unless they come in date order, rows are range-partitioned on
+(month, production_id) first, so each task writes few, large files even when one
+month or machine holds a large share of the rows.  Files are sorted by machine and
+date so Parquet statistics let readers skip row groups.
 """
 
 from __future__ import annotations
@@ -54,16 +54,21 @@ def to_fact(production: DataFrame) -> DataFrame:
 
 
 def load_star_schema(
-    spark: SparkSession, production: DataFrame, machines: DataFrame, path: str
+    spark: SparkSession, production: DataFrame, machines: DataFrame, path: str, by_date: bool = False
 ) -> LoadResult:
-    """Full refresh of the star schema under ``path``; returns row counts and checks."""
+    """Full refresh of the star schema under ``path``; returns row counts and checks.
+
+    ``by_date`` tells that the records are stored in order of their shift date.  Each task
+    then reads few months anyway, and rows are not moved to bring months together.
+    """
     folder = f"load-{uuid.uuid4().hex[:12]}"
     root = f"{path.rstrip('/')}/{folder}"
     fact = to_fact(production).withColumn(MONTH_PARTITION, F.trunc("shift_date", "month"))
+    if not by_date:
+        fact = fact.repartitionByRange(MONTH_PARTITION, "production_id")
     (
-        fact.repartitionByRange(MONTH_PARTITION, "production_id")
         # The partitioned write sorts by month; a sort that begins with it is kept.
-        .sortWithinPartitions(MONTH_PARTITION, "machine_id", "shift_date")
+        fact.sortWithinPartitions(MONTH_PARTITION, "machine_id", "shift_date")
         .write.partitionBy(MONTH_PARTITION)
         .parquet(f"{root}/{FACT_TABLE}")
     )

@@ -12,6 +12,7 @@ from plantpulse.operators import profile
 from plantpulse.plans import jobs, refresh
 from plantpulse.schemas import FAILURE_FLAG_COLUMNS, SENSOR_READINGS
 from plantpulse.session import work_path
+from plantpulse.sources import star_schema
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
 
 FLAGS = ["machine_failure", *FAILURE_FLAG_COLUMNS]
@@ -70,3 +71,15 @@ def test_end_to_end_refresh_stores_no_second_copy_of_the_readings(spark, monkeyp
     _few_readings(spark).write.parquet(f"{root}/readings")
     got = {r.dataset: r.row_count for r in refresh.end_to_end_oee_refresh(spark, f"{root}/readings", f"{root}/out").collect()}
     assert got["oee_scorecard"] == 1 and not stored
+
+
+def test_end_to_end_refresh_moves_whole_readings_only_to_order_them(spark, monkeypatch):
+    moved = []
+    by_range = DataFrame.repartitionByRange
+    monkeypatch.setattr(DataFrame, "repartitionByRange", lambda self, *a: moved.append(a) or by_range(self, *a))
+    root = work_path(spark, "test-chain")
+    _few_readings(spark).write.parquet(f"{root}/readings")
+    refresh.end_to_end_oee_refresh(spark, f"{root}/readings", f"{root}/out")
+    assert moved == [("shift_date", "machine_id", "udi")]
+    fact = star_schema.open_star_schema(spark, f"{root}/out/star", register=False).fact
+    assert fact.count() == 1000 and fact.where("shift_month <> trunc(shift_date, 'month')").isEmpty()
