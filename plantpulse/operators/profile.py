@@ -1,18 +1,20 @@
 """Profiling of the raw tables: schema and nulls, duplicates, statistics,
 frequencies, failure rate and modes, histograms, correlations and outliers.
 
-Each profile is written so that one scan answers many columns: statistics of
-all columns come from a single aggregate, histograms and outlier counts from
-one pass over an unpivoted ``(column_name, value)`` frame joined to a broadcast
-table of per-column bounds (one row per column).  Nothing is collected to the
-driver except those per-column bounds.
+Each profile is written so that one scan answers many columns: statistics and
+outlier counts of all columns come from a single aggregate.  Histograms and
+correlations are counted over whole column batches within the tasks, which leaves
+a few rows per task to add up.  Nothing is collected to the driver except the
+bounds and statistics of each column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions.measures import round_half_up, safe_divide, with_blank_row
@@ -87,7 +89,7 @@ def exact_quartiles(df: DataFrame, columns: Sequence[str], stats_rows: list | No
     """Exact quartiles of ``columns`` as ``(column_name, q, value)`` (a small frame)."""
     rows = stats_rows if stats_rows is not None else column_statistics(df, columns)
     bounds = [(r["column_name"], r["count"], r["min"], r["max"]) for r in rows]
-    return exact_quantiles(to_long(df, columns), QUARTILES, stats=bounds)
+    return exact_quantiles(df, QUARTILES, stats=bounds, columns=columns)
 
 
 def _describe(
@@ -223,21 +225,35 @@ def failure_modes_by_variant(sensors: DataFrame) -> DataFrame:
     ).orderBy("product_variant")
 
 
+def _count_bins(edges: list[list[float]]) -> Callable:
+    """Count the values of each bin within a task; ``edges`` holds each column's inner edges."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [np.zeros(len(inner) + 1, np.int64) for inner in edges]
+        for batch in batches:
+            for at, inner in enumerate(edges):
+                value = batch.column(at).drop_null().to_numpy(zero_copy_only=False)
+                counts[at] += np.bincount(np.searchsorted(inner, value, "right"), minlength=len(inner) + 1)
+        for at, found in enumerate(counts):
+            columns = [np.full(len(found), at), np.arange(1, len(found) + 1), found]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["at", "bin", "count"])
+
+    return run
+
+
 def histograms(
     df: DataFrame, columns: Sequence[str], bins: int = 40, stats_rows: list | None = None
 ) -> DataFrame:
     """Equal-width histograms (last bin closed) and means, empty bins included.
 
     Bin i spans its low edge up to, not including, its high edge.  Bounds come
-    from one aggregate (one row per column, broadcast); values are
-    binned in one pass and counted with partial aggregation; a spine of
-    ``bins`` rows per column supplies the empty bins.
+    from one aggregate (one row per column); values are binned in one pass and
+    counted within each task; a spine of ``bins`` rows per column supplies the
+    empty bins.
     """
     rows = stats_rows if stats_rows is not None else column_statistics(df, columns)
-    source = df.sparkSession.createDataFrame(
-        [r for r in rows if r["column_name"] in columns], _STATS_SCHEMA
-    )
-    stats = source.select(
+    rows = [r for r in rows if r["column_name"] in columns]
+    stats = df.sparkSession.createDataFrame(rows, _STATS_SCHEMA).select(
         "column_name",
         F.col("min").alias("lo"),
         F.col("max").alias("hi"),
@@ -247,21 +263,18 @@ def histograms(
     stats = stats.withColumn("w", width)
     edge_lo = F.col("lo") + (F.col("bin") - 1) * F.col("w")
     edge_hi = F.col("lo") + F.col("bin") * F.col("w")
-    value = F.col("value")
-    nearest = F.least(F.floor((value - F.col("lo")) / F.col("w")) + 1, F.lit(bins))
-    # The division may round across an edge; the edges themselves decide.
-    settled = (
-        F.when(value < edge_lo, F.col("bin") - 1)
-        .when((value >= edge_hi) & (F.col("bin") < bins), F.col("bin") + 1)
-        .otherwise(F.col("bin"))
-    )
-    binned = (
-        to_long(df, columns)
-        .join(F.broadcast(stats), on="column_name")
-        .withColumn("bin", F.when(F.col("w") > 0, nearest).otherwise(F.lit(1)))
-        .select("column_name", F.when(F.col("w") > 0, settled).otherwise(F.lit(1)).cast("int").alias("bin"))
+    edges = []
+    for r in rows:
+        w = 0.0 if r["min"] is None else (r["max"] - r["min"]) / bins
+        # Equal values all belong to the first bin.
+        edges.append([r["min"] + i * w for i in range(1, bins)] if w > 0 else [])
+    names = F.array(*[F.lit(r["column_name"]) for r in rows])
+    counts = (
+        df.select(*[F.col(r["column_name"]).cast("double").alias(f"_{i}") for i, r in enumerate(rows)])
+        .mapInArrow(_count_bins(edges), "at long, bin long, count long")
+        .groupBy(names[F.col("at")].alias("column_name"), F.col("bin").cast("int").alias("bin"))
+        .agg(F.sum("count").alias("count"))
     )
-    counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
     spine = stats.select(
         "column_name", "lo", "w", "column_mean", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
     )
@@ -284,33 +297,71 @@ def sensor_histograms(sensors: DataFrame, bins: int = 40, stats_rows: list | Non
     return histograms(sensors, SENSOR_COLUMNS, bins, stats_rows)
 
 
+_MOMENTS = ["n", "x", "y", "xx", "yy", "xy"]
+
+
+def _pair_moments(pairs: list[tuple[int, int]]) -> Callable:
+    """Per pair of columns and task: rows with both values, their means, and the summed
+    squares and products of the distances to the means."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(pairs), len(_MOMENTS)))
+        for batch in batches:
+            known = [c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns]
+            values = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            for pair, (a, b) in enumerate(pairs):
+                both = known[a] & known[b]
+                x, y = values[a][both], values[b][both]
+                if not len(x):
+                    continue
+                # Distances to a value of the batch are exactly zero in a constant column.
+                dx, dy = x - x[0], y - y[0]
+                mx, my = dx.mean(), dy.mean()
+                dx, dy = dx - mx, dy - my
+                n, sx, sy, *_ = total[pair]
+                m = len(x)
+                gx, gy, weight = x[0] + mx - sx, y[0] + my - sy, n * m / (n + m)
+                total[pair] += (
+                    m,
+                    gx * m / (n + m) if n else gx,
+                    gy * m / (n + m) if n else gy,
+                    dx @ dx + gx * gx * weight,
+                    dy @ dy + gy * gy * weight,
+                    dx @ dy + gx * gy * weight,
+                )
+        columns = [np.arange(len(pairs)), *total.T]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", *_MOMENTS])
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every pair below the diagonal, over pairwise non-null rows.
 
     NULL when fewer than two such rows or either column is constant over them;
-    clamped to [-1, 1] against rounding.  Each row is expanded into one
-    (pair, x, y) row per pair, so a single grouped aggregate with four
-    numerically stable functions serves all pairs.
+    clamped to [-1, 1] against rounding.  Each task sums up its rows around their own
+    means, which is numerically stable, and leaves one row per pair.
     """
-    pairs = []
-    for i, a in enumerate(columns):
-        for j in range(i):
-            b = columns[j]
-            pairs.append(
-                F.struct(
-                    F.lit(len(pairs)).alias("pair"),
-                    F.col(a).cast("double").alias("x"),
-                    F.col(b).cast("double").alias("y"),
-                )
-            )
-    long = df.select(F.inline(F.array(*pairs)))
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
-    stats = long.groupBy("pair").agg(
-        F.count_if(both).cast("bigint").alias("pairs"),
-        F.covar_samp(x, y).alias("_cv"),
-        F.stddev_samp(x).alias("_sx"),
-        F.stddev_samp(y).alias("_sy"),
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i)]
+    parts = (
+        df.select(*[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(columns)])
+        .mapInArrow(_pair_moments(pairs), "pair long, " + ", ".join(f"{c} double" for c in _MOMENTS))
+        .where("n > 0")
+    )
+    # One row per task and pair.  Means are taken from the pair's lowest one, so equal means differ by zero.
+    of_pair = Window.partitionBy("pair")
+    n, x, y = F.col("n"), F.col("x") - F.min("x").over(of_pair), F.col("y") - F.min("y").over(of_pair)
+    parts = parts.select("pair", "n", "xx", "yy", "xy", x.alias("x"), y.alias("y"))
+
+    def joined(a: str, b: str) -> Column:
+        between = F.sum(n * F.col(a) * F.col(b)) - F.sum(n * F.col(a)) * F.sum(n * F.col(b)) / F.sum(n)
+        return F.sum(a + b) + between
+
+    stats = parts.groupBy("pair").agg(
+        F.sum("n").cast("bigint").alias("pairs"),
+        joined("x", "y").alias("_cv"),
+        F.sqrt(joined("x", "x")).alias("_sx"),
+        F.sqrt(joined("y", "y")).alias("_sy"),
     )
     r = safe_divide(F.col("_cv"), F.col("_sx") * F.col("_sy"))
     r = F.when((F.col("pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0), r)
@@ -335,8 +386,7 @@ def _iqr(
     if quartiles is not None:
         q = quartiles.where(F.col("column_name").isin(list(columns)))
     else:
-        long = to_long(df, columns)
-        q = exact_quantiles(long, [0.25, 0.75]) if exact else approx_quantiles(long, [0.25, 0.75])
+        q = exact_quartiles(df, columns) if exact else approx_quantiles(to_long(df, columns), [0.25, 0.75])
     # Two values per column.
     found = {(r["column_name"], r["q"]): r["value"] for r in q.collect()}
     entries = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +111,25 @@ def test_shared_statistics_give_the_same_sections(spark):
     ]
     for shared, alone in pairs:
         assert_same_rows(rows_of_spark(shared), rows_of_spark(alone), ordered=True)
+
+
+def test_profiles_make_no_row_per_value(spark):
+    """Histograms and correlations add up within the tasks instead of expanding each reading."""
+    df = spark.range(100).selectExpr("double(id) AS a", "double(id % 7) AS b")
+    for frame in (profile.histograms(df, ["a", "b"]), profile.correlation_matrix(df, ["a", "b"])):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert "MapInArrow" in plan and "Expand" not in plan
+
+
+def test_correlations_over_many_tasks(spark):
+    """Values far from zero, pairs with gaps, and a column that is constant where its partner is known."""
+    df = spark.range(0, 5000, 1, 7).selectExpr(
+        "1e9 + id % 101 AS a",
+        "CASE WHEN id % 3 > 0 THEN double(id * id % 89) - id % 101 END AS b",
+        "CASE WHEN id % 3 > 0 THEN 0.1D ELSE double(id) END AS c",
+    )
+    got = {(r.column_a, r.column_b): r for r in profile.correlation_matrix(df, ["a", "b", "c"]).collect()}
+    rows = np.array([r for r in df.collect() if r.b is not None], dtype=float)
+    assert got["b", "a"].pairs == len(rows) and got["c", "a"].pairs == 5000
+    assert got["b", "a"].correlation == pytest.approx(np.corrcoef(rows[:, 0] - 1e9, rows[:, 1])[0, 1], abs=1e-9)
+    assert got["c", "b"].pairs == len(rows) and got["c", "b"].correlation is None
