@@ -9,26 +9,23 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantpulse.functions import measures as m
+from plantpulse.functions.forest import Forest, grow_forest
 from plantpulse.schemas import SENSOR_COLUMNS
 
 LOG = logging.getLogger(__name__)
 
 TREES = 40
 DEPTH = 9
+LEAST = 5
 SEED = 7
 
 INPUTS = ["product_type", *SENSOR_COLUMNS]
 # Trees put readings without a value apart, as no sensor reads as low as this.
 MISSING = -1000.0
-# Tells the classifier that there are two classes, even if all readings are of one.
-TWO_CLASSES = {"ml_attr": {"type": "nominal", "name": "failed", "vals": ["0", "1"]}}
 
 
 def _features() -> dict[str, Column]:
@@ -48,47 +45,28 @@ def _features() -> dict[str, Column]:
     return usable | {f"is_{t}": F.coalesce((quality == t).cast("double"), F.lit(0.0)) for t in ("L", "M", "H")}
 
 
-def _with_features(readings: DataFrame, *columns: Column | str) -> DataFrame:
-    features = _features()
-    rows = readings.select(*columns, *(value.alias(f"_{name}") for name, value in features.items()))
-    assembler = VectorAssembler(inputCols=[f"_{name}" for name in features], outputCol="_features")
-    return assembler.transform(rows).drop(*assembler.getInputCols())
-
-
-def train_failure_risk(readings: DataFrame, path: str) -> RandomForestClassificationModel | None:
+def train_failure_risk(readings: DataFrame, path: str) -> Forest | None:
     """Learn from all readings given, one per ``udi``, and write the model to ``path``.
 
     Returns None, and writes nothing, if there is nothing to learn from.
     """
     once = readings.groupBy("udi").agg(F.max(F.struct("machine_failure", *INPUTS)).alias("r")).select("udi", "r.*")
-    # The trees sample rows by position, so rows get a fixed place.
-    partitions = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fixed = once.repartition(partitions, "udi").sortWithinPartitions("udi")
-    failed = F.coalesce(F.col("machine_failure"), F.lit(0)).cast("double")
-    rows = _with_features(fixed, failed.alias("failed", metadata=TWO_CLASSES))
-    if rows.isEmpty():
-        return None
-    forest = RandomForestClassifier(
-        featuresCol="_features", labelCol="failed", numTrees=TREES, maxDepth=DEPTH, minInstancesPerNode=5, seed=SEED
-    )
-    model = forest.fit(rows)
-    model.write().save(path)
+    failed = F.coalesce((F.col("machine_failure") == 1).cast("int"), F.lit(0))
+    features = _features()
+    rows = once.select("udi", failed.alias("failed"), *(value.alias(name) for name, value in features.items()))
+    model = grow_forest(rows, "udi", "failed", list(features), TREES, DEPTH, LEAST, SEED)
+    if model is not None:
+        model.save(readings.sparkSession, path)
     return model
 
 
-def load_failure_risk(path: str) -> RandomForestClassificationModel:
-    return RandomForestClassificationModel.load(path)
+def load_failure_risk(path: str) -> Forest:
+    return Forest.load(SparkSession.active(), path)
 
 
-def score_readings(
-    readings: DataFrame, model: RandomForestClassificationModel | None, into: str = "failure_probability"
-) -> DataFrame:
+def score_readings(readings: DataFrame, model: Forest | None, into: str = "failure_probability") -> DataFrame:
     """Add each reading's failure probability; 0 for all without a model."""
-    if model is None:
-        return readings.withColumn(into, F.lit(0.0))
-    model = model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_probability")
-    scored = model.transform(_with_features(readings, *readings.columns))
-    return scored.select(*readings.columns, vector_to_array("_probability")[1].alias(into))
+    return readings.withColumn(into, F.lit(0.0) if model is None else model.score(_features().values()))
 
 
 def ranking_quality(scored: DataFrame, score: str = "failure_probability") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from plantpulse.functions.forest import grow_forest
 from plantpulse.operators import failure_risk
 from plantpulse.session import work_path
 from plantpulse.tables import open_tables
@@ -59,3 +60,23 @@ def test_the_stored_model_scores_new_readings(spark, sensors, trained):
 def test_nothing_to_learn_from_gives_no_risk(spark, sensors):
     scores = failure_risk.failure_risk_scores(spark, sensors.where("udi = 5"), work_path(spark, "test-risk"))
     assert [r.failure_probability for r in scores.collect()] == [0.0]
+
+
+def test_the_model_depends_on_the_readings_alone(spark, sensors, trained):
+    few = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = failure_risk.failure_risk_scores(spark, sensors.repartition(5), work_path(spark, "test-risk"))
+        columns = ["udi", "failure_probability"]
+        assert again.select(columns).exceptAll(trained[1].select(columns)).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", few)
+
+
+def test_a_tree_finds_the_cut_that_parts_the_classes(spark):
+    rows = spark.range(2000).select("id", (F.col("id") % 100).cast("double").alias("x"), F.lit(0.0).alias("same"))
+    rows = rows.withColumn("bad", (F.col("x") >= 75).cast("int"))
+    forest = grow_forest(rows, "id", "bad", ["x", "same"], trees=3, depth=5, least=1, seed=1)
+    scored = rows.select("x", "bad", forest.score([F.col("x"), F.col("same")]).alias("risk")).collect()
+    # Bins are about three values wide.
+    assert all(r.risk == r.bad for r in scored if abs(r.x - 75) > 4)
